@@ -1,0 +1,8 @@
+"""Streaming surface.
+
+All inputs of an RNA-seq analysis are finite files (sheets, reads,
+alignments, annotation), and every result depends on the complete data
+(size factors need every gene, tests need every sample).  No operator needs
+Structured Streaming state, watermarks or triggers, so this package holds no
+stream operators; batch jobs in :mod:`sparkexpr.plans` cover the workflow.
+"""
