@@ -16,3 +16,11 @@ sub-packages are:
 """
 
 __all__ = ["operators", "sources", "functions", "plans"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship kernel functions to executors with their tasks, so Python workers
+# need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
