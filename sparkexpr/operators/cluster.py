@@ -56,7 +56,7 @@ def _cluster_rows(vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> l
     return rows
 
 
-def _finish(dist: np.ndarray, ids: list[int], sizes: dict, merges: list) -> None:
+def _finish(dist: np.ndarray, ids: list[int], sizes: dict, merges: list, leaves: dict | None = None) -> None:
     """Agglomerate a small cluster-distance matrix with the complete-linkage (max) update."""
     d = dist.copy()
     np.fill_diagonal(d, np.inf)
@@ -73,10 +73,17 @@ def _finish(dist: np.ndarray, ids: list[int], sizes: dict, merges: list) -> None
         size[i] += size[j]
         alive.remove(j)
         merges.append((h, size[i]))
+        if leaves is not None:
+            leaves[ids[i]] = leaves[ids[i]] + leaves.pop(ids[j])
 
 
 def cluster_genes(spark: SparkSession, vectors: DataFrame, key: str = "gene_id", col: str = "vec", max_cells: int = MAX_CELLS) -> DataFrame:
-    """Merge steps of complete-linkage clustering: ``step, height, size``.
+    """Merge steps of complete-linkage clustering: ``step, height, size`` (see :func:`cluster_with_order`)."""
+    return cluster_with_order(spark, vectors, key, col, max_cells)[0]
+
+
+def cluster_with_order(spark: SparkSession, vectors: DataFrame, key: str = "gene_id", col: str = "vec", max_cells: int = MAX_CELLS):
+    """Complete-linkage merges (``step, height, size``) and the leaf order (``<key>, row_order``).
 
     ``vectors`` has one row per gene with a fixed-length ``array<double>``.
     Steps are numbered 1..n-1 by ascending height (then size); ``size`` is the
@@ -84,14 +91,18 @@ def cluster_genes(spark: SparkSession, vectors: DataFrame, key: str = "gene_id",
     exceeds ``max_cells`` rather than clustering a subset.
     """
     schema = "step int, height double, size int"
+    order_schema = f"{key} string, row_order int"
     n = vectors.count()
     if n < 2:
-        return spark.createDataFrame([], schema)
+        keys = [r[key] for r in vectors.select(key).collect()]
+        return spark.createDataFrame([], schema), spark.createDataFrame([(k, i + 1) for i, k in enumerate(keys)], order_schema)
     first = vectors.select(F.size(col).alias("m")).first()["m"]
     if n * max(first, 1) > max_cells:
         raise ValueError(f"{n} genes x {first} values exceed the clustering limit of {max_cells} cells")
-    rows = vectors.orderBy(key).select(col).collect()
+    rows = vectors.orderBy(key).select(key, col).collect()
+    keys = [r[key] for r in rows]
     x = np.array([r[col] for r in rows], dtype=float)
+    leaves = {i: [i] for i in range(n)}
     bx = spark.sparkContext.broadcast(x)
     labels = np.arange(n)
     sizes = {i: 1 for i in range(n)}
@@ -119,6 +130,7 @@ def cluster_genes(spark: SparkSession, vectors: DataFrame, key: str = "gene_id",
             labels[labels == b] = a
             sizes[a] += sizes.pop(b)
             merges.append((d, sizes[a]))
+            leaves[a] = leaves[a] + leaves.pop(b)
         blabels.unpersist()
         rounds += 1
     if len(sizes) > 1:
@@ -133,8 +145,10 @@ def cluster_genes(spark: SparkSession, vectors: DataFrame, key: str = "gene_id",
         ids_df = spark.sparkContext.parallelize([(int(a),) for a in active], 1).toDF("a long")
         got = {r["a"]: r["d"] for r in ids_df.mapInPandas(rows_task, "a long, d array<double>").collect()}
         dist = np.array([got[a] for a in active], dtype=float)
-        _finish(dist, active, sizes, merges)
+        _finish(dist, active, sizes, merges, leaves)
         blabels.unpersist()
     bx.unpersist()
     merges.sort()
-    return spark.createDataFrame([(i + 1, float(h), int(s)) for i, (h, s) in enumerate(merges)], schema)
+    (final,) = leaves.values()
+    order = spark.createDataFrame([(keys[g], i + 1) for i, g in enumerate(final)], order_schema)
+    return spark.createDataFrame([(i + 1, float(h), int(s)) for i, (h, s) in enumerate(merges)], schema), order

@@ -155,3 +155,47 @@ def gtf_to_bed12(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     tx = AN.transcript_models(_gtf(spark, data_dir))
     write_bed12(spark, tx, out_dir or new_output_dir(spark, "bed12"))
     return tx
+
+
+def qc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole QC job: the eight alignment metrics, the assignment summary and the trimming report of
+    every unit gathered into one long cross-sample table (``sample, unit, module, metric, value``),
+    also written wide (one column per metric) as Parquet."""
+    from ..operators import reads as RD
+    from ..operators.sheet import distinct_units
+    from ..sources.fastq import fastq_manifest, reads_from_records
+    from ..sources.sheet import units_from_table
+
+    aln = _aln(spark, data_dir)
+    gtf = _gtf(spark, data_dir)
+    sites = AN.splice_sites(gtf)
+    tx = AN.transcript_spans(gtf)
+    ex = AN.exons(gtf).select("transcript_id", F.col("chrom").alias("r_chrom"), F.col("start").alias("r_start"), F.col("end").alias("r_end"))
+
+    def tag(df, module, metric, value):
+        return df.select("sample", "unit", F.lit(module).alias("module"), metric.cast("string").alias("metric"), value.cast("double").alias("value"))
+
+    parts = [
+        tag(Q.alignment_stats(aln), "alignment_stats", F.col("metric"), F.col("records")),
+        tag(Q.gc_histogram(aln), "gc_content", F.format_number("gc", 2), F.col("reads")),
+        tag(Q.read_duplication(aln), "duplication", F.concat_ws(":", "method", "copies"), F.col("n")),
+        tag(Q.junction_annotation(aln, sites).unpivot(["sample", "unit", "class"], ["events", "junctions"], "kind", "v"),
+            "junction_annotation", F.concat_ws(":", "class", "kind"), F.col("v")),
+        tag(Q.junction_saturation(aln, sites), "junction_saturation", F.concat_ws(":", "class", "percent"), F.col("junctions")),
+        tag(Q.infer_strandedness(aln, tx).unpivot(["sample", "unit"], ["sense", "antisense", "undetermined"], "share", "v"),
+            "infer_strandedness", F.col("share"), F.col("v")),
+        tag(Q.inner_distance(aln, ex, tx), "inner_distance", F.col("bin_start"), F.col("pairs")),
+        tag(Q.read_distribution(aln, Q.region_classes(AN.raw_features(gtf))), "read_distribution", F.col("class"), F.col("tags")),
+        tag(A.assignment_summary(_fragments(spark, data_dir)[0]), "assignment", F.concat_ws(":", "metric", "mode"), F.col("value")),
+    ]
+    units = distinct_units(units_from_table(spark, data_dir)).filter(F.col("fq1").isNotNull())
+    reads = reads_from_records(read_table(spark, data_dir, "fastq_records"), fastq_manifest(units))
+    trim = RD.trim_report(RD.passthrough_reads(reads, False))
+    parts.append(tag(trim, "trimming", F.concat_ws(":", "metric", "bin"), F.col("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    target = out_dir or new_output_dir(spark, "qc-report")
+    wide = out.groupBy("sample", "unit").pivot("module").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))))
+    write_once(spark, f"{target}/summary.parquet", lambda p: wide.write.mode("overwrite").parquet(p))
+    return out
