@@ -227,7 +227,8 @@ def _multilevel_p(stats_abs: np.ndarray, size: int, es: float, sample_size: int,
 
     Keeps ``sample_size`` random sets; each level raises the threshold to the
     sample median and refreshes the lower half by member-swap moves that keep
-    ES above the threshold.  Returns ``(p, log2err)``.
+    ES above the threshold.  Returns ``(p, log2err)``, or NaNs when the random
+    sets never fall below ``es`` (the permutation estimate then stands).
     """
     n = len(stats_abs)
     rng = np.random.default_rng([seed, size, int(abs(es) * 1e9) % (2**31)])
@@ -262,9 +263,11 @@ def _multilevel_p(stats_abs: np.ndarray, size: int, es: float, sample_size: int,
             new_sets.append(cur)
             new_vals.append(cur_v)
         sets, vals = new_sets, np.array(new_vals)
+    if levels == 0:
+        return float("nan"), float("nan")
     frac = max((vals >= es).mean(), 1.0 / (sample_size + 1))
     p = math.exp(log_p) * frac
-    log2err = math.sqrt(max(levels, 1) * (1.0 / sample_size)) / math.log(2) if levels else float("nan")
+    log2err = math.sqrt(levels / sample_size) / math.log(2)
     return min(p, 1.0), log2err
 
 
@@ -285,6 +288,8 @@ def refine_pvalues(spark: SparkSession, tested: DataFrame, stats_abs: np.ndarray
                 if ext == 0 and es != 0:
                     vec = bstats.value if es > 0 else bstats.value[::-1].copy()
                     p, e = _multilevel_p(vec, int(size), abs(float(es)), sample_size, seed)
+                    if not math.isfinite(p):
+                        p, e = float(pval), float("nan")
                 else:
                     p = float(pval)
                     e = math.sqrt((1 - p) / max(p * n_perm, 1e-300)) / math.log(2) if p > 0 else float("nan")

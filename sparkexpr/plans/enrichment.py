@@ -13,6 +13,31 @@ from pyspark.sql import functions as F
 from ..operators import enrichment as G
 from ..sources.tables import read_table
 
+# DuckDB statements of what the lookup and catalogue jobs return (tests compare the jobs with them)
+GENE_MAP_SQL = """
+SELECT DISTINCT ensembl_gene_id, external_gene_name, entrezgene_id FROM gene_xref WHERE species = 'mouse'
+"""
+
+UNIQUE_MAP_SQL = """
+SELECT ensembl_gene_id, any_value(entrezgene_id) AS entrezgene_id FROM gene_xref WHERE species = 'mouse'
+GROUP BY 1 HAVING count(*) = 1 AND any_value(entrezgene_id) IS NOT NULL
+"""
+
+SET_CATALOG_SQL = """
+SELECT gs_name, entrez_gene, gs_description FROM gene_set_members WHERE species = 'mouse' AND gs_cat IN ('C2', 'C7')
+"""
+
+COMBINED_SETS_SQL = """
+SELECT gs_name, list_sort(list(DISTINCT entrez_gene) FILTER (WHERE entrez_gene IS NOT NULL)) AS genes, count(*) AS n_rows
+FROM gene_set_members WHERE species = 'mouse' AND gs_cat IN ('C2', 'C7', 'custom') GROUP BY 1
+"""
+
+PATHWAY_DESCRIPTIONS_SQL = """
+WITH s AS (SELECT gs_name FROM gene_set_members WHERE species = 'mouse' AND entrez_gene IS NOT NULL
+           GROUP BY 1 HAVING count(DISTINCT entrez_gene) BETWEEN 15 AND 500)
+SELECT DISTINCT m.gs_name, m.gs_description FROM gene_set_members m JOIN s USING (gs_name) WHERE m.species = 'mouse'
+"""
+
 
 def load_gene_map(spark: SparkSession, data_dir: str, species: str = "mouse") -> DataFrame:
     """Distinct gene id mappings of one species."""
