@@ -71,12 +71,14 @@ def alignment_blocks(aln: DataFrame) -> DataFrame:
 def unmapped_reads(aln: DataFrame) -> DataFrame:
     """Reads that did not map, both mates if either failed, secondary records excluded.
 
-    One row per ``(sample, unit, qname, mate)`` with ``seq`` and ``qual`` as stored.
+    One row per ``(sample, unit, qname, mate)`` with ``seq`` and ``qual`` as stored (the least
+    pair when differing records share a key).
     """
     f = F.col("flag")
     cond = (CG.has_flag(f, CG.UNMAPPED) | (CG.has_flag(f, CG.PAIRED) & CG.has_flag(f, CG.MATE_UNMAPPED))) & ~CG.has_flag(f, CG.SECONDARY)
     rows = aln.filter(cond).select("sample", "unit", "qname", CG.mate_number("flag").alias("mate"), "seq", "qual")
-    return rows.dropDuplicates(["sample", "unit", "qname", "mate"])
+    one = rows.groupBy("sample", "unit", "qname", "mate").agg(F.min(F.struct("seq", "qual")).alias("_r"))
+    return one.select("sample", "unit", "qname", "mate", "_r.seq", "_r.qual")
 
 
 def contig_index(col: str = "rname", order: Sequence[str] = CHROM_ORDER) -> F.Column:
