@@ -170,3 +170,66 @@ SELECT sample, unit, count(*) FILTER (WHERE c = 'sense') / count(*) AS sense,
        count(*) FILTER (WHERE c = 'undetermined') / count(*) AS undetermined, count(*) AS records
 FROM cls GROUP BY ALL
 """
+
+FRAGMENT_GENES = """
+recs AS (SELECT DISTINCT * FROM aligned_reads),
+r AS (SELECT sample, unit, qname, flag, rname, pos, cigar,
+             CAST(CASE WHEN regexp_matches(tags, '(^|\\t)NH:i:\\d+') THEN regexp_extract(tags, '(?:^|\\t)NH:i:(\\d+)', 1) END AS INTEGER) AS nh,
+             CASE WHEN flag & 128 <> 0 THEN (CASE WHEN flag & 16 <> 0 THEN '+' ELSE '-' END)
+                  ELSE (CASE WHEN flag & 16 <> 0 THEN '-' ELSE '+' END) END AS fs,
+             row_number() OVER () AS rid
+      FROM recs WHERE rname <> '*'),
+ops0 AS (SELECT *, unnest(regexp_extract_all(cigar, '\\d+[MIDNSHP=X]')) AS op,
+                unnest(generate_series(1, len(regexp_extract_all(cigar, '\\d+[MIDNSHP=X]')))) AS i FROM r),
+ops1 AS (SELECT *, CAST(regexp_extract(op, '^(\\d+)', 1) AS BIGINT) AS n, right(op, 1) AS c FROM ops0),
+ops AS (SELECT *, pos - 1 + coalesce(sum(CASE WHEN c IN ('M', 'D', 'N', '=', 'X') THEN n ELSE 0 END)
+                      OVER (PARTITION BY rid ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off,
+               coalesce(sum(CASE WHEN c IN ('N', 'D') THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY rid ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+        FROM ops1),
+blocks AS (SELECT rid, sample, unit, qname, rname, fs, nb, min(off) AS start, max(off + n) AS "end"
+           FROM ops WHERE c IN ('M', '=', 'X') GROUP BY ALL),
+ex AS (SELECT DISTINCT seqname AS chrom, start - 1 AS s, "end" AS e, strand,
+              regexp_extract(attribute, '(?:^|;)\\s*gene_id\\s+"([^"]*)"', 1) AS g
+       FROM gene_annotation WHERE feature = 'exon' AND regexp_matches(attribute, '(?:^|;)\\s*gene_id\\s+"')),
+hits AS (SELECT b.sample, b.unit, b.qname, ex.g, ex.strand = b.fs AS same
+         FROM blocks b JOIN ex ON ex.chrom = b.rname AND b.start < ex.e AND ex.s < b."end"),
+hg AS (SELECT sample, unit, qname, count(DISTINCT g) AS nu, count(DISTINCT g) FILTER (WHERE same) AS nf,
+              count(DISTINCT g) FILTER (WHERE NOT same) AS nr, min(g) AS gu, min(g) FILTER (WHERE same) AS gf,
+              min(g) FILTER (WHERE NOT same) AS gr FROM hits GROUP BY ALL),
+mapped AS (SELECT DISTINCT sample, unit, qname FROM blocks),
+fm AS (SELECT sample, unit, qname, max(nh) AS nh FROM r GROUP BY ALL),
+frag AS (SELECT f.sample, f.unit, f.qname, m.qname IS NOT NULL AS is_mapped, fm.nh,
+                coalesce(hg.nu, 0) AS nu, coalesce(hg.nf, 0) AS nf, coalesce(hg.nr, 0) AS nr, hg.gu, hg.gf, hg.gr
+         FROM (SELECT DISTINCT sample, unit, qname FROM recs) f
+         LEFT JOIN mapped m USING (sample, unit, qname) LEFT JOIN fm USING (sample, unit, qname) LEFT JOIN hg USING (sample, unit, qname))
+"""
+
+GENE_FRAGMENT_COUNTS = "WITH " + FRAGMENT_GENES + """,
+u AS (SELECT * FROM frag WHERE is_mapped AND nh = 1),
+c AS (SELECT sample, unit, gu AS gene_id, 'u' AS m FROM u WHERE nu = 1
+      UNION ALL SELECT sample, unit, gf, 'f' FROM u WHERE nf = 1
+      UNION ALL SELECT sample, unit, gr, 'r' FROM u WHERE nr = 1),
+agg AS (SELECT sample, unit, gene_id, count(*) FILTER (WHERE m = 'u') AS un, count(*) FILTER (WHERE m = 'f') AS fw,
+               count(*) FILTER (WHERE m = 'r') AS rv FROM c GROUP BY ALL),
+units AS (SELECT DISTINCT sample, unit FROM aligned_reads),
+genes AS (SELECT DISTINCT g AS gene_id FROM ex)
+SELECT units.sample, units.unit, genes.gene_id, coalesce(un, 0) AS unstranded, coalesce(fw, 0) AS forward, coalesce(rv, 0) AS reverse
+FROM units CROSS JOIN genes LEFT JOIN agg ON agg.sample = units.sample AND agg.unit = units.unit AND agg.gene_id = genes.gene_id
+"""
+
+ASSIGNMENT_COUNTS = "WITH " + FRAGMENT_GENES + """,
+w AS (SELECT sample, unit,
+        CAST(count(*) FILTER (WHERE NOT is_mapped) AS DOUBLE) AS "N_unmapped|all",
+        CAST(count(*) FILTER (WHERE is_mapped AND coalesce(nh, 1) > 1) AS DOUBLE) AS "N_multimapping|all",
+        count(*) FILTER (WHERE is_mapped AND nh = 1) / count(*) AS "unique_rate|all",
+        CAST(count(*) FILTER (WHERE is_mapped AND nh = 1 AND nu = 0) AS DOUBLE) AS "N_noFeature|unstranded",
+        CAST(count(*) FILTER (WHERE is_mapped AND nh = 1 AND nu > 1) AS DOUBLE) AS "N_ambiguous|unstranded",
+        CAST(count(*) FILTER (WHERE is_mapped AND nh = 1 AND nf = 0) AS DOUBLE) AS "N_noFeature|forward",
+        CAST(count(*) FILTER (WHERE is_mapped AND nh = 1 AND nf > 1) AS DOUBLE) AS "N_ambiguous|forward",
+        CAST(count(*) FILTER (WHERE is_mapped AND nh = 1 AND nr = 0) AS DOUBLE) AS "N_noFeature|reverse",
+        CAST(count(*) FILTER (WHERE is_mapped AND nh = 1 AND nr > 1) AS DOUBLE) AS "N_ambiguous|reverse"
+      FROM frag GROUP BY ALL),
+l AS (UNPIVOT w ON COLUMNS(* EXCLUDE (sample, unit)) INTO NAME k VALUE value)
+SELECT sample, unit, split_part(k, '|', 1) AS metric, split_part(k, '|', 2) AS mode, value FROM l
+"""
