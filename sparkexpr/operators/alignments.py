@@ -178,26 +178,28 @@ def fragment_assignments(aln: DataFrame, exons: DataFrame) -> DataFrame:
     frag_strand = F.when(CG.has_flag("flag", CG.READ2), F.when(CG.has_flag("flag", CG.REVERSE), "+").otherwise("-")).otherwise(
         CG.read_strand("flag")
     )
-    mapped = recs.filter(F.col("rname") != "*").withColumn("_fs", frag_strand)
-    blocks = mapped.withColumn("_b", F.explode(CG.blocks("cigar", F.col("pos") - 1, deletion_in_block=False))).select(
-        "sample", "unit", "qname", "nh", "_fs", F.col("rname").alias("chrom"), F.col("_b.start").alias("start"), F.col("_b.end").alias("end")
-    )
+    is_mapped = F.col("rname") != "*"
+    cover = F.when(is_mapped, CG.blocks("cigar", F.col("pos") - 1, deletion_in_block=False))
+    blocks = recs.withColumn("_fs", frag_strand).withColumn("_m", is_mapped).select(
+        "sample", "unit", "qname", "_m", F.when(F.col("_m"), F.col("nh")).alias("nh"), "_fs",
+        F.col("rname").alias("chrom"), F.explode_outer(cover).alias("_b"),
+    ).select("sample", "unit", "qname", "_m", "nh", "_fs", "chrom", F.col("_b.start").alias("start"), F.col("_b.end").alias("end"))
     ex = exons.select(
         F.col("chrom").alias("r_chrom"), F.col("start").alias("r_start"), F.col("end").alias("r_end"),
         F.col("strand").alias("r_strand"), F.col("gene_id").alias("r_gene")
     )
     hits = overlap_join(blocks, ex, how="left")
     hit = F.when(F.col("r_gene").isNotNull(), F.struct(F.col("r_gene").alias("g"), (F.col("r_strand") == F.col("_fs")).alias("same")))
-    per_mapped = hits.groupBy("sample", "unit", "qname").agg(F.max("nh").alias("nh"), F.collect_set(hit).alias("_hits"))
-    frags = recs.select("sample", "unit", "qname").distinct()
-    j = frags.join(per_mapped, ["sample", "unit", "qname"], "left")
+    j = hits.groupBy("sample", "unit", "qname").agg(
+        F.max(F.col("_m") & F.col("start").isNotNull()).alias("mapped"), F.max("nh").alias("nh"), F.collect_set(hit).alias("_hits")
+    )
     genes = {
         "unstranded": F.array_distinct(F.transform("_hits", lambda h: h["g"])),
         "forward": F.array_distinct(F.transform(F.filter("_hits", lambda h: h["same"]), lambda h: h["g"])),
         "reverse": F.array_distinct(F.transform(F.filter("_hits", lambda h: ~h["same"]), lambda h: h["g"])),
     }
     return j.select(
-        "sample", "unit", "qname", F.col("_hits").isNotNull().alias("mapped"), "nh", *[g.alias(f"genes_{m}") for m, g in genes.items()]
+        "sample", "unit", "qname", "mapped", "nh", *[g.alias(f"genes_{m}") for m, g in genes.items()]
     )
 
 

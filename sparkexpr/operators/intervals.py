@@ -18,10 +18,11 @@ DEFAULT_BIN = 10_000
 MAX_BROADCAST_ROWS = 5_000_000
 
 
-def _binned(df: DataFrame, chrom: str, start: str, end: str, bin_size: int, prefix: str) -> DataFrame:
+def _binned(df: DataFrame, chrom: str, start: str, end: str, bin_size: int, prefix: str, keep_null: bool = False) -> DataFrame:
     lo = F.floor(F.col(start) / bin_size).cast("long")
     hi = F.floor((F.greatest(F.col(end), F.col(start) + 1) - 1) / bin_size).cast("long")
-    return df.withColumn(f"{prefix}bin", F.explode(F.sequence(lo, hi))).withColumn(f"{prefix}chrom", F.col(chrom))
+    explode = F.explode_outer if keep_null else F.explode
+    return df.withColumn(f"{prefix}bin", explode(F.sequence(lo, hi))).withColumn(f"{prefix}chrom", F.col(chrom))
 
 
 def overlap_join(
@@ -38,12 +39,13 @@ def overlap_join(
     ``how`` is ``inner`` or ``left``.  With ``left`` every left row appears at
     least once: a row with no overlap appears once with null right columns,
     and a row that overlaps may also carry one such null row, so callers
-    aggregate over the non-null right side.  Column names of the two sides must be
+    aggregate over the non-null right side.  Left rows with a null interval
+    are kept (once, unmatched).  Column names of the two sides must be
     disjoint.
     """
     lc, ls, le = left_cols
     rc, rs, re_ = right_cols
-    lb = _binned(left, lc, ls, le, bin_size, "_l")
+    lb = _binned(left, lc, ls, le, bin_size, "_l", keep_null=how == "left")
     rb = _binned(right, rc, rs, re_, bin_size, "_r")
     if broadcast_right is None:
         broadcast_right = right.count() <= MAX_BROADCAST_ROWS
@@ -62,5 +64,5 @@ def overlap_join(
     if how != "left":
         raise ValueError("how must be inner or left")
     joined = lb.join(rb, cond, "left")
-    keep = F.col(rs).isNotNull() | (F.col("_lbin") == F.floor(F.col(ls) / bin_size).cast("long"))
+    keep = F.col(rs).isNotNull() | F.col("_lbin").isNull() | (F.col("_lbin") == F.floor(F.col(ls) / bin_size).cast("long"))
     return joined.filter(keep).drop("_lbin", "_lchrom", "_rbin", "_rchrom")
