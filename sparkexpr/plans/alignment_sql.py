@@ -233,3 +233,19 @@ w AS (SELECT sample, unit,
 l AS (UNPIVOT w ON COLUMNS(* EXCLUDE (sample, unit)) INTO NAME k VALUE value)
 SELECT sample, unit, split_part(k, '|', 1) AS metric, split_part(k, '|', 2) AS mode, value FROM l
 """
+
+DUPLICATION_HISTOGRAMS = """
+WITH r AS (SELECT DISTINCT * FROM aligned_reads WHERE flag & 1796 = 0 AND mapq >= 30),
+""" + CIGAR_WALK.replace("recs AS (SELECT DISTINCT sample, unit, qname, flag, rname, pos, cigar FROM aligned_reads WHERE rname <> '*')",
+                         "recs AS (SELECT sample, unit, qname, flag, rname, pos, cigar, row_number() OVER () AS rid FROM r)").replace(
+    "PARTITION BY sample, unit, qname, flag, pos, cigar", "PARTITION BY rid").replace(
+    "blocks0 AS (SELECT sample, unit, qname, flag, rname, pos, cigar, nb,", "blocks0 AS (SELECT rid, sample, unit, qname, flag, rname, pos, cigar, nb,") + """,
+pk AS (SELECT rid, any_value(sample) AS sample, any_value(unit) AS unit, any_value(rname) AS rname,
+              list({'s': start, 'e': "end"} ORDER BY start) AS bl FROM blocks GROUP BY rid),
+unblocked AS (SELECT rid, sample, unit, rname, [] AS bl FROM recs WHERE rid NOT IN (SELECT rid FROM pk)),
+byseq AS (SELECT sample, unit, count(*) AS copies FROM r GROUP BY sample, unit, seq),
+bypos AS (SELECT sample, unit, count(*) AS copies FROM (SELECT * FROM pk UNION ALL SELECT * FROM unblocked) GROUP BY sample, unit, rname, bl)
+SELECT sample, unit, 'sequence' AS method, copies, count(*) AS n FROM byseq GROUP BY ALL
+UNION ALL
+SELECT sample, unit, 'position', copies, count(*) FROM bypos GROUP BY ALL
+"""

@@ -169,3 +169,18 @@ top AS (SELECT gene_id, ratio, CAST(row_number() OVER (ORDER BY abs(ratio) DESC,
 SELECT top.gene_id, coalesce(nm.name, top.gene_id) AS gene_name, ratio, rank
 FROM top LEFT JOIN nm USING (gene_id) WHERE rank <= 100
 """
+
+SHEET_VIOLATIONS = """
+WITH su AS (SELECT *, row_number() OVER () - 1 AS sheet_pos FROM seq_units),
+d AS (SELECT *, row_number() OVER (PARTITION BY sample, unit ORDER BY sheet_pos) AS dup FROM su),
+v AS (SELECT sample, unit, 'missing:sample' AS rule, sample AS value FROM d WHERE sample IS NULL OR sample = ''
+      UNION ALL SELECT sample, unit, 'missing:unit', unit FROM d WHERE unit IS NULL OR unit = ''
+      UNION ALL SELECT sample, unit, 'missing:condition', condition FROM d WHERE condition IS NULL OR condition = ''
+      UNION ALL SELECT sample, unit, 'missing:fq1', fq1 FROM d WHERE fq1 IS NULL OR fq1 = ''
+      UNION ALL SELECT sample, unit, 'missing:individual', NULL FROM d WHERE individual IS NULL
+      UNION ALL SELECT sample, unit, 'missing:batch', NULL FROM d WHERE batch IS NULL
+      UNION ALL SELECT sample, unit, 'bad_strandedness', strandedness FROM d
+                WHERE strandedness IS NOT NULL AND strandedness NOT IN ('none', 'yes', 'reverse')
+      UNION ALL SELECT sample, unit, 'repeated_unit', unit FROM d WHERE dup > 1)
+SELECT sample, unit, rule, min(value) AS value, count(*) AS n FROM v GROUP BY ALL
+"""
