@@ -27,6 +27,7 @@ from ..operators import results as R
 from ..operators import sheet as S
 from ..operators import shrink as SH
 from ..session import new_output_dir
+from ..sources.bundle import save_tables
 from ..sources.files import write_once
 from ..sources.tables import read_table
 from .matrix import matrix
@@ -195,8 +196,10 @@ def differential_expression(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Fits the model, tests every contrast, shrinks fold changes, and writes
     per contrast the results table (statistics suffixed by contrast, rlog
-    values per sample), the up, down and any lists and the MA table.  Returns
-    the shrunken results with gene names.
+    values per sample), the up, down and any lists and the MA table, and
+    saves the fitted model, sample table, results and rlog values as a
+    Parquet bundle for the PCA, heatmap and enrichment jobs.  Returns the
+    shrunken results with gene names.
     """
     out = out_dir or new_output_dir(spark, "differential-expression")
     f = fit(spark, data_dir)
@@ -212,6 +215,7 @@ def differential_expression(spark: SparkSession, data_dir: str, out_dir: str | N
         R.export_gene_lists(spark, R.gene_lists(sub, alpha), f"{out}/lists/{c}")
     ma = R.ma_table(shr)
     write_once(spark, f"{out}/ma.parquet", lambda p: ma.write.mode("overwrite").parquet(p))
+    save_tables(spark, {"model": f.model.drop("replaced_counts"), "samples": f.cm.samples, "results": shr, "rlog": expr}, f"{out}/bundle")
     return named.select("contrast", "gene_id", "gene_name", "base_mean", "log2_fc", "lfc_se", "pvalue", "padj")
 
 
