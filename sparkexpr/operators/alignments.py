@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cigar as CG
+from ..session import shared_dir
 from ..sources.files import write_once
 from .counts import arrays_to_long
 from .intervals import overlap_join
@@ -102,6 +103,7 @@ def sort_alignments(spark: SparkSession, aln: DataFrame, partitions: int | None
     keyed = aln.select("sample", "unit", "qname", "flag", "rname", "pos", "cigar").withColumn("_ci", contig_index())
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = keyed.select(*SORT_KEY).distinct().repartitionByRange(n, *SORT_KEY).sortWithinPartitions(*SORT_KEY)
+    shared_dir(spark)
     keys = keys.checkpoint(eager=True)
 
     def count(batches):

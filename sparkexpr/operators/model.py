@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.special import f_quantile, lowess, trigamma
+from ..session import shared_dir
 from . import nbkernels as K
 from .results import adjust_bh
 
@@ -332,7 +333,8 @@ def model_table(spark: SparkSession, model: DataFrame, spec: ModelSpec) -> DataF
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage through the cluster's reliable checkpoint folder."""
+    """Cut lineage through the cluster's reliable checkpoint folder (``spark.checkpoint.dir``)."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

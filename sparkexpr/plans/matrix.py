@@ -93,7 +93,7 @@ def count_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     write_once(spark, f"{out}/quarantined", lambda p: S.quarantined_units(units).write.mode("overwrite").parquet(p))
     cm = C.CountMatrix(_lines(spark, data_dir), units)
     write_count_matrix(spark, cm.arrays, cm.sample_names, f"{out}/counts.tsv")
-    return read_count_matrix(spark, f"{out}/counts.tsv")
+    return read_count_matrix(spark, f"{out}/counts.tsv", cm.sample_names)
 
 
 def count_matrix_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -70,9 +70,15 @@ def write_count_matrix(spark: SparkSession, arrays: DataFrame, sample_names: Seq
     write_once(spark, path, lambda p: wide.write.mode("overwrite").csv(p, sep="\t", header=True))
 
 
-def read_count_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wide matrix back as long ``gene_id, sample, count``; sample names are kept verbatim."""
-    header = spark.read.option("sep", "\t").option("header", True).csv(path).columns
+def read_count_matrix(spark: SparkSession, path: str, sample_names: Sequence[str] | None = None) -> DataFrame:
+    """Read a wide matrix back as long ``gene_id, sample, count``; sample names are kept verbatim.
+
+    With ``sample_names`` the header is not scanned first.
+    """
+    if sample_names is not None:
+        header = ["gene", *sample_names]
+    else:
+        header = spark.read.option("sep", "\t").option("header", True).csv(path).columns
     schema = T.StructType([T.StructField(header[0], T.StringType())] + [T.StructField(c, T.LongType()) for c in header[1:]])
     wide = spark.read.csv(path, sep="\t", header=True, schema=schema, enforceSchema=False)
     return wide.unpivot(header[0], header[1:], "sample", "count").withColumnRenamed(header[0], "gene_id")
