@@ -69,7 +69,7 @@ def _posterior(y, sf, x, alpha, k, scale, beta):
     return f, grad + gp, h
 
 
-def _mode(y, sf, x, alpha, k, scale, start, steps=60):
+def _mode(y, sf, x, alpha, k, scale, start, steps=40, tol=1e-7):
     beta = start.copy()
     f, g, h = _posterior(y, sf, x, alpha, k, scale, beta)
     for _ in range(steps):
@@ -89,7 +89,7 @@ def _mode(y, sf, x, alpha, k, scale, start, steps=60):
         f = np.where(better, fc, f)
         g = np.where(better[:, None], gc, g)
         h = np.where(better[:, None, None], hc, h)
-        if np.abs(step).max() < 1e-8:
+        if np.abs(t[:, None] * step).max() < tol:
             break
     return beta, f, h
 
