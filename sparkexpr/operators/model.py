@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from ..functions.special import f_quantile, lowess, trigamma
 from ..session import shared_dir
 from . import nbkernels as K
-from .results import adjust_bh
+from .results import adjust_bh, bh_rejections
 
 MIN_DISP = K.MIN_DISP
 LN2 = K.LN2
@@ -293,8 +293,7 @@ def independent_filter(res: DataFrame, alpha: float = 0.1, n_cutoffs: int = 50,
     grid = spark.createDataFrame(rows, "contrast string, k int, theta double, cutoff double")
     g = F.broadcast(grid)
     passed = res.filter(F.col("pvalue").isNotNull()).join(g, "contrast").filter(F.col("base_mean") > F.col("cutoff"))
-    adj = adjust_bh(passed, by=("contrast", "k"), out="_padj")
-    rej = adj.groupBy("contrast", "k").agg(F.count_if(F.col("_padj") < alpha).alias("rejections"))
+    rej = bh_rejections(passed, alpha, by=("contrast", "k"))
     curve = grid.join(rej, ["contrast", "k"], "left").fillna({"rejections": 0})
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -27,14 +27,33 @@ def adjust_bh(df: DataFrame, p: str = "pvalue", by: Sequence[str] = ("contrast",
 
     Null p-values stay null and are not counted in ``n``; equal p-values get
     equal adjusted values.
+
+    The minimum over later ranks is a running minimum in descending order
+    (a growing frame, evaluated incrementally); a frame that runs to the end
+    of the partition would be re-aggregated for every row.
     """
     by = [c for c in by if c in df.columns]
     part = Window.partitionBy(*by) if by else Window.partitionBy()
     order = part.orderBy(F.col(p).asc_nulls_last(), F.col(tie))
     n = F.count(p).over(part)
     ranked = df.withColumn("_raw", F.col(p) * n / F.row_number().over(order))
-    tail = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return ranked.withColumn(out, F.when(F.col(p).isNotNull(), F.least(F.lit(1.0), F.min("_raw").over(tail)))).drop("_raw")
+    back = part.orderBy(F.col(p).desc_nulls_first(), F.col(tie).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranked.withColumn(out, F.when(F.col(p).isNotNull(), F.least(F.lit(1.0), F.min("_raw").over(back)))).drop("_raw")
+
+
+def bh_rejections(df: DataFrame, alpha: float, p: str = "pvalue", by: Sequence[str] = ("contrast",), out: str = "rejections") -> DataFrame:
+    """Number of Benjamini-Hochberg rejections at ``alpha`` per group, without the adjusted values.
+
+    ``padj(i) < alpha`` holds exactly for the ranks up to the largest ``j``
+    with ``p(j) * n / j < alpha``, so the count is that ``j`` (0 if none).
+    Null p-values are not counted.
+    """
+    part = Window.partitionBy(*by)
+    order = part.orderBy(F.col(p).asc_nulls_last())
+    j = F.row_number().over(order)
+    ranked = df.filter(F.col(p).isNotNull()).withColumn("_j", j).withColumn("_n", F.count(F.lit(1)).over(part))
+    hit = F.when(F.col(p) * F.col("_n") / F.col("_j") < alpha, F.col("_j"))
+    return ranked.groupBy(*by).agg(F.coalesce(F.max(hit), F.lit(0)).cast("long").alias(out))
 
 
 def significant_genes(res: DataFrame, direction: str, alpha: float = 0.05, lfc: float = LIST_LFC, symmetric: bool = False) -> DataFrame:

@@ -93,8 +93,14 @@ def fit(spark: SparkSession, data_dir: str, terms=DEFAULT_TERMS, replace_outlier
 
 
 def tested(f: Fit) -> DataFrame:
-    """Wald tests of every contrast with Cook's filtering, independent filtering and BH."""
-    return M.independent_filter(M.wald_test(f.model, f.spec, f.contrasts))
+    """Wald tests of every contrast with Cook's filtering, independent filtering and BH.
+
+    The Wald table is read by several aggregates (cutoff grid, rejection
+    curve, final BH) and the filtered table by every shrinkage pass, so both
+    are checkpointed instead of re-running the NumPy tasks each time.
+    """
+    wald = M.checkpointed(M.wald_test(f.model, f.spec, f.contrasts))
+    return M.checkpointed(M.independent_filter(wald))
 
 
 def shrunken(spark: SparkSession, f: Fit, res: DataFrame) -> DataFrame:

@@ -28,6 +28,36 @@ def test_bh_example(spark):
         assert (got[k] is None) if v is None else math.isclose(got[k], v)
 
 
+def _bh_brute(ps):
+    """Adjusted values straight from the definition, one rank at a time."""
+    ranked = sorted((p, i) for i, p in enumerate(ps) if p is not None)
+    n = len(ranked)
+    out = [None] * len(ps)
+    for pos, (p, i) in enumerate(ranked):
+        out[i] = min(1.0, min(q * n / (j + 1) for j, (q, _) in enumerate(ranked) if j >= pos))
+    for pos, (p, i) in enumerate(ranked):
+        out[i] = min(out[k] for q, k in ranked if q == p)
+    return out
+
+
+def test_bh_matches_brute_force_with_ties_and_nulls(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for g in range(3):
+        ps = [float(v) for v in np.round(rng.uniform(0, 0.2, 40), 3)] + [None, None, 0.0, 1.0]
+        rows += [(f"c{g}", f"g{g}_{i:03d}", p) for i, p in enumerate(ps)]
+    df = spark.createDataFrame(rows, "contrast string, gene_id string, pvalue double")
+    got = {(r["contrast"], r["gene_id"]): r["padj"] for r in R.adjust_bh(df).collect()}
+    rejections = {r["contrast"]: r["rejections"] for r in R.bh_rejections(df, 0.1).collect()}
+    for g in range(3):
+        mine = [(k, v) for k, v in sorted(got.items()) if k[0] == f"c{g}"]
+        ps = {r[1]: r[2] for r in rows if r[0] == f"c{g}"}
+        want = _bh_brute([ps[k[1]] for k, _ in mine])
+        for (k, v), w in zip(mine, want):
+            assert (v is None and w is None) or math.isclose(v, w, rel_tol=1e-12)
+        assert rejections[f"c{g}"] == sum(1 for w in want if w is not None and w < 0.1)
+
+
 def test_list_and_volcano_thresholds(spark):
     rows = [("g1", 10.0, 1.0, 0.1, 0.001, 0.01), ("g2", 10.0, 0.59, 0.1, 0.001, 0.01), ("g3", 10.0, 0.3, 0.1, 0.001, 0.01),
             ("g4", 10.0, -1.0, 0.1, 0.001, 0.01), ("g5", 10.0, 2.0, 0.1, 0.001, 0.05), ("g6", 10.0, 2.0, 0.1, 0.001, None)]
