@@ -132,32 +132,47 @@ def shrink_lfc(model: DataFrame, res: DataFrame, spec: ModelSpec, coefficient: s
     return r.join(shrunk, "gene_id")
 
 
-def weighted_upper_quantile(df: DataFrame, value: str, weight: str, q: float, bins: int = 20000) -> float:
+def weighted_upper_quantile(df: DataFrame, value: str, weight: str, q: float, bins: int = 20000, max_rows: int = 100_000) -> float:
     """Exact weighted quantile: the least value whose cumulative weight reaches ``q`` of the total.
 
-    Pass 1 aggregates weights into ``bins`` equal-width value bins and finds
-    the crossing bin on the driver (``bins`` numbers); pass 2 sorts only the
-    values of that bin.
+    Each pass aggregates weights into ``bins`` equal-width bins of the current
+    value range and narrows the range to the bin where the cumulative weight
+    crosses the target (``bins`` numbers reach the driver).  Once the range
+    holds at most ``max_rows`` rows, or a single distinct value, those rows
+    are sorted and walked; a crowded bin is split again instead of collected.
     """
-    stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.sum(weight).alias("tw")).first()
-    lo, hi, tw = stats["lo"], stats["hi"], stats["tw"]
-    if tw is None or hi is None:
+    v = F.col(value)
+    total = df.agg(F.sum(weight).alias("tw")).first()["tw"]
+    if total is None:
         return float("nan")
-    width = (hi - lo) / bins if hi > lo else 1.0
-    b = F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-    hist = {r["b"]: r["w"] for r in df.groupBy(b.alias("b")).agg(F.sum(weight).alias("w")).collect()}
-    target = q * tw
+    target = q * total
     acc = 0.0
-    for k in sorted(hist):
-        if acc + hist[k] >= target:
-            rows = df.filter(b == k).select(value, weight).orderBy(value).collect()
+    cond = v.isNotNull()
+    while True:
+        part = df.filter(cond)
+        s = part.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        lo, hi, n = s["lo"], s["hi"], s["n"]
+        if hi is None:
+            return float("nan")
+        if lo == hi:
+            return float(lo)
+        if n <= max_rows:
+            rows = part.select(value, weight).orderBy(value).collect()
             for r in rows:
-                acc += r[weight]
+                acc += r[weight] or 0.0
                 if acc >= target:
                     return float(r[value])
             return float(rows[-1][value])
-        acc += hist[k]
-    return float(hi)
+        width = (hi - lo) / bins
+        b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+        hist = {r["b"]: r["w"] or 0.0 for r in part.groupBy(b.alias("b")).agg(F.sum(weight).alias("w")).collect()}
+        for k in sorted(hist):
+            if acc + hist[k] >= target:
+                cond = cond & (v >= F.lit(lo)) & (b == k)
+                break
+            acc += hist[k]
+        else:
+            return float(hi)
 
 
 def rlog_prior_variance(arrays: DataFrame, spec: ModelSpec, trend: Trend, upper: float = 0.05) -> float:

@@ -193,3 +193,18 @@ def test_transcript_model_example(spark):
     r = transcript_models(gtf).first()
     assert (r["start"], r["end"], r["block_count"], r["block_sizes"], r["block_starts"]) == (100, 500, 2, [100, 100], [0, 300])
     assert (r["thick_start"], r["thick_end"]) == (100, 500)
+
+
+def test_weighted_quantile_matches_brute_force_when_bins_are_split(spark):
+    from sparkexpr.operators.shrink import weighted_upper_quantile
+
+    rng = np.random.default_rng(3)
+    # a long tail, a block of equal values and a crowd just above it, so one bin needs splitting
+    vals = np.concatenate([rng.exponential(1.0, 600), np.full(100, 0.25), rng.uniform(0.2500001, 0.2500002, 80)])
+    ws = rng.uniform(0.1, 2.0, len(vals))
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(vals, ws)], "v double, w double")
+    order = np.argsort(vals, kind="stable")
+    cum = np.cumsum(ws[order])
+    for q in (0.05, 0.3, 0.95):
+        want = vals[order][np.searchsorted(cum, q * ws.sum() - 1e-12)]
+        assert weighted_upper_quantile(df, "v", "w", q, bins=7, max_rows=20) == want
