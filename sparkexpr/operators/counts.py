@@ -1,10 +1,11 @@
 """Count-file lines to a dense gene x sample count matrix, and matrix edits.
 
-Scale design: the only shuffle is one hash exchange of the count lines on
-``gene_id``.  Everything per gene afterwards (de-duplication, strand choice,
-unit sums, densifying, filters, size-factor ratios, model inputs) reuses that
-partitioning, so the matrix is built in a single stage after the exchange.
-Sheet-sized inputs are broadcast.
+Scale design: the matrix takes one hash exchange of the count lines on
+``gene_id``.  Before it, on the map side, summary lines are dropped, units are
+checked against the broadcast sheet, the strand column is picked and repeated
+lines are merged by a partial set aggregate, so heavily copied lines never
+reach one task.  Everything per gene afterwards (unit sums, densifying,
+filters, size-factor ratios, model inputs) reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ def gene_lines(lines: DataFrame) -> DataFrame:
     """Gene rows of count files: summary rows dropped, exact repeated lines once.
 
     ``lines`` has ``sample, unit, line_no, gene_id, unstranded, forward, reverse``.
-    The result is hash-partitioned on ``gene_id``.
+    Copies are merged map-side before the exchange on the line key.
     """
     body = lines.filter(F.col("line_no") >= SUMMARY_LINES)
-    return body.repartition("gene_id").dropDuplicates(["gene_id", "sample", "unit", "line_no"])
+    return body.dropDuplicates(["gene_id", "sample", "unit", "line_no"])
 
 
 def strand_column(strandedness: Column | str = "strandedness") -> Column:
@@ -74,6 +75,30 @@ def selected_counts(lines: DataFrame, units: DataFrame) -> DataFrame:
     return lines.join(u, ["sample", "unit"]).select("sample", "unit", "gene_id", strand_column().cast("long").alias("count"))
 
 
+def gene_cells(lines: DataFrame, units: DataFrame) -> DataFrame:
+    """Per gene, the distinct selected cells of valid units: ``gene_id, cells``.
+
+    ``cells`` is ``array<struct<sample, unit, line_no, count>>``.  Summary
+    lines are dropped, units are checked against the broadcast sheet and the
+    strand column is picked before the only exchange (on ``gene_id``); the
+    set is built partially on the map side, so repeated lines collapse before
+    they are shuffled, however many copies one line has.  A gene's set holds
+    at most one cell per unit.
+    """
+    body = lines.filter(F.col("line_no") >= SUMMARY_LINES)
+    u = F.broadcast(valid_units(units).select("sample", "unit", "strandedness"))
+    cell = F.struct("sample", "unit", "line_no", strand_column().cast("long").alias("count"))
+    return body.join(u, ["sample", "unit"]).groupBy("gene_id").agg(F.collect_set(cell).alias("cells"))
+
+
+def sums_from_cells(cells: DataFrame) -> DataFrame:
+    """Unit sums per ``(gene_id, sample)`` from :func:`gene_cells`; keeps its gene partitioning."""
+    flat = cells.select("gene_id", F.inline("cells"))
+    return flat.groupBy("gene_id", "sample").agg(
+        F.sum("count").alias("count"), F.count(F.lit(1)).cast("int").alias("n_units")
+    )
+
+
 def sum_units(selected: DataFrame) -> DataFrame:
     """Sum technical replicates (units) sharing a sample: ``gene_id, sample, count, n_units``."""
     return selected.groupBy("gene_id", "sample").agg(
@@ -144,8 +169,7 @@ class CountMatrix:
         rows = self.samples.orderBy("sample_idx").collect()
         self.sample_rows = rows
         self.sample_names = [r["sample"] for r in rows]
-        self.selected = selected_counts(gene_lines(lines), units)
-        self.sums = sum_units(self.selected)
+        self.sums = sums_from_cells(gene_cells(lines, units))
         self.arrays = gene_arrays(self.sums, self.sample_names)
 
     @property
