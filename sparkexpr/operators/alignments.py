@@ -2,8 +2,10 @@
 per-gene read counting and the aligner's assignment summary.
 
 Scale design: alignments are the largest table.  Work keyed by read
-fragment (``sample, unit, qname``) hash-partitions once on that key; exact
-repeated rows are removed in the same exchange.  Annotation tables are
+fragment (``sample, unit, qname``) hash-partitions once on that key, after a
+map-side partial aggregate, so only small per-fragment rows (never read
+sequences or qualities) are shuffled and exact repeated records, which add
+nothing to a fragment's gene set, collapse before the exchange.  Annotation tables are
 broadcast behind a checked bound through :mod:`.intervals`.  No operator puts
 a whole unit in one task: the coordinate sort ranks records with a range
 partitioning and per-partition offsets.
@@ -25,12 +27,6 @@ from .counts import arrays_to_long
 from .intervals import overlap_join
 
 CHROM_ORDER = [str(i) for i in range(1, 20)] + ["X", "Y", "MT"]  # reference contig order of the genome
-SAM_COLUMNS = ("sample", "unit", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen", "seq", "qual", "tags")
-
-
-def distinct_records(aln: DataFrame) -> DataFrame:
-    """Exact repeated rows once, hash-partitioned by fragment (``sample, unit, qname``)."""
-    return aln.repartition("sample", "unit", "qname").dropDuplicates()
 
 
 def load_alignments(aln: DataFrame) -> DataFrame:
@@ -172,9 +168,11 @@ def fragment_assignments(aln: DataFrame, exons: DataFrame) -> DataFrame:
     ``M``, ``=`` and ``X`` bases only.  The fragment strand is mate 1's
     strand (a mate-2 record contributes the opposite of its own strand;
     single-end reads their own).  ``forward`` counts exons on the fragment
-    strand, ``reverse`` exons on the opposite strand.
+    strand, ``reverse`` exons on the opposite strand.  An exact repeated record
+    hits the same genes, so repeats need no separate pass: the per-fragment
+    sets absorb them.
     """
-    recs = distinct_records(aln.select(*SAM_COLUMNS)).select(
+    recs = aln.select(
         "sample", "unit", "qname", "flag", "rname", "pos", "cigar", CG.nh_tag("tags").alias("nh")
     )
     frag_strand = F.when(CG.has_flag("flag", CG.READ2), F.when(CG.has_flag("flag", CG.REVERSE), "+").otherwise("-")).otherwise(
