@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cigar as CG
+from ..session import shared_dir
 from .alignments import record_blocks
 from .intervals import overlap_join
 
@@ -60,10 +61,15 @@ def alignment_stats(aln: DataFrame, min_mapq: int = 30) -> DataFrame:
 
 
 def usable_records(aln: DataFrame, min_mapq: int | None = 30, exact_mapq: int | None = None) -> DataFrame:
-    r = aln.dropDuplicates().filter(CG.usable("flag"))
+    """Usable records (mapped, primary, not duplicate, not QC-failed) passing the MAPQ rule, exact
+    repeats once.  The filters look at one row each, so they run before the repeat removal and
+    reach the scan; only passing rows are shuffled."""
+    r = aln.filter(CG.usable("flag"))
     if exact_mapq is not None:
-        return r.filter(F.col("mapq") == exact_mapq)
-    return r.filter(F.col("mapq") >= min_mapq) if min_mapq is not None else r
+        r = r.filter(F.col("mapq") == exact_mapq)
+    elif min_mapq is not None:
+        r = r.filter(F.col("mapq") >= min_mapq)
+    return r.dropDuplicates()
 
 
 def gc_histogram(aln: DataFrame, min_mapq: int = 30) -> DataFrame:
@@ -187,7 +193,12 @@ def inner_distance(aln: DataFrame, exon_models: DataFrame, transcripts: DataFram
     left = r.filter((F.col("pos") < F.col("pnext")) | ((F.col("pos") == F.col("pnext")) & CG.has_flag("flag", CG.READ1)))
     b = CG.blocks("cigar", F.col("pos") - 1)
     left = left.withColumn("_end", F.element_at(b, -1)["end"]).withColumn("_mstart", F.col("pnext") - 1)
-    left = left.withColumn("_pid", F.monotonically_increasing_id()).withColumn("_gap", F.col("_mstart") - F.col("_end"))
+    left = left.select("sample", "unit", "rname", "_end", "_mstart").withColumn("_pid", F.monotonically_increasing_id())
+    left = left.withColumn("_gap", F.col("_mstart") - F.col("_end"))
+    # Pair ids come from row positions after a shuffle, which a recomputation may reorder; the
+    # branches below join on them, so the numbered pairs are written once to the shared folder.
+    shared_dir(left.sparkSession)
+    left = left.checkpoint(eager=True)
     ends = left.select("_pid", F.col("rname").alias("chrom"), F.col("_end").alias("start"), (F.col("_end") + 1).alias("end"))
     starts = left.select("_pid", F.col("rname").alias("chrom"), F.col("_mstart").alias("start"), (F.col("_mstart") + 1).alias("end"))
     tx = transcripts.select("r_chrom", "r_start", "r_end", "transcript_id")
