@@ -25,20 +25,40 @@ LN2 = K.LN2
 WIDE_PRIOR_SD = 15.0  # log2-scale normal prior on the coefficients that are not shrunk
 
 
-def prior_scale(res: DataFrame, grid: int = 80, cap: float = 1.0) -> float:
-    """Empirical-Bayes scale of the fold-change prior: the normal prior variance ``A`` maximizing
-    ``sum log N(lfc; 0, A + se^2)`` over a log grid (one aggregate), then ``min(sqrt(A), cap)``."""
-    ok = res.filter(F.col("log2_fc").isNotNull() & F.col("lfc_se").isNotNull() & (F.col("lfc_se") > 0))
-    values = np.exp(np.linspace(math.log(1e-6), math.log(100.0), grid))
+def _scale_grid(grid: int) -> np.ndarray:
+    return np.exp(np.linspace(math.log(1e-6), math.log(100.0), grid))
+
+
+def _grid_sums(grid: int) -> list:
+    values = _scale_grid(grid)
     exprs = []
     for i, a in enumerate(values):
         v = F.lit(float(a)) + F.col("lfc_se") * F.col("lfc_se")
         exprs.append(F.sum(-0.5 * F.log(v) - F.col("log2_fc") * F.col("log2_fc") / (2.0 * v)).alias(f"l{i}"))
-    row = ok.agg(*exprs).first()
-    if row is None or row[0] is None:
+    return exprs
+
+
+def _best_scale(row, grid: int, cap: float) -> float:
+    if row is None or row["l0"] is None:
         return cap
     ll = np.array([row[f"l{i}"] for i in range(grid)], dtype=float)
-    return float(min(math.sqrt(values[int(np.argmax(ll))]), cap))
+    return float(min(math.sqrt(_scale_grid(grid)[int(np.argmax(ll))]), cap))
+
+
+def _testable(res: DataFrame) -> DataFrame:
+    return res.filter(F.col("log2_fc").isNotNull() & F.col("lfc_se").isNotNull() & (F.col("lfc_se") > 0))
+
+
+def prior_scale(res: DataFrame, grid: int = 80, cap: float = 1.0) -> float:
+    """Empirical-Bayes scale of the fold-change prior: the normal prior variance ``A`` maximizing
+    ``sum log N(lfc; 0, A + se^2)`` over a log grid (one aggregate), then ``min(sqrt(A), cap)``."""
+    return _best_scale(_testable(res).agg(*_grid_sums(grid)).first(), grid, cap)
+
+
+def prior_scales(res: DataFrame, contrasts, grid: int = 80, cap: float = 1.0) -> dict[str, float]:
+    """:func:`prior_scale` of every contrast from one grouped aggregate."""
+    rows = {r["contrast"]: r for r in _testable(res).groupBy("contrast").agg(*_grid_sums(grid)).collect()}
+    return {c: _best_scale(rows.get(c), grid, cap) for c in contrasts}
 
 
 def _posterior(y, sf, x, alpha, k, scale, beta):
@@ -105,8 +125,17 @@ def shrink_lfc(model: DataFrame, res: DataFrame, spec: ModelSpec, coefficient: s
     p-values are kept from ``res`` and the Wald statistic is dropped.  The
     search starts from both the MLE and zero for the shrunk coefficient.
     """
-    k = spec.coefficients.index(coefficient)
+    return shrink_contrasts(model, res, spec, [(contrast, coefficient, scale)])
+
+
+def shrink_contrasts(model: DataFrame, res: DataFrame, spec: ModelSpec, targets: list[tuple[str, str, float]]) -> DataFrame:
+    """:func:`shrink_lfc` for several ``(contrast, coefficient, scale)`` targets in one pass over the model.
+
+    Each batch of genes is read once and fitted for every target, so the
+    per-gene arrays cross into Python once however many contrasts there are.
+    """
     x, sf = spec.x, spec.size_factors
+    plan = [(name, spec.coefficients.index(coef), scale) for name, coef, scale in targets]
 
     def kernel(batches):
         for pdf in batches:
@@ -115,21 +144,24 @@ def shrink_lfc(model: DataFrame, res: DataFrame, spec: ModelSpec, coefficient: s
             y = _stack(pdf["counts"])
             alpha = pdf["disp"].to_numpy(dtype=float)
             mle = _stack(pdf["beta"]) * LN2
-            zero = mle.copy()
-            zero[:, k] = 0.0
-            b1, f1, h1 = _mode(y, sf, x, alpha, k, scale, mle)
-            b2, f2, h2 = _mode(y, sf, x, alpha, k, scale, zero)
-            pick = f2 < f1
-            b = np.where(pick[:, None], b2, b1)
-            h = np.where(pick[:, None, None], h2, h1)
-            cov = np.linalg.inv(h)
-            yield pd.DataFrame({
-                "gene_id": pdf["gene_id"], "log2_fc": b[:, k] / LN2, "lfc_se": np.sqrt(np.maximum(cov[:, k, k], 0.0)) / LN2,
-            })
-
-    shrunk = model.select("gene_id", "counts", "disp", "beta").mapInPandas(kernel, "gene_id string, log2_fc double, lfc_se double")
-    r = res.filter(F.col("contrast") == contrast).select("contrast", "gene_id", "base_mean", "pvalue", *[c for c in ("padj",) if c in res.columns])
-    return r.join(shrunk, "gene_id")
+            for name, k, scale in plan:
+                zero = mle.copy()
+                zero[:, k] = 0.0
+                b1, f1, h1 = _mode(y, sf, x, alpha, k, scale, mle)
+                b2, f2, h2 = _mode(y, sf, x, alpha, k, scale, zero)
+                pick = f2 < f1
+                b = np.where(pick[:, None], b2, b1)
+                h = np.where(pick[:, None, None], h2, h1)
+                cov = np.linalg.inv(h)
+                yield pd.DataFrame({
+                    "contrast": name, "gene_id": pdf["gene_id"], "log2_fc": b[:, k] / LN2,
+                    "lfc_se": np.sqrt(np.maximum(cov[:, k, k], 0.0)) / LN2,
+                })
+
+    shrunk = model.select("gene_id", "counts", "disp", "beta").mapInPandas(kernel, "contrast string, gene_id string, log2_fc double, lfc_se double")
+    names = [t[0] for t in targets]
+    r = res.filter(F.col("contrast").isin(*names)).select("contrast", "gene_id", "base_mean", "pvalue", *[c for c in ("padj",) if c in res.columns])
+    return r.join(shrunk, ["contrast", "gene_id"])
 
 
 def weighted_upper_quantile(df: DataFrame, value: str, weight: str, q: float, bins: int = 20000, max_rows: int = 100_000) -> float:

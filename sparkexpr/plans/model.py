@@ -104,14 +104,14 @@ def tested(f: Fit) -> DataFrame:
 
 
 def shrunken(spark: SparkSession, f: Fit, res: DataFrame) -> DataFrame:
-    """Shrunken fold changes for every contrast (Cauchy prior with data-estimated scale)."""
-    out = None
-    for name in f.contrasts:
-        level = name.split("_vs_")[0]
-        scale = SH.prior_scale(res.filter(F.col("contrast") == name))
-        part = SH.shrink_lfc(f.model, res, f.spec, f"condition_{level}", name, scale)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Shrunken fold changes for every contrast (Cauchy prior with data-estimated scale).
+
+    The prior scales of all contrasts come from one grouped aggregate and the
+    posterior modes from one pass over the fitted model.
+    """
+    scales = SH.prior_scales(res, list(f.contrasts))
+    targets = [(name, f"condition_{name.split('_vs_')[0]}", scales[name]) for name in f.contrasts]
+    return SH.shrink_contrasts(f.model, res, f.spec, targets)
 
 
 def _symbols(spark, data_dir, species="mouse"):

@@ -86,6 +86,7 @@ def test_cox_reid_optimum_has_zero_slope():
 
 def test_shrinkage_pulls_toward_zero(spark, fitted):
     scale = SH.prior_scale(fitted["res"])
+    assert SH.prior_scales(fitted["res"], ["T_vs_C"]) == {"T_vs_C": scale}
     shr = SH.shrink_lfc(fitted["model"], fitted["res"], fitted["spec"], "condition_T", "T_vs_C", scale).toPandas().set_index("gene_id")
     mle = fitted["res"].toPandas().set_index("gene_id").loc[shr.index]
     assert (np.abs(shr["log2_fc"]) <= np.abs(mle["log2_fc"]) + 1e-6).mean() > 0.95
