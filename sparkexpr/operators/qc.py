@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import cigar as CG
 from ..session import shared_dir
 from .alignments import record_blocks
-from .intervals import overlap_join
+from .intervals import MAX_BROADCAST_ROWS, overlap_join
 
 STAT_METRICS = (
     "total", "qc_failed", "duplicate", "secondary", "unmapped", "non_unique", "unique",
@@ -103,12 +103,21 @@ def junction_events(aln: DataFrame, min_mapq: int = 255, min_intron: int = 50) -
     return ev.filter(F.col("end") - F.col("start") >= min_intron)
 
 
+def _broadcast_if_bounded(annotation: DataFrame):
+    """``F.broadcast`` when the annotation table is within the broadcast row bound, else a no-op
+    (the join then shuffles on its keys)."""
+    if annotation.count() <= MAX_BROADCAST_ROWS:
+        return F.broadcast
+    return lambda df: df
+
+
 def junction_annotation(aln: DataFrame, sites: DataFrame, min_mapq: int = 255, min_intron: int = 50) -> DataFrame:
     """Splice junctions classed by how many of their ends are annotated splice sites:
     ``sample, unit, class, events, junctions``.  ``sites`` is ``chrom, pos, side``."""
     ev = junction_events(aln, min_mapq, min_intron)
-    s = F.broadcast(sites.filter(F.col("side") == "start").select(F.col("chrom").alias("_c1"), F.col("pos").alias("_p1"), F.lit(1).alias("_ks")))
-    e = F.broadcast(sites.filter(F.col("side") == "end").select(F.col("chrom").alias("_c2"), F.col("pos").alias("_p2"), F.lit(1).alias("_ke")))
+    small = _broadcast_if_bounded(sites)
+    s = small(sites.filter(F.col("side") == "start").select(F.col("chrom").alias("_c1"), F.col("pos").alias("_p1"), F.lit(1).alias("_ks")))
+    e = small(sites.filter(F.col("side") == "end").select(F.col("chrom").alias("_c2"), F.col("pos").alias("_p2"), F.lit(1).alias("_ke")))
     j = ev.join(s, (F.col("rname") == F.col("_c1")) & (F.col("start") == F.col("_p1")), "left").join(
         e, (F.col("rname") == F.col("_c2")) & (F.col("end") == F.col("_p2")), "left"
     )
@@ -134,8 +143,9 @@ def junction_saturation(aln: DataFrame, sites: DataFrame, min_mapq: int = 255, m
     bucket = (F.abs(F.xxhash64(F.lit(seed), "sample", "unit", "qname", "flag", "pos", "rname", "start", "end")) % 100).cast("int")
     ev = ev.withColumn("_pct", ((F.floor(bucket / step) + 1) * step).cast("int"))
     first = ev.groupBy("sample", "unit", "rname", "start", "end").agg(F.min("_pct").alias("percent"))
-    s = F.broadcast(sites.filter(F.col("side") == "start").select(F.col("chrom").alias("_c1"), F.col("pos").alias("_p1")))
-    e = F.broadcast(sites.filter(F.col("side") == "end").select(F.col("chrom").alias("_c2"), F.col("pos").alias("_p2")))
+    small = _broadcast_if_bounded(sites)
+    s = small(sites.filter(F.col("side") == "start").select(F.col("chrom").alias("_c1"), F.col("pos").alias("_p1")))
+    e = small(sites.filter(F.col("side") == "end").select(F.col("chrom").alias("_c2"), F.col("pos").alias("_p2")))
     known = first.join(s, (F.col("rname") == F.col("_c1")) & (F.col("start") == F.col("_p1")), "left").join(
         e, (F.col("rname") == F.col("_c2")) & (F.col("end") == F.col("_p2")), "left"
     ).withColumn("_known", F.col("_p1").isNotNull() & F.col("_p2").isNotNull())
