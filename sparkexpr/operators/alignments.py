@@ -15,8 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,51 +85,34 @@ def contig_index(col: str = "rname", order: Sequence[str] = CHROM_ORDER) -> F.Co
 SORT_KEY = ("sample", "unit", "_ci", "pos", "qname", "flag", "cigar")
 
 
-def sort_alignments(spark: SparkSession, aln: DataFrame, partitions: int | None = None) -> DataFrame:
+def sort_alignments(spark: SparkSession, aln: DataFrame, partitions: int | None = None, max_broadcast_groups: int = 1_000_000) -> DataFrame:
     """Coordinate order per unit as a dense ``rank`` per record (equal rows tie).
 
-    Distinct sort keys are range-partitioned over the whole table and sorted
-    within partitions; a first pass counts keys per (partition, unit), the
-    driver turns those small counts into offsets, and a second pass numbers
-    keys from their offsets.  The ranked keys are checkpointed in the shared
-    folder between the passes, so both passes see identical partitions.
+    Distinct sort keys are range-partitioned over the whole table, sorted
+    within partitions and checkpointed in the shared folder, so every later
+    read sees the same partitions in the same order.  Within a partition a
+    unit's keys are contiguous; one aggregate gives each (partition, unit)
+    its key count and first row position, the driver turns those small
+    counts into offsets, and the rank is the row position plus its group's
+    offset, all as built-in expressions.
     """
     keyed = aln.select("sample", "unit", "qname", "flag", "rname", "pos", "cigar").withColumn("_ci", contig_index())
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = keyed.select(*SORT_KEY).distinct().repartitionByRange(n, *SORT_KEY).sortWithinPartitions(*SORT_KEY)
     shared_dir(spark)
     keys = keys.checkpoint(eager=True)
-
-    def count(batches):
-        pid = TaskContext.get().partitionId()
-        acc: dict = {}
-        for pdf in batches:
-            for (s, u), c in pdf.groupby(["sample", "unit"], sort=False).size().items():
-                acc[(s, u)] = acc.get((s, u), 0) + int(c)
-        yield pd.DataFrame({"pid": [pid] * len(acc), "sample": [k[0] for k in acc], "unit": [k[1] for k in acc], "n": list(acc.values())})
-
-    counts = keys.select("sample", "unit").mapInPandas(count, "pid int, sample string, unit string, n long").collect()
-    offsets: dict = {}
+    local = keys.withColumn("_pid", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    groups = local.groupBy("_pid", "sample", "unit").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("first")).collect()
     running: dict = {}
-    for r in sorted(counts, key=lambda r: r["pid"]):
+    bases = []
+    for r in sorted(groups, key=lambda r: (r["_pid"], r["first"])):
         k = (r["sample"], r["unit"])
-        offsets[(r["pid"], k)] = running.get(k, 0)
+        bases.append((r["_pid"], r["sample"], r["unit"], running.get(k, 0) - r["first"] + 1))
         running[k] = running.get(k, 0) + r["n"]
-    boffsets = spark.sparkContext.broadcast(offsets)
-
-    def number(batches, boffsets=boffsets):
-        pid = TaskContext.get().partitionId()
-        seen: dict = {}
-        for pdf in batches:
-            ranks = []
-            for s, u in zip(pdf["sample"], pdf["unit"]):
-                k = (s, u)
-                seen[k] = seen.get(k, 0) + 1
-                ranks.append(boffsets.value.get((pid, k), 0) + seen[k])
-            yield pdf.assign(rank=ranks)
-
-    schema = "sample string, unit string, _ci int, pos long, qname string, flag int, cigar string, rank long"
-    ranked = keys.mapInPandas(number, schema)
+    base = spark.createDataFrame(bases, "_pid int, sample string, unit string, _base long")
+    if len(bases) <= max_broadcast_groups:
+        base = F.broadcast(base)
+    ranked = local.join(base, ["_pid", "sample", "unit"]).select(*SORT_KEY, (F.col("_row") + F.col("_base")).alias("rank"))
     return keyed.join(ranked, list(SORT_KEY)).select("sample", "unit", "qname", "flag", "rname", "pos", "cigar", "rank")
 
 

@@ -104,3 +104,17 @@ def test_guards(spark, data_root):
     assert not full
     with pytest.raises(ValueError):
         S.design_matrix(samples, ["lane"])
+
+
+@pytest.mark.parametrize("partitions", [3, 50])
+def test_coordinate_ranks_hold_across_partition_boundaries(spark, data_root, partitions):
+    import oracle
+    from sparkexpr.operators import alignments as A
+    from sparkexpr.plans import alignment_sql
+
+    path = os.path.join(data_root, "sf0.01")
+    aln = spark.read.parquet(f"{path}/aligned_reads.parquet")
+    ranked = A.sort_alignments(spark, aln, partitions=partitions)
+    assert "BatchEvalPython" not in _plan(ranked) and "MapInPandas" not in _plan(ranked)
+    problems = oracle.compare(ranked, oracle.duck(path), alignment_sql.COORDINATE_RANKS)
+    assert not problems, problems
