@@ -165,10 +165,12 @@ def fragment_assignments(aln: DataFrame, exons: DataFrame) -> DataFrame:
         "sample", "unit", "qname", "_m", F.when(F.col("_m"), F.col("nh")).alias("nh"), "_fs",
         F.col("rname").alias("chrom"), F.explode_outer(cover).alias("_b"),
     ).select("sample", "unit", "qname", "_m", "nh", "_fs", "chrom", F.col("_b.start").alias("start"), F.col("_b.end").alias("end"))
+    # An exon shared by several transcripts of a gene is one interval here, so the join emits one
+    # row per block and gene interval rather than one per transcript.
     ex = exons.select(
         F.col("chrom").alias("r_chrom"), F.col("start").alias("r_start"), F.col("end").alias("r_end"),
         F.col("strand").alias("r_strand"), F.col("gene_id").alias("r_gene")
-    )
+    ).distinct()
     hits = overlap_join(blocks, ex, how="left")
     hit = F.when(F.col("r_gene").isNotNull(), F.struct(F.col("r_gene").alias("g"), (F.col("r_strand") == F.col("_fs")).alias("same")))
     j = hits.groupBy("sample", "unit", "qname").agg(
