@@ -26,12 +26,17 @@ def committed(spark: SparkSession, path: str) -> bool:
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
     """Run ``write(path)`` unless an earlier run already committed ``path``.
 
-    A run stopped part-way leaves no ``_SUCCESS`` marker, so the rerun
-    overwrites the partial output; a finished output is kept.  Returns True if
-    it wrote.
+    A finished output (with Spark's ``_SUCCESS`` marker) is kept and the call
+    returns False.  Anything else already at ``path``, such as the remains of
+    a run stopped part-way, is never removed: the call raises, naming the
+    folder, and the caller picks a fresh output folder.  Within one write,
+    Spark's commit protocol already discards the files of failed task
+    attempts.  Returns True if it wrote.
     """
     if committed(spark, path):
         return False
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists without a finished write; choose a new output folder")
     write(path)
     return True
 

@@ -118,3 +118,18 @@ def test_coordinate_ranks_hold_across_partition_boundaries(spark, data_root, par
     assert "BatchEvalPython" not in _plan(ranked) and "MapInPandas" not in _plan(ranked)
     problems = oracle.compare(ranked, oracle.duck(path), alignment_sql.COORDINATE_RANKS)
     assert not problems, problems
+
+
+def test_write_once_keeps_finished_output_and_never_removes_other_files(spark, tmp_path):
+    from sparkexpr.sources.files import write_once
+
+    done = str(tmp_path / "done")
+    df = spark.range(3)
+    assert write_once(spark, done, lambda p: df.write.parquet(p))
+    assert not write_once(spark, done, lambda p: df.write.mode("overwrite").parquet(p))
+    half = tmp_path / "half"
+    half.mkdir()
+    (half / "part-0.parquet").write_text("left by a stopped run")
+    with pytest.raises(FileExistsError):
+        write_once(spark, str(half), lambda p: df.write.mode("overwrite").parquet(p))
+    assert (half / "part-0.parquet").read_text() == "left by a stopped run"
