@@ -44,3 +44,38 @@ def test_matches_duckdb(spark, data_root, folder, name):
     job, sql = CASES[name]
     problems = oracle.compare(job(spark, path), oracle.duck(path), sql)
     assert not problems, problems
+
+
+def _alignment_cases():
+    from sparkexpr.plans import alignment as PA
+    from sparkexpr.plans import alignment_sql as AS
+    from sparkexpr.plans import reads as PR
+
+    return {
+        "load_alignments": (PA.load_alignments, AS.PARSED_RECORDS),
+        "alignment_stats": (PA.alignment_stats, AS.RECORD_CLASSES),
+        "gc_content_histogram": (PA.gc_content_histogram, AS.GC_HISTOGRAM),
+        "unmapped_reads": (PA.unmapped_reads, AS.UNMAPPED_MATES),
+        "sort_alignments": (PA.sort_alignments, AS.COORDINATE_RANKS),
+        "load_fastq_reads": (PR.load_fastq_reads, AS.FASTQ_BY_UNIT),
+        "route_reads": (PR.route_reads, AS.UNIT_LAYOUT),
+        "gtf_to_bed12": (PA.gtf_to_bed12, AS.TRANSCRIPT_MODELS),
+        "alignment_blocks": (PA.alignment_blocks, AS.BLOCKS_AND_INTRONS),
+        "reads_in_regions": (PA.reads_in_regions, AS.REGION_RECORDS),
+        "junction_annotation": (PA.junction_annotation, AS.JUNCTION_CLASSES),
+        "infer_strandedness": (PA.infer_strandedness, AS.STRAND_SHARES),
+        "reads_per_gene": (PA.reads_per_gene, AS.GENE_FRAGMENT_COUNTS),
+        "read_duplication": (PA.read_duplication, AS.DUPLICATION_HISTOGRAMS),
+        "assignment_summary": (PA.assignment_summary, AS.ASSIGNMENT_COUNTS),
+        "validate_sample_sheet": (PM.validate_sample_sheet, MS.SHEET_VIOLATIONS),
+    }
+
+
+@pytest.mark.parametrize("name", sorted(_alignment_cases()))
+def test_read_and_alignment_jobs_on_odd_tables(spark, data_root, name):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} missing")
+    job, sql = _alignment_cases()[name]
+    problems = oracle.compare(job(spark, path), oracle.duck(path), sql)
+    assert not problems, problems
