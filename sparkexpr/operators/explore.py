@@ -38,8 +38,18 @@ def remove_batch_effect(expr: DataFrame, samples: DataFrame, batch: str | None)
 
 
 def gene_variance(expr: DataFrame) -> DataFrame:
-    """Sample variance (n - 1) of each gene's values."""
-    return expr.groupBy("gene_id").agg(F.var_samp("value").alias("variance"))
+    """Sample variance (n - 1) of each gene's values (null below two values).
+
+    The values are sorted per gene before the two-pass sums, so genes with
+    the same multiset of values get bit-identical variances whatever the
+    partitioning or arrival order; ranks then break such ties by gene id,
+    reproducibly.  A gene's group holds one value per sample.
+    """
+    v = expr.filter(F.col("value").isNotNull()).groupBy("gene_id").agg(F.array_sort(F.collect_list("value")).alias("_v"))
+    n = F.size("_v")
+    mean = F.aggregate("_v", F.lit(0.0), lambda a, x: a + x) / n
+    ss = F.aggregate("_v", F.lit(0.0), lambda a, x: a + (x - F.col("_mean")) * (x - F.col("_mean")))
+    return v.withColumn("_mean", mean).select("gene_id", F.when(n > 1, ss / (n - 1)).alias("variance"))
 
 
 def top_variable_genes(expr: DataFrame, n: int = 500) -> DataFrame:
