@@ -14,11 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkexpr.llm.repeats import window_hashes
+from sparkexpr.llm.repeats import HASHES, window_hashes
 from sparkexpr.llm.staging import stage
 
 #: Units that may follow a number.
@@ -29,13 +28,14 @@ UNITS = (
     "dollar dollars cent cents euro euros eur usd percent degree degrees mph kmh"
 ).split()
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
+#: Starts with a plain set of characters, which lets the search skip all others.
 SLOT = re.compile(
-    r"(?P<number>\d+(?:[.,:/]\d+)*)(?:\s?(?P<unit>[%°€£$]|(?:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")\b))?"
-    r"|(?<=[^\W\d_] |[,;] )(?P<name>[A-ZÀ-Þ][^\W\d_A-ZÀ-Þ]+)\b"
+    r"[0-9A-ZÀ-Þ](?:(?<=[0-9])(?P<digits>[0-9]*(?:[.,:/][0-9]+)*)(?:\s?(?P<unit>[%°€£$]|(?:"
+    + "|".join(sorted(UNITS, key=len, reverse=True))
+    + r")\b))?|(?<=[^\W\d_] .|[,;] .)(?P<name>[^\W\d_A-ZÀ-Þ]+)\b)"
 )
 WORD = re.compile(r"[^\W_]+|[\x01\x02\x03]")
-PLACEHOLDERS = {NUMBER, NAME, UNIT}
-PLAIN = dict.fromkeys(map(ord, PLACEHOLDERS), " ")
+PLACEHOLDERS = (NUMBER, NAME, UNIT)
 #: Entries of the window filter that tasks receive; a fixed size, whatever the benchmark's.
 FILTER_BITS = 1 << 22
 
@@ -50,30 +50,28 @@ def template(text: str | None) -> tuple[list[str], list[int], list[str]]:
 
     def replaced(match: re.Match) -> str:
         if match["name"]:
-            values.append(match["name"].lower())
+            values.append(match[0].lower())
             return f" {NAME} "
-        values.append(match["number"])
+        values.append(match.string[match.start() : match.end("digits")])
         if not match["unit"]:
             return f" {NUMBER} "
         values.append(match["unit"].lower())
         return f" {NUMBER} {UNIT} "
 
-    clean = (text or "").translate(PLAIN)
-    words = WORD.findall(SLOT.sub(replaced, clean).lower())
-    return words, [i for i, w in enumerate(words) if w in PLACEHOLDERS], values
-
-
-def _hash(value: str) -> int:
-    return xxhash.xxh64_intdigest(value.encode("utf-8", "replace"))
+    text = text or ""
+    for placeholder in PLACEHOLDERS:
+        text = text.replace(placeholder, " ")
+    words = WORD.findall(SLOT.sub(replaced, text).lower())
+    return words, [i for i, w in enumerate(words) if w in PLACEHOLDERS] if values else [], values
 
 
 def template_windows(text: str | None, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and positions of the windows that hold at least two ordinary words, then positions and hashed values of all slots."""
     tokens, slots, values = template(text)
-    at, filled = np.array(slots, dtype=np.int64), np.array([_hash(v) for v in values], dtype=np.uint64).view(np.int64)
+    at, filled = np.array(slots, dtype=np.int64), HASHES.of(values).view(np.int64)
     if len(tokens) < words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), at, filled
-    hashes = window_hashes(np.fromiter(map(_hash, tokens), dtype=np.uint64), words)
+    hashes = window_hashes(HASHES.of(tokens), words)
     before = np.searchsorted(at, np.arange(len(tokens) + 1))
     places = np.flatnonzero(before[words:] - before[:-words] <= words - 2)
     return hashes[places].view(np.int64), places, at, filled

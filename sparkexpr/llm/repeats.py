@@ -31,9 +31,27 @@ CONTEXT = "doc_id long, text_key long, at long, seed long, right binary, left bi
 SUFFIX = ["doc_id", "text_key", "at", "seed", "right", "left"]
 
 
+class WordHashes(dict):
+    """64-bit hashes by word.  Common words are hashed once; a full table starts anew."""
+
+    LIMIT = 500_000
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= self.LIMIT:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
+        return value
+
+    def of(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
+HASHES = WordHashes()
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash for each white-space separated word."""
-    return np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in text.split()), dtype=np.uint64)
+    return HASHES.of(text.split())
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -162,7 +180,8 @@ def repeat_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     suffixes = stage(texts.mapInArrow(_suffix_rows, "doc_id long, text_key long, at long, seed long"), "suffixes")
-    shared = suffixes.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    # Written first: a join of two plain exchanges can split a seed that very many documents share.
+    shared = stage(suffixes.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "shared-seeds")
     wanted = suffixes.join(shared, "seed").groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("wanted"))
     wanted = wanted.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "wanted")
     chosen = texts.join(wanted, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("d")))
@@ -172,7 +191,7 @@ def repeat_spans(docs: DataFrame) -> DataFrame:
     matches = _matches(contexts, "right", "left").unionByName(_matches(contexts, "left", "right"))
 
     place = F.struct("doc_id", "text_key", "at")
-    first = matches.groupBy("seed").agg(F.min(place).alias("first"))
+    first = stage(matches.groupBy("seed").agg(F.min(place).alias("first")), "first-places")
     return matches.join(first, "seed").select(
         "doc_id", "text_key", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first").eqNullSafe(place).alias("kept")
     )
