@@ -49,7 +49,8 @@ def train_dictionaries(
     usable = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
     smallest = usable.select("lang", "h").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
     limits = smallest.where(F.col("n") <= texts_per_language).groupBy("lang").agg(F.max("h").alias("most"))
-    sample = usable.join(limits, "lang").where("h <= most").groupBy("lang", "h").agg(F.first(F.substring("text", 1, text_chars)).alias("text"))
+    # One row for each language: broadcast, as a shuffle by language would bring most texts into one task.
+    sample = usable.join(F.broadcast(limits), "lang").where("h <= most").groupBy("lang", "h").agg(F.first(F.substring("text", 1, text_chars)).alias("text"))
     found: dict[str, Counter] = defaultdict(Counter)
     texts: Counter = Counter()
     for row in sample.select("lang", "text").toLocalIterator():
