@@ -120,6 +120,13 @@ def splice_sites(rows: DataFrame) -> DataFrame:
     return starts.unionByName(ends).distinct()
 
 
+def annotated_introns(rows: DataFrame) -> DataFrame:
+    """``chrom, start, end`` (0-based, half open) of the gaps between neighbouring exons of a transcript."""
+    exon = raw_features(rows).filter(F.col("feature") == "exon").select("chrom", "transcript_id", "start", "end").distinct()
+    following = F.lead("start").over(Window.partitionBy("chrom", "transcript_id").orderBy("start", "end"))
+    return exon.select("chrom", F.col("end").alias("start"), following.alias("end")).filter(F.col("end") > F.col("start")).distinct()
+
+
 def transcript_spans(rows: DataFrame) -> DataFrame:
     """``r_chrom, r_start, r_end, r_strand, transcript_id`` of transcript records."""
     f = raw_features(rows).filter(F.col("feature") == "transcript")

@@ -222,7 +222,7 @@ def enrichment_test(spark: SparkSession, scores: DataFrame, stats_abs: np.ndarra
     return adjust_bh(out, p="pval", by=(), tie="gs_name")
 
 
-def _multilevel_p(stats_abs: np.ndarray, size: int, es: float, sample_size: int, seed: int, max_levels: int = 200) -> tuple[float, float]:
+def _multilevel_p(stats_abs: np.ndarray, size: int, es: float, sample_size: int, seed: int) -> tuple[float, float]:
     """Multilevel splitting estimate of P(null ES >= es) for es > 0 (mirror the statistics for es < 0).
 
     Keeps ``sample_size`` random sets; each level raises the threshold to the
@@ -236,7 +236,7 @@ def _multilevel_p(stats_abs: np.ndarray, size: int, es: float, sample_size: int,
     vals = np.array([_es_from_hits(stats_abs, s, n) for s in sets])
     log_p = 0.0
     levels = 0
-    while levels < max_levels:
+    while True:
         thr = np.median(vals)
         if thr >= es or not np.isfinite(thr):
             break
@@ -288,6 +288,9 @@ def refine_pvalues(spark: SparkSession, tested: DataFrame, stats_abs: np.ndarray
                 if ext == 0 and es != 0:
                     vec = bstats.value if es > 0 else bstats.value[::-1].copy()
                     p, e = _multilevel_p(vec, int(size), abs(float(es)), sample_size, seed)
+                    # The permutation p-value counts null scores of the same sign only: pval = 1 / (1 + their number).
+                    p *= n_perm / max(1.0, 1 / float(pval) - 1)
+                    p = min(p, 1.0) if math.isfinite(p) else p
                     if not math.isfinite(p):
                         p, e = float(pval), float("nan")
                 else:

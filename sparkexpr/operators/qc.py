@@ -24,10 +24,19 @@ STAT_METRICS = (
 )
 
 
+def distinct_records(aln: DataFrame, *kept: str) -> DataFrame:
+    """Exact repeats once.  Wide columns (sequence, qualities, tags) are compared by a SHA-256 digest
+    made before the shuffle; of them only those in ``kept`` come back."""
+    wide = [c for c in ("seq", "qual", "tags") if c in aln.columns]
+    short = [c for c in aln.columns if c not in wide or c in kept]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*wide)), 256)) if wide else F.lit(0)
+    return aln.select(*short, digest.alias("_digest")).distinct().drop("_digest")
+
+
 def alignment_stats(aln: DataFrame, min_mapq: int = 30) -> DataFrame:
     """Records per unit by first matching class, and unique records split by mate, strand,
     splicing and pairing: ``sample, unit, metric, records`` (0 when none)."""
-    r = aln.dropDuplicates()
+    r = distinct_records(aln)
     f = F.col("flag")
     cls = (
         F.when(CG.has_flag(f, CG.QC_FAIL), "qc_failed")
@@ -60,7 +69,7 @@ def alignment_stats(aln: DataFrame, min_mapq: int = 30) -> DataFrame:
     return wide.unpivot(["sample", "unit"], list(STAT_METRICS), "metric", "records")
 
 
-def usable_records(aln: DataFrame, min_mapq: int | None = 30, exact_mapq: int | None = None) -> DataFrame:
+def usable_records(aln: DataFrame, min_mapq: int | None = 30, exact_mapq: int | None = None, kept: tuple[str, ...] = ()) -> DataFrame:
     """Usable records (mapped, primary, not duplicate, not QC-failed) passing the MAPQ rule, exact
     repeats once.  The filters look at one row each, so they run before the repeat removal and
     reach the scan; only passing rows are shuffled."""
@@ -69,12 +78,12 @@ def usable_records(aln: DataFrame, min_mapq: int | None = 30, exact_mapq: int |
         r = r.filter(F.col("mapq") == exact_mapq)
     elif min_mapq is not None:
         r = r.filter(F.col("mapq") >= min_mapq)
-    return r.dropDuplicates()
+    return distinct_records(r, *kept)
 
 
 def gc_histogram(aln: DataFrame, min_mapq: int = 30) -> DataFrame:
     """Usable reads per unit by GC percentage, rounded half away from zero to two decimals."""
-    r = usable_records(aln, min_mapq)
+    r = usable_records(aln, min_mapq, kept=("seq",))
     gc = F.length("seq") - F.length(F.regexp_replace("seq", "[GCgc]", ""))
     pct = F.round(F.lit(100.0) * gc / F.length("seq"), 2)
     return r.filter(F.length("seq") > 0).groupBy("sample", "unit", pct.alias("gc")).agg(F.count(F.lit(1)).alias("reads"))
@@ -83,7 +92,7 @@ def gc_histogram(aln: DataFrame, min_mapq: int = 30) -> DataFrame:
 def read_duplication(aln: DataFrame, min_mapq: int = 30) -> DataFrame:
     """Copy-number histograms by identical sequence and by identical mapped blocks (strand ignored):
     ``sample, unit, method, copies, n``."""
-    r = usable_records(aln, min_mapq)
+    r = usable_records(aln, min_mapq, kept=("seq",))
     by_seq = r.groupBy("sample", "unit", "seq").agg(F.count(F.lit(1)).alias("copies")).withColumn("method", F.lit("sequence"))
     pos_key = F.struct(F.col("rname"), CG.blocks("cigar", F.col("pos") - 1))
     by_pos = r.groupBy("sample", "unit", pos_key.alias("_k")).agg(F.count(F.lit(1)).alias("copies")).withColumn("method", F.lit("position"))
@@ -128,30 +137,28 @@ def junction_annotation(aln: DataFrame, sites: DataFrame, min_mapq: int = 255, m
     )
 
 
-def junction_saturation(aln: DataFrame, sites: DataFrame, min_mapq: int = 255, min_intron: int = 50, step: int = 5, seed: int = 1) -> DataFrame:
+def junction_saturation(aln: DataFrame, introns: DataFrame, min_mapq: int = 255, min_intron: int = 50, step: int = 5, seed: int = 1) -> DataFrame:
     """Junctions seen in nested 5%..100% samples of splice events: ``sample, unit, percent, class, junctions``.
 
     Each event draws a fixed hash bucket from (seed, its record and intron),
     so a sample at p percent is every event with bucket < p and the
     samples are nested.  A junction is seen at the smallest percent of any of
-    its events; running sums over percents give the saturation curve.
-    Known means both ends match one annotated intron's site pair exactly
-    (start and end sites present), unlike the partial classes of
-    :func:`junction_annotation`.
+    its events; running sums over percents give the saturation curve, with a
+    row for every step of every unit that has events.  Known means that the
+    junction is one of the annotated ``introns (chrom, start, end)``: a
+    skipped exon joins two known sites and is still novel.
     """
     ev = junction_events(aln, min_mapq, min_intron)
-    bucket = (F.abs(F.xxhash64(F.lit(seed), "sample", "unit", "qname", "flag", "pos", "rname", "start", "end")) % 100).cast("int")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "sample", "unit", "qname", "flag", "pos", "rname", "start", "end"), F.lit(100))
     ev = ev.withColumn("_pct", ((F.floor(bucket / step) + 1) * step).cast("int"))
     first = ev.groupBy("sample", "unit", "rname", "start", "end").agg(F.min("_pct").alias("percent"))
-    small = _broadcast_if_bounded(sites)
-    s = small(sites.filter(F.col("side") == "start").select(F.col("chrom").alias("_c1"), F.col("pos").alias("_p1")))
-    e = small(sites.filter(F.col("side") == "end").select(F.col("chrom").alias("_c2"), F.col("pos").alias("_p2")))
-    known = first.join(s, (F.col("rname") == F.col("_c1")) & (F.col("start") == F.col("_p1")), "left").join(
-        e, (F.col("rname") == F.col("_c2")) & (F.col("end") == F.col("_p2")), "left"
-    ).withColumn("_known", F.col("_p1").isNotNull() & F.col("_p2").isNotNull())
-    per = known.groupBy("sample", "unit", "percent").agg(
-        F.count(F.lit(1)).alias("all"), F.count_if("_known").alias("known"), F.count_if(~F.col("_known")).alias("novel")
+    pairs = introns.select(F.col("chrom").alias("rname"), "start", "end", F.lit(True).alias("_pair")).distinct()
+    known = first.join(_broadcast_if_bounded(pairs)(pairs), ["rname", "start", "end"], "left")
+    seen = known.groupBy("sample", "unit", "percent").agg(
+        F.count(F.lit(1)).alias("all"), F.count("_pair").alias("known"), F.count_if(F.col("_pair").isNull()).alias("novel")
     )
+    steps = seen.select("sample", "unit").distinct().withColumn("percent", F.explode(F.sequence(F.lit(step), F.lit(100), F.lit(step))))
+    per = steps.join(seen, ["sample", "unit", "percent"], "left").fillna(0, ["all", "known", "novel"])
     long = per.unpivot(["sample", "unit", "percent"], ["all", "known", "novel"], "class", "n")
     cum = Window.partitionBy("sample", "unit", "class").orderBy("percent").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return long.withColumn("junctions", F.sum("n").over(cum)).select("sample", "unit", "percent", "class", "junctions")

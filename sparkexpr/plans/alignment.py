@@ -123,7 +123,7 @@ def junction_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def junction_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known, novel and all junctions in nested 5..100 percent samples of splice events."""
-    return Q.junction_saturation(_aln(spark, data_dir), AN.splice_sites(_gtf(spark, data_dir)))
+    return Q.junction_saturation(_aln(spark, data_dir), AN.annotated_introns(_gtf(spark, data_dir)))
 
 
 def infer_strandedness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def qc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         tag(Q.read_duplication(aln), "duplication", F.concat_ws(":", "method", "copies"), F.col("n")),
         tag(Q.junction_annotation(aln, sites).unpivot(["sample", "unit", "class"], ["events", "junctions"], "kind", "v"),
             "junction_annotation", F.concat_ws(":", "class", "kind"), F.col("v")),
-        tag(Q.junction_saturation(aln, sites), "junction_saturation", F.concat_ws(":", "class", "percent"), F.col("junctions")),
+        tag(Q.junction_saturation(aln, AN.annotated_introns(gtf)), "junction_saturation", F.concat_ws(":", "class", "percent"), F.col("junctions")),
         tag(Q.infer_strandedness(aln, tx).unpivot(["sample", "unit"], ["sense", "antisense", "undetermined"], "share", "v"),
             "infer_strandedness", F.col("share"), F.col("v")),
         tag(Q.inner_distance(aln, ex, tx), "inner_distance", F.col("bin_start"), F.col("pairs")),

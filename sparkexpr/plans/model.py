@@ -10,7 +10,10 @@ that design is not of full rank).
 from __future__ import annotations
 
 import math
+import warnings
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,8 @@ from ..sources.files import write_once
 from ..sources.tables import read_table
 from .matrix import matrix
 
-DEFAULT_TERMS = ("individual", "condition")
+#: Designs to try when the caller names none, richest first.
+DESIGNS = (("individual", "condition"), ("condition",))
 
 
 @dataclass
@@ -61,15 +65,24 @@ def _spread(spark: SparkSession, df: DataFrame, genes_per_task: int = 2000, gene
     return df.repartition(parts)
 
 
-def prepare(spark: SparkSession, data_dir: str, terms=DEFAULT_TERMS):
+def prepare(spark: SparkSession, data_dir: str, terms=None):
+    """Count matrix, filtered genes and model design.
+
+    ``terms`` names the design; one that is not of full rank is an error.
+    Without it, the first of ``DESIGNS`` that fits is used, with a warning for
+    each that does not; the coefficients in ``ModelSpec`` tell which it was.
+    """
     cm = matrix(spark, data_dir)
     kept = M.checkpointed(_spread(spark, C.filter_low_counts(cm.arrays).select("gene_id", "counts")))
     factors = N.collect_size_factors(N.size_factors(kept, cm.sample_names), len(cm.sample_names))
-    design, names, full = S.design_matrix(cm.samples, terms)
-    if not full and tuple(terms) != ("condition",):
-        design, names, full = S.design_matrix(cm.samples, ("condition",))
-    if not full:
-        raise ValueError("the design is not of full rank with residual degrees of freedom")
+    choices = [terms] if terms else DESIGNS
+    for chosen in choices:
+        design, names, full = S.design_matrix(cm.samples, chosen)
+        if full:
+            break
+        warnings.warn(f"the design {' + '.join(chosen)} is not of full rank with residual degrees of freedom", stacklevel=2)
+    else:
+        raise ValueError(f"no design of full rank among {choices}")
     rows = design.orderBy("sample_idx").collect()
     spec = M.ModelSpec(np.array([r["x"] for r in rows], dtype=float), names, cm.sample_names, np.array(factors), full)
     return cm, kept, spec
@@ -82,7 +95,7 @@ def default_contrasts(cm: C.CountMatrix, spec: M.ModelSpec) -> tuple[dict, str]:
     return {f"{lv}_vs_{base}": spec.contrast_vector("condition", lv, base) for lv in levels[1:]}, base
 
 
-def fit(spark: SparkSession, data_dir: str, terms=DEFAULT_TERMS, replace_outliers: bool = True) -> Fit:
+def fit(spark: SparkSession, data_dir: str, terms=None, replace_outliers: bool = True) -> Fit:
     cm, kept, spec = prepare(spark, data_dir, terms)
     disp = M.checkpointed(M.gene_dispersions(kept, spec))
     trend = M.dispersion_trend(disp)
@@ -211,7 +224,7 @@ def differential_expression(spark: SparkSession, data_dir: str, out_dir: str | N
     f = fit(spark, data_dir)
     res = tested(f)
     shr = M.checkpointed(shrunken(spark, f, res))
-    expr = SH.rlog(f.arrays, f.spec, f.trend)
+    expr = M.checkpointed(SH.rlog(f.arrays, f.spec, f.trend))
     table = R.results_table(shr, expr)
     names = with_symbols(spark, data_dir, shr.select("gene_id").distinct())
     R.export_results(spark, table, f.spec.sample_names, f"{out}/results", names)
@@ -234,10 +247,15 @@ def sample_pca_report(spark: SparkSession, data_dir: str, batch: str | None = "b
 
 
 def heatmap_report(spark: SparkSession, data_dir: str, alpha: float = 0.05, batch: str | None = "batch") -> DataFrame:
-    """Whole heatmap job for the first contrast: contrast samples only, rlog, batch removal, z-scores of
+    """Whole heatmap job for every contrast: contrast samples only, rlog, batch removal, z-scores of
     up and down genes with their clustered row order, fold change, standard error and effect z."""
     f = fit(spark, data_dir)
-    name = next(iter(f.contrasts))
+    res = M.checkpointed(shrunken(spark, f, tested(f)))
+    parts = [_heatmap(spark, f, res, name, alpha, batch) for name in f.contrasts]
+    return with_symbols(spark, data_dir, reduce(DataFrame.unionByName, parts))
+
+
+def _heatmap(spark: SparkSession, f: Fit, results: DataFrame, name: str, alpha: float, batch: str | None) -> DataFrame:
     levels = name.split("_vs_")
     keep_idx = [i for i, c in enumerate(f.cm.column("condition")) if c in levels]
     sub_names = [f.spec.sample_names[i] for i in keep_idx]
@@ -247,7 +265,7 @@ def heatmap_report(spark: SparkSession, data_dir: str, alpha: float = 0.05, batc
     expr = SH.rlog(sub_arrays, sub_spec, f.trend)
     expr = X.remove_batch_effect(expr, f.cm.samples, batch)
     z = X.zscore_genes(expr)
-    res = shrunken(spark, f, tested(f)).filter(F.col("contrast") == name)
+    res = results.filter(F.col("contrast") == name)
     listed = R.significant_genes(res, "up", alpha).unionByName(R.significant_genes(res, "down", alpha)).dropDuplicates(["gene_id"])
     table = X.heatmap_table(z, listed, f.cm.samples)
     pos = {s: i for i, s in enumerate(sub_names)}
@@ -257,75 +275,78 @@ def heatmap_report(spark: SparkSession, data_dir: str, alpha: float = 0.05, batc
     ).filter(F.col("_nz") == F.col("_n")).select("gene_id", F.transform("_s", lambda e: e["z"]).alias("vec"))
     _, order = CL.cluster_with_order(spark, vec)
     ez = X.effect_z(listed).select("gene_id", "effect_z")
-    return table.join(order, "gene_id", "left").join(ez, "gene_id", "left")
+    return table.join(order, "gene_id", "left").join(ez, "gene_id", "left").withColumn("contrast", F.lit(name))
 
 
-def _ranking(spark, data_dir, f: Fit, contrast: str):
-    res = shrunken(spark, f, tested(f)).filter(F.col("contrast") == contrast)
-    res = res.dropna()
+def _ranking(spark, data_dir, results: DataFrame, contrast: str):
+    res = results.filter(F.col("contrast") == contrast).dropna()
     stats = res.select(strip_version("gene_id").alias("gene_id"), F.col("log2_fc").alias("stat"))
     id_map = G.unique_id_map(read_table(spark, data_dir, "gene_xref"), "mouse")
     ranks = G.rank_genes(stats, id_map)
     return M.checkpointed(G.entrez_ranking(ranks))
 
 
-def enrichment_tables(spark: SparkSession, data_dir: str, n_perm: int = 1000, seed: int = 1, contrast: str | None = None, species: str = "mouse"):
-    """Ranking, tested-set hits and the permutation-tested pathway table of one contrast."""
+def enrichment_tables(spark: SparkSession, data_dir: str, n_perm: int = 1000, seed: int = 1, species: str = "mouse"):
+    """For every contrast: its name, tested-set hits, number of ranked genes, ranked statistics and the
+    permutation-tested pathway table.  The model is fitted once."""
     f = fit(spark, data_dir)
-    name = contrast or next(iter(f.contrasts))
-    ranking = _ranking(spark, data_dir, f, name)
-    n = ranking.count()
+    results = M.checkpointed(shrunken(spark, f, tested(f)))
     members = read_table(spark, data_dir, "gene_set_members")
     catalog = G.load_set_catalog(members, species, ("C2", "C7", "H", "custom"))
     sets = G.set_members(catalog.withColumn("species", F.lit(species)), species)
-    hits = M.checkpointed(G.tested_sets(sets, ranking))
-    scores = G.enrichment_scores(hits, n)
-    vec = G.ranked_vector(ranking)
-    tested_pw = M.checkpointed(G.enrichment_test(spark, scores, vec, n_perm, seed))
-    return name, ranking, hits, n, vec, tested_pw
+    for name in f.contrasts:
+        ranking = _ranking(spark, data_dir, results, name)
+        n = ranking.count()
+        hits = M.checkpointed(G.tested_sets(sets, ranking))
+        vec = G.ranked_vector(ranking)
+        yield name, hits, n, vec, M.checkpointed(G.enrichment_test(spark, G.enrichment_scores(hits, n), vec, n_perm, seed))
+
+
+def _per_contrast(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [table.withColumn("contrast", F.lit(name)) for name, table in tables])
 
 
 def enrichment_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Permutation p-values, normalized scores and BH-adjusted values per tested set."""
-    name, _, _, _, _, tp = enrichment_tables(spark, data_dir)
-    return tp.withColumn("contrast", F.lit(name))
+    """Permutation p-values, normalized scores and BH-adjusted values per contrast and tested set."""
+    return _per_contrast((name, tp) for name, _, _, _, tp in enrichment_tables(spark, data_dir))
 
 
 def refine_enrichment_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multilevel Monte Carlo p-values (with log2 error) for sets beyond the permutation floor."""
-    name, _, _, _, vec, tp = enrichment_tables(spark, data_dir)
-    return G.refine_pvalues(spark, tp, vec, 1000).withColumn("contrast", F.lit(name))
+    """Multilevel Monte Carlo p-values (with log2 error) for sets beyond the permutation floor, per contrast."""
+    return _per_contrast((name, G.refine_pvalues(spark, tp, vec, 1000)) for name, _, _, vec, tp in enrichment_tables(spark, data_dir))
 
 
-def _gsea(spark, data_dir):
-    name, ranking, hits, n, vec, tp = enrichment_tables(spark, data_dir)
-    refined = G.refine_pvalues(spark, tp, vec, 1000)
-    edges = G.leading_edge(hits, n).select("gs_name", "leading_edge")
-    return name, refined.join(edges, "gs_name", "left").withColumn("contrast", F.lit(name))
+def _gsea(spark, data_dir) -> dict[str, DataFrame]:
+    """Refined pathway table with leading edges by contrast."""
+    found = {}
+    for name, hits, n, vec, tp in enrichment_tables(spark, data_dir):
+        edges = G.leading_edge(hits, n).select("gs_name", "leading_edge")
+        found[name] = M.checkpointed(G.refine_pvalues(spark, tp, vec, 1000).join(edges, "gs_name", "left"))
+    return found
 
 
 def gene_set_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole enrichment job: rank genes by shrunken fold change, test catalogue and custom sets, and
     write all pathways (with descriptions) and the significant ones with leading-edge gene ids."""
     out = out_dir or new_output_dir(spark, "gene-set-enrichment")
-    name, gsea = _gsea(spark, data_dir)
-    gsea = M.checkpointed(gsea)
-    members = read_table(spark, data_dir, "gene_set_members")
-    described = G.describe_pathways(gsea, members).orderBy(F.col("padj").asc_nulls_last(), "gs_name")
-    write_once(spark, f"{out}/all.parquet", lambda p: described.write.mode("overwrite").parquet(p))
-    write_once(spark, f"{out}/all.csv", lambda p: described.drop("leading_edge").write.mode("overwrite").csv(p, header=True, nullValue="NA"))
-    sig = G.significant_pathways(gsea, read_table(spark, data_dir, "gene_xref"))
-    write_once(spark, f"{out}/significant.parquet", lambda p: sig.write.mode("overwrite").parquet(p))
-    return gsea.select("contrast", "gs_name", "size", "es", "nes", "pval", "padj", "log2err", "leading_edge")
+    tables = _gsea(spark, data_dir)
+    members, xref = read_table(spark, data_dir, "gene_set_members"), read_table(spark, data_dir, "gene_xref")
+    for name, gsea in tables.items():
+        described = G.describe_pathways(gsea, members).orderBy(F.col("padj").asc_nulls_last(), "gs_name")
+        write_once(spark, f"{out}/{name}/all.parquet", lambda p, t=described: t.write.mode("overwrite").parquet(p))
+        write_once(spark, f"{out}/{name}/all.csv", lambda p, t=described: t.drop("leading_edge").write.mode("overwrite").csv(p, header=True, nullValue="NA"))
+        sig = G.significant_pathways(gsea, xref)
+        write_once(spark, f"{out}/{name}/significant.parquet", lambda p, t=sig: t.write.mode("overwrite").parquet(p))
+    return _per_contrast(tables.items()).select("contrast", "gs_name", "size", "es", "nes", "pval", "padj", "log2err", "leading_edge")
 
 
 def significant_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pathways at padj below 0.05 with leading edges mapped back to all matching gene ids."""
-    _, gsea = _gsea(spark, data_dir)
-    return G.significant_pathways(gsea, read_table(spark, data_dir, "gene_xref"))
+    """Per contrast, pathways at padj below 0.05 with leading edges mapped back to all matching gene ids."""
+    xref = read_table(spark, data_dir, "gene_xref")
+    return _per_contrast((name, G.significant_pathways(gsea, xref)) for name, gsea in _gsea(spark, data_dir).items())
 
 
 def top_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 25 pathways by padj, then nulls dropped, ordered by normalized score."""
-    _, gsea = _gsea(spark, data_dir)
-    return G.top_pathways(gsea, 25).select("contrast", "gs_name", "nes", "padj", "neg_log10_padj", "position")
+    """Per contrast, up to 25 pathways by padj, then nulls dropped, ordered by normalized score."""
+    tables = _per_contrast((name, G.top_pathways(gsea, 25)) for name, gsea in _gsea(spark, data_dir).items())
+    return tables.select("contrast", "gs_name", "nes", "padj", "neg_log10_padj", "position")

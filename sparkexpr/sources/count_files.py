@@ -32,8 +32,9 @@ def read_unit_counts(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     raw = spark.read.csv(paths, sep="\t", schema=UNIT_COUNT_SCHEMA, header=False).withColumn(
         "_path", F.col("_metadata.file_path")
     )
-    m = F.broadcast(manifest.select("sample", "unit", F.col("path")))
-    j = raw.join(m, F.col("_path").endswith(F.regexp_replace(F.col("path"), "^file:", "")))
+    bare = "^file:(//)?"
+    m = manifest.select("sample", "unit", F.regexp_replace("path", bare, "").alias("_p"))
+    j = raw.join(m, F.regexp_replace("_path", bare, "") == F.col("_p"))
     return j.filter(~F.col("gene_id").isin(*SUMMARY_LABELS)).select(
         "sample", "unit", "gene_id", "unstranded", "forward", "reverse"
     )
