@@ -150,7 +150,9 @@ def nearest_neighbours(
         return shard.assign(place=np.arange(len(shard)), start=start, edges=list(graph))
 
     linked = "width int, shard int, vector array<double>, ids array<long>, place int, start int, edges array<int>"
-    graphs = placed.select("width", "shard", "vector", "ids").groupBy("width", "shard").applyInPandas(link, linked)
+    # A shard is few bytes but much work: spread them over tasks by number, not by size.
+    tasks = 2 * (shards.agg(F.sum("shards")).first()[0] or 1)
+    graphs = placed.select("width", "shard", "vector", "ids").repartition(tasks, "width", "shard").groupBy("width", "shard").applyInPandas(link, linked)
     graphs = stage(graphs, "graphs")
 
     asked = stage(usable_vectors(queries).distinct().withColumn("width", F.size("vector")), "queries")
@@ -178,6 +180,7 @@ def nearest_neighbours(
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     key = ["width", "shard", "block"]
+    graphs, asked = graphs.repartition(tasks * blocks, *key), asked.repartition(tasks * blocks, *key)
     found = graphs.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(answer, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
