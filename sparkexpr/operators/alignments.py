@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cigar as CG
+from ..functions.arrays import array_literal
 from ..session import shared_dir
 from ..sources.files import write_once
 from .counts import arrays_to_long
@@ -82,12 +83,15 @@ def contig_index(col: str = "rname", order: Sequence[str] = CHROM_ORDER) -> F.Co
     return F.when(F.col(col) == "*", F.lit(len(order) + 1)).otherwise(F.coalesce(m[F.col(col)], F.lit(len(order))))
 
 
-SORT_KEY = ("sample", "unit", "_ci", "pos", "qname", "flag", "cigar")
+SORT_KEY = ("sample", "unit", "_ci", "rname", "pos", "qname", "flag", "cigar")
 
 
-def sort_alignments(spark: SparkSession, aln: DataFrame, partitions: int | None = None, max_broadcast_groups: int = 1_000_000) -> DataFrame:
+def sort_alignments(spark: SparkSession, aln: DataFrame, partitions: int | None = None, max_broadcast_groups: int = 1_000_000, contigs: Sequence[str] = CHROM_ORDER) -> DataFrame:
     """Coordinate order per unit as a dense ``rank`` per record (equal rows tie).
 
+    ``contigs`` is the genome's contig order; others follow by name, unplaced
+    records come last.
+
     Distinct sort keys are range-partitioned over the whole table, sorted
     within partitions and checkpointed in the shared folder, so every later
     read sees the same partitions in the same order.  Within a partition a
@@ -96,7 +100,7 @@ def sort_alignments(spark: SparkSession, aln: DataFrame, partitions: int | None
     counts into offsets, and the rank is the row position plus its group's
     offset, all as built-in expressions.
     """
-    keyed = aln.select("sample", "unit", "qname", "flag", "rname", "pos", "cigar").withColumn("_ci", contig_index())
+    keyed = aln.select("sample", "unit", "qname", "flag", "rname", "pos", "cigar").withColumn("_ci", contig_index(order=contigs))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = keyed.select(*SORT_KEY).distinct().repartitionByRange(n, *SORT_KEY).sortWithinPartitions(*SORT_KEY)
     shared_dir(spark)
@@ -116,12 +120,12 @@ def sort_alignments(spark: SparkSession, aln: DataFrame, partitions: int | None
     return keyed.join(ranked, list(SORT_KEY)).select("sample", "unit", "qname", "flag", "rname", "pos", "cigar", "rank")
 
 
-def write_sorted(spark: SparkSession, aln: DataFrame, path: str) -> None:
+def write_sorted(spark: SparkSession, aln: DataFrame, path: str, contigs: Sequence[str] = CHROM_ORDER) -> None:
     """Write alignments per unit in coordinate order; Parquet row-group min/max statistics on
     ``(_ci, pos)`` then serve region queries like a BAM index."""
-    keyed = aln.withColumn("_ci", contig_index())
-    out = keyed.repartitionByRange("sample", "unit", "_ci", "pos").sortWithinPartitions("sample", "unit", "_ci", "pos", "qname")
-    write_once(spark, path, lambda p: out.write.mode("overwrite").partitionBy("sample", "unit").parquet(p))
+    keyed = aln.withColumn("_ci", contig_index(order=contigs))
+    out = keyed.repartitionByRange("sample", "unit", "_ci", "rname", "pos").sortWithinPartitions("sample", "unit", "_ci", "rname", "pos", "qname")
+    write_once(spark, path, lambda p: out.write.partitionBy("sample", "unit").parquet(p))
 
 
 def record_blocks(aln: DataFrame, deletion_in_block: bool = True) -> DataFrame:
@@ -132,6 +136,14 @@ def record_blocks(aln: DataFrame, deletion_in_block: bool = True) -> DataFrame:
     ).withColumn("start", F.col("_b.start")).withColumn("end", F.col("_b.end")).drop("_b")
 
 
+def placements(records: DataFrame, *extra: str) -> DataFrame:
+    """Mapped records counted by where and how they align: ``sample, unit, rname, pos, cigar, <extra>, n``.
+
+    Counting starts before the shuffle, so reads piled on one place become one row.
+    """
+    return records.filter(F.col("rname") != "*").groupBy("sample", "unit", "rname", "pos", "cigar", *extra).agg(F.count(F.lit(1)).alias("n"))
+
+
 def reads_in_regions(aln: DataFrame, regions: DataFrame) -> DataFrame:
     """Distinct mapped records whose aligned blocks overlap any region (``r_chrom, r_start, r_end``), once each."""
     recs = aln.select("sample", "unit", "qname", "flag", "rname", "pos", "cigar").dropDuplicates()
@@ -205,8 +217,7 @@ def gene_counts_from_fragments(frags: DataFrame, gene_ids: Sequence[str] | None,
     per_gene = keyed.groupBy("gene_id").agg(F.map_from_entries(F.collect_list(F.struct("sample", "count"))).alias("_m"))
     zero = F.struct(*[F.lit(0).cast("long").alias(m) for m in MODES])
     all_genes = genes.select("gene_id").distinct().join(per_gene, "gene_id", "left")
-    arr = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
-    dense = all_genes.select("gene_id", F.transform(arr, lambda k: F.coalesce(F.col("_m")[k], zero)).alias("counts"))
+    dense = all_genes.select("gene_id", F.transform(array_literal(keys), lambda k: F.coalesce(F.col("_m")[k], zero)).alias("counts"))
     long = arrays_to_long(dense, keys, value="counts", out="c")
     parts2 = F.split("sample", "\u0000")
     return long.select(

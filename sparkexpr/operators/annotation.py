@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.gtf import attribute, attribute_pairs
+from .intervals import first_covered
 
 RECORD_KEY = ("chrom", "feature", "start", "end", "strand", "gene_id", "transcript_id")
 
@@ -68,6 +69,12 @@ def raw_features(rows: DataFrame) -> DataFrame:
     )
 
 
+def gene_lengths(rows: DataFrame) -> DataFrame:
+    """Distinct exonic bases per gene id (version included): ``gene_id, length``."""
+    ex = exons(rows).select("gene_id", "chrom", "start", "end").distinct()
+    return first_covered(ex, ["gene_id", "chrom"]).groupBy("gene_id").agg(F.sum(F.col("end") - F.col("start")).alias("length"))
+
+
 def exons(rows: DataFrame) -> DataFrame:
     """Distinct exon intervals with their gene, transcript and strand."""
     return raw_features(rows).filter(F.col("feature") == "exon").drop("feature").distinct()

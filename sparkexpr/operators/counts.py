@@ -15,12 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.arrays import array_literal
 from ..functions.genes import strip_version
 from .sheet import distinct_units, first_non_null, valid_units
 
 SUMMARY_LINES = 4  # aligner count files begin with four summary rows
 SUMMARY_LABELS = ("N_unmapped", "N_multimapping", "N_noFeature", "N_ambiguous")
-MAX_LITERAL_SAMPLES = 100_000
 
 
 def gene_lines(lines: DataFrame) -> DataFrame:
@@ -106,19 +106,13 @@ def sum_units(selected: DataFrame) -> DataFrame:
     )
 
 
-def _name_array(names: Sequence[str]) -> Column:
-    if len(names) > MAX_LITERAL_SAMPLES:
-        raise ValueError(f"{len(names)} samples exceed the supported {MAX_LITERAL_SAMPLES}")
-    return F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-
-
 def gene_arrays(sums: DataFrame, sample_names: Sequence[str], fill: int | None = 0, key: str = "gene_id") -> DataFrame:
     """Per gene, one count per sample in ``sample_names`` order: ``gene_id, counts array<long>``.
 
     Absent cells become ``fill`` (null if ``fill`` is None).  Grouping is by
     gene, so it reuses the gene partitioning of the count lines.
     """
-    names = _name_array(sample_names)
+    names = array_literal(sample_names)
     per_gene = sums.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("sample", "count"))).alias("_m"))
     cell = (lambda s: F.coalesce(F.col("_m")[s], F.lit(fill).cast("long"))) if fill is not None else (lambda s: F.col("_m")[s])
     return per_gene.select(key, F.transform(names, cell).alias("counts"))
@@ -126,7 +120,7 @@ def gene_arrays(sums: DataFrame, sample_names: Sequence[str], fill: int | None =
 
 def arrays_to_long(arrays: DataFrame, sample_names: Sequence[str], key: str = "gene_id", value: str = "counts", out: str = "count") -> DataFrame:
     """Explode per-gene arrays back to ``gene_id, sample, sample_idx, <out>`` rows."""
-    names = _name_array(sample_names)
+    names = array_literal(sample_names)
     z = arrays.select(key, F.posexplode(F.arrays_zip(names.alias("s"), F.col(value).alias("v"))).alias("sample_idx", "_z"))
     return z.select(key, F.col("_z.s").alias("sample"), F.col("sample_idx").cast("int"), F.col("_z.v").alias(out))
 

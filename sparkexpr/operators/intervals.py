@@ -11,7 +11,9 @@ as a highly expressed mitochondrial gene).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BIN = 10_000
@@ -25,6 +27,17 @@ def _binned(df: DataFrame, chrom: str, start: str, end: str, bin_size: int, pref
     return df.withColumn(f"{prefix}bin", explode(F.sequence(lo, hi))).withColumn(f"{prefix}chrom", F.col(chrom))
 
 
+def first_covered(intervals: DataFrame, by: Sequence[str], start: str = "start", end: str = "end") -> DataFrame:
+    """Intervals cut to the bases that no earlier interval of the same group ``by`` covers.
+
+    The pieces are disjoint and cover what the group covers; wholly covered
+    intervals vanish.  For annotation-sized groups.
+    """
+    w = Window.partitionBy(*by).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    cut = intervals.withColumn("_seen", F.max(end).over(w)).withColumn(start, F.greatest(F.col(start), F.col("_seen")))
+    return cut.filter(F.col(start) < F.col(end)).drop("_seen")
+
+
 def overlap_join(
     left: DataFrame,
     right: DataFrame,
@@ -48,7 +61,7 @@ def overlap_join(
     lb = _binned(left, lc, ls, le, bin_size, "_l", keep_null=how == "left")
     rb = _binned(right, rc, rs, re_, bin_size, "_r")
     if broadcast_right is None:
-        broadcast_right = right.count() <= MAX_BROADCAST_ROWS
+        broadcast_right = rb.count() <= MAX_BROADCAST_ROWS
     if broadcast_right:
         rb = F.broadcast(rb)
     first_bin = F.floor(F.greatest(F.col(ls), F.col(rs)) / bin_size).cast("long")

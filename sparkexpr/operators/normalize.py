@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.arrays import array_literal
+
 
 def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
@@ -81,3 +83,16 @@ def condition_mean_ratio(
         return _sum(F.transform(picked, lambda z: z["q"])) / F.size(picked)
 
     return norm.withColumn("ratio", F.log2((group_mean(numerator) + 1.0) / (group_mean(denominator) + 1.0)))
+
+
+def transcripts_per_million(arrays: DataFrame, lengths: DataFrame, n_samples: int) -> DataFrame:
+    """Add ``length`` and ``tpm`` to per-gene ``counts``: each sample's counts per exonic base, scaled to a sum of 10^6.
+
+    A gene without a length has null ``tpm`` and stays out of the sums; a
+    sample whose sum is 0 has null ``tpm`` throughout.
+    """
+    rated = arrays.join(lengths, "gene_id", "left").withColumn("_rates", F.transform("counts", lambda k: k / F.col("length")))
+    sums = rated.select(F.posexplode("_rates").alias("i", "rate")).groupBy("i").agg(F.sum("rate").alias("total")).collect()
+    totals = {r["i"]: r["total"] for r in sums}
+    total = array_literal([totals.get(i) or None for i in range(n_samples)], "double")
+    return rated.withColumn("tpm", F.zip_with("_rates", total, lambda r, t: 1e6 * r / t)).drop("_rates")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions import cigar as CG
 from ..session import shared_dir
-from .alignments import record_blocks
-from .intervals import MAX_BROADCAST_ROWS, overlap_join
+from .alignments import placements, record_blocks
+from .intervals import MAX_BROADCAST_ROWS, first_covered, overlap_join
 
 STAT_METRICS = (
     "total", "qc_failed", "duplicate", "secondary", "unmapped", "non_unique", "unique",
@@ -171,10 +171,9 @@ def infer_strandedness(aln: DataFrame, transcripts: DataFrame, min_mapq: int = 3
     transcripts on both strands is undetermined.  Mate 1 (or single-end) on
     the transcript strand, or mate 2 on the opposite strand, fits sense.
     """
-    r = usable_records(aln, min_mapq).withColumn("_rid", F.monotonically_increasing_id())
-    blocks = record_blocks(r.select("_rid", "sample", "unit", "flag", "rname", "pos", "cigar"))
-    hits = overlap_join(blocks, transcripts.select("r_chrom", "r_start", "r_end", "r_strand"))
-    per = hits.groupBy("_rid", "sample", "unit", "flag").agg(F.collect_set("r_strand").alias("_ts"))
+    key = ["sample", "unit", "flag", "rname", "pos", "cigar", "n"]
+    hits = overlap_join(record_blocks(placements(usable_records(aln, min_mapq), "flag")), transcripts.select("r_chrom", "r_start", "r_end", "r_strand"))
+    per = hits.groupBy(*key).agg(F.collect_set("r_strand").alias("_ts"))
     s = CG.read_strand("flag")
     mate2 = CG.has_flag("flag", CG.READ2)
     t = F.col("_ts")[0]
@@ -182,10 +181,10 @@ def infer_strandedness(aln: DataFrame, transcripts: DataFrame, min_mapq: int = 3
     cls = F.when(F.size("_ts") > 1, "undetermined").when(sense, "sense").otherwise("antisense")
     c = per.withColumn("_c", cls)
     agg = c.groupBy("sample", "unit").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("_c") == "sense").alias("_s"),
-        F.count_if(F.col("_c") == "antisense").alias("_a"),
-        F.count_if(F.col("_c") == "undetermined").alias("_u"),
+        F.sum("n").alias("records"),
+        F.sum(F.when(F.col("_c") == "sense", F.col("n")).otherwise(0)).alias("_s"),
+        F.sum(F.when(F.col("_c") == "antisense", F.col("n")).otherwise(0)).alias("_a"),
+        F.sum(F.when(F.col("_c") == "undetermined", F.col("n")).otherwise(0)).alias("_u"),
     )
     return agg.select(
         "sample", "unit",
@@ -271,27 +270,34 @@ def read_distribution(aln: DataFrame, classes: DataFrame) -> DataFrame:
     ``sample, unit, class, tags, class_bases, tags_per_kb``.
 
     Intron means inside a transcript but in no exon-derived class; unassigned
-    midpoints fall in ``other``.  ``class_bases`` is the merged genome length of
-    each class (overlaps within a class counted once).
+    midpoints fall in ``other``.  ``class_bases`` is the genome length where the
+    class is the highest-priority one, so tags and bases follow the same rule.
     """
-    r = usable_records(aln, None)
-    blocks = record_blocks(r.select("sample", "unit", "flag", "rname", "pos", "cigar")).withColumn("_bid", F.monotonically_increasing_id())
-    mid = blocks.select("_bid", "sample", "unit", F.col("chrom"), F.floor((F.col("start") + F.col("end")) / 2).cast("long").alias("start"))
-    mid = mid.withColumn("end", F.col("start") + 1)
-    hits = overlap_join(mid, classes, how="left")
-    best = hits.groupBy("_bid", "sample", "unit").agg(F.min_by("class", "priority").alias("class"))
-    tags = best.groupBy("sample", "unit", F.coalesce("class", F.lit("other")).alias("class")).agg(F.count(F.lit(1)).alias("tags"))
-    size = merged_length(classes)
-    j = tags.join(F.broadcast(size), "class", "left")
+    blocks = record_blocks(placements(usable_records(aln, None)))
+    mid = F.floor((F.col("start") + F.col("end")) / 2).cast("long")
+    points = blocks.groupBy("sample", "unit", "chrom", mid.alias("start")).agg(F.sum("n").alias("n")).withColumn("end", F.col("start") + 1)
+    hits = overlap_join(points, classes, how="left")
+    best = hits.groupBy("sample", "unit", "chrom", "start", "n").agg(F.min_by("class", "priority").alias("class"))
+    tags = best.groupBy("sample", "unit", F.coalesce("class", F.lit("other")).alias("class")).agg(F.sum("n").alias("tags"))
+    j = tags.join(F.broadcast(exclusive_length(classes)), "class", "left")
     return j.select("sample", "unit", "class", "tags", "class_bases", F.when(F.col("class_bases") > 0, F.col("tags") * 1000.0 / F.col("class_bases")).alias("tags_per_kb"))
 
 
-def merged_length(classes: DataFrame) -> DataFrame:
-    """Total genome length per class with overlapping intervals merged (a boundary sweep)."""
-    w = Window.partitionBy("class", "r_chrom").orderBy("r_start", "r_end")
-    prev_end = F.max("r_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    c = classes.withColumn("_pe", prev_end)
-    c = c.withColumn("_new", F.when(F.col("_pe").isNull() | (F.col("r_start") > F.col("_pe")), 1).otherwise(0))
-    c = c.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = c.groupBy("class", "r_chrom", "_grp").agg(F.min("r_start").alias("s"), F.max("r_end").alias("e"))
-    return merged.groupBy("class").agg(F.sum(F.col("e") - F.col("s")).alias("class_bases"))
+def exclusive_length(classes: DataFrame, span: int = 1_000_000) -> DataFrame:
+    """Genome length per class without the bases of classes of higher priority: ``class, class_bases``.
+
+    The bases of the first k classes together, less those of the first k - 1.
+    Intervals are cut into spans of the genome, so one task holds one span.
+    """
+    last = classes.agg(F.max("priority")).first()[0]
+    if last is None:
+        return classes.select("class", F.lit(0).cast("long").alias("class_bases"))
+    spans = F.sequence(F.floor(F.col("r_start") / span), F.floor((F.col("r_end") - 1) / span))
+    cut = classes.select("r_chrom", "r_start", "r_end", "priority", F.explode(spans).alias("_span")).select(
+        "r_chrom", "_span", F.explode(F.sequence("priority", F.lit(last))).alias("priority"),
+        F.greatest("r_start", F.col("_span") * span).alias("start"), F.least("r_end", (F.col("_span") + 1) * span).alias("end"),
+    )
+    covered = first_covered(cut.distinct(), ["priority", "r_chrom", "_span"])
+    total = covered.groupBy("priority").agg(F.sum(F.col("end") - F.col("start")).alias("_all"))
+    own = F.col("_all") - F.lag("_all", 1, 0).over(Window.orderBy("priority"))
+    return total.select("priority", own.alias("class_bases")).join(classes.select("class", "priority").distinct(), "priority").drop("priority")

@@ -155,7 +155,7 @@ def export_results(spark: SparkSession, table: DataFrame, sample_names: Sequence
         cols += [F.col("_v")[s].alias(s) for s in sample_names]
         cols += [F.col(k).alias(f"{EXPORT_NAMES[k]}_{c}") for k in STAT_COLUMNS]
         out = sub.orderBy("position").select(*cols)
-        write_once(spark, f"{path}/{c}.csv", lambda p, o=out: o.write.mode("overwrite").csv(p, header=True, nullValue="NA"))
+        write_once(spark, f"{path}/{c}.csv", lambda p, o=out: o.write.csv(p, header=True, nullValue="NA"))
 
 
 def export_gene_lists(spark: SparkSession, lists: DataFrame, path: str) -> None:
@@ -164,7 +164,7 @@ def export_gene_lists(spark: SparkSession, lists: DataFrame, path: str) -> None:
         sub = lists.filter(F.col("direction") == d).orderBy(F.col("padj").asc_nulls_last(), "gene_id")
         cols = ["gene_id", *STAT_COLUMNS] + (["gene_name"] if "gene_name" in lists.columns else [])
         write_once(
-            spark, f"{path}/{d}.csv", lambda p, s=sub.select(*cols): s.write.mode("overwrite").csv(p, header=True, nullValue="NA")
+            spark, f"{path}/{d}.csv", lambda p, s=sub.select(*cols): s.write.csv(p, header=True, nullValue="NA")
         )
 
 

@@ -8,6 +8,7 @@ level lists and designs to the driver; they never touch per-read data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -48,6 +49,15 @@ def quarantined_units(units: DataFrame) -> DataFrame:
     return distinct_units(units).filter(~(F.col("condition").isNotNull() & strandedness_ok()))
 
 
+def fails_check(units: DataFrame, design_columns: Sequence[str] = DESIGN_FIELDS) -> Column:
+    """True for a sheet row with a required or design field missing or a bad strandedness."""
+    rules = [F.col(c).isNull() | (F.col(c) == "") if c in units.columns else F.lit(True) for c in REQUIRED_FIELDS]
+    rules += [F.col(c).isNull() if c in units.columns else F.lit(True) for c in design_columns]
+    if "strandedness" in units.columns:
+        rules.append(~strandedness_ok())
+    return reduce(Column.__or__, rules)
+
+
 def first_non_null(col: str, order: str = "sheet_pos") -> Column:
     """Aggregate: the first non-null value of ``col`` in ``order``."""
     return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order)))

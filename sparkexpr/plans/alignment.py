@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ..functions.gtf import attribute
 from ..operators import alignments as A
 from ..operators import annotation as AN
+from ..operators import coverage as COV
 from ..operators import qc as Q
-from ..session import new_output_dir
+from ..session import new_output_dir, shared_dir
+from ..sources.bed import write_tracks
 from ..sources.count_files import write_unit_count_files
 from ..sources.files import write_once
 from ..sources.tables import read_table
@@ -80,7 +82,8 @@ def reads_per_gene(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or new_output_dir(spark, "reads-per-gene")
     aln = _aln(spark, data_dir)
     frags, exons = _fragments(spark, data_dir)
-    frags = frags.persist()
+    shared_dir(spark)
+    frags = frags.checkpoint()
     units = [(r["sample"], r["unit"]) for r in aln.select("sample", "unit").distinct().orderBy("sample", "unit").collect()]
     counts = A.gene_counts_from_fragments(frags, None, exons, units)
     summary = A.assignment_summary(frags)
@@ -126,6 +129,25 @@ def junction_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.junction_saturation(_aln(spark, data_dir), AN.annotated_introns(_gtf(spark, data_dir)))
 
 
+def coverage_track(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Depth of uniquely mapped reads along the genome for genome browsers, as runs of equal depth.
+
+    Writes one tab-separated track per unit (chrom, start, end, per_million)
+    in genome order and returns the runs with their depth.
+    """
+    shared_dir(spark)
+    placed = A.placements(Q.usable_records(_aln(spark, data_dir), None, exact_mapq=255)).checkpoint()
+    runs = COV.coverage_track(placed).checkpoint()
+    write_tracks(spark, runs, out_dir or new_output_dir(spark, "coverage"))
+    return runs.select("sample", "unit", "chrom", "start", "end", "depth", "per_million")
+
+
+def gene_body_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read coverage from the 5' to the 3' end of transcripts in 100 steps per unit; a slope tells of degraded RNA."""
+    aln = _aln(spark, data_dir)
+    return COV.gene_body_coverage(A.placements(Q.usable_records(aln, None)), aln, AN.raw_features(_gtf(spark, data_dir)))
+
+
 def infer_strandedness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sense, antisense and undetermined shares of transcript-overlapping usable reads."""
     return Q.infer_strandedness(_aln(spark, data_dir), AN.transcript_spans(_gtf(spark, data_dir)))
@@ -197,5 +219,5 @@ def qc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         out = out.unionByName(p)
     target = out_dir or new_output_dir(spark, "qc-report")
     wide = out.groupBy("sample", "unit").pivot("module").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))))
-    write_once(spark, f"{target}/summary.parquet", lambda p: wide.write.mode("overwrite").parquet(p))
+    write_once(spark, f"{target}/summary.parquet", lambda p: wide.write.parquet(p))
     return out

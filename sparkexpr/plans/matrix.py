@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.genes import strip_version
 from ..functions.gtf import attribute
+from ..operators import annotation as AN
 from ..operators import counts as C
 from ..operators import normalize as N
 from ..operators import sheet as S
@@ -49,10 +50,9 @@ def validate_sample_sheet(spark: SparkSession, data_dir: str, out_dir: str | Non
     units = _units(spark, data_dir)
     violations = S.validate_units(units)
     out = out_dir or new_output_dir(spark, "sheet-check")
-    blocking = violations.filter(F.col("rule") != "repeated_unit").select("sample", "unit").distinct()
-    keyed = S.distinct_units(units)
-    write_once(spark, f"{out}/quarantined", lambda p: keyed.join(blocking, ["sample", "unit"], "left_semi").write.mode("overwrite").parquet(p))
-    write_once(spark, f"{out}/accepted", lambda p: keyed.join(blocking, ["sample", "unit"], "left_anti").write.mode("overwrite").parquet(p))
+    rows, bad = S.distinct_units(units), S.fails_check(units)
+    write_once(spark, f"{out}/quarantined", lambda p: rows.filter(bad).write.parquet(p))
+    write_once(spark, f"{out}/accepted", lambda p: rows.filter(~bad).write.parquet(p))
     return violations
 
 
@@ -90,7 +90,7 @@ def count_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = out_dir or new_output_dir(spark, "count-matrix")
     units = _units(spark, data_dir)
-    write_once(spark, f"{out}/quarantined", lambda p: S.quarantined_units(units).write.mode("overwrite").parquet(p))
+    write_once(spark, f"{out}/quarantined", lambda p: S.quarantined_units(units).write.parquet(p))
     cm = C.CountMatrix(_lines(spark, data_dir), units)
     write_count_matrix(spark, cm.arrays, cm.sample_names, f"{out}/counts.tsv")
     return read_count_matrix(spark, f"{out}/counts.tsv", cm.sample_names)
@@ -104,6 +104,20 @@ def count_matrix_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_count_matrix(spark, f"{out}/counts.tsv")
 
 
+def tpm_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transcripts per million of every gene and sample, with count and exonic length.
+
+    Writes the wide matrix (``gene`` then one column per sample in sheet
+    order) to ``<out>/tpm.tsv``.
+    """
+    cm = matrix(spark, data_dir)
+    table = N.transcripts_per_million(cm.arrays, AN.gene_lengths(read_table(spark, data_dir, "gene_annotation")), len(cm.sample_names))
+    write_count_matrix(spark, table, cm.sample_names, f"{out_dir or new_output_dir(spark, 'tpm-matrix')}/tpm.tsv", "tpm")
+    cells = table.select("gene_id", "length", F.arrays_zip("counts", "tpm").alias("cells"))
+    long = C.arrays_to_long(cells.select(F.struct("gene_id", "length").alias("gene"), "cells"), cm.sample_names, "gene", "cells", "cell")
+    return long.select("gene.gene_id", "sample", F.col("cell.counts").alias("count"), "gene.length", "cell.tpm")
+
+
 def collapse_replicates(spark: SparkSession, data_dir: str, by: str = "replicate") -> DataFrame:
     """Counts of samples sharing the sheet's ``replicate`` value summed into one group."""
     cm = matrix(spark, data_dir)

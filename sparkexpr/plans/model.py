@@ -9,10 +9,11 @@ that design is not of full rank).
 
 from __future__ import annotations
 
+import json
 import math
 import warnings
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
@@ -30,8 +31,8 @@ from ..operators import results as R
 from ..operators import sheet as S
 from ..operators import shrink as SH
 from ..session import new_output_dir
-from ..sources.bundle import save_tables
-from ..sources.files import write_once
+from ..sources.bundle import load_tables, save_tables
+from ..sources.files import finished_path, parquet_once, write_once
 from ..sources.tables import read_table
 from .matrix import matrix
 
@@ -43,7 +44,8 @@ DESIGNS = (("individual", "condition"), ("condition",))
 class Fit:
     """Everything one model fit produces; DataFrames are checkpointed where reused."""
 
-    cm: C.CountMatrix
+    samples: DataFrame
+    conditions: list
     arrays: DataFrame
     spec: M.ModelSpec
     disp: DataFrame
@@ -102,7 +104,39 @@ def fit(spark: SparkSession, data_dir: str, terms=None, replace_outliers: bool =
     var_log, prior_var = M.dispersion_prior(disp, trend, spec)
     model = M.checkpointed(M.fit_glm(disp, spec, trend, var_log, prior_var, replace_outliers))
     contrasts, base = default_contrasts(cm, spec)
-    return Fit(cm, kept, spec, disp, trend, var_log, prior_var, model, contrasts, base)
+    return Fit(cm.samples, cm.column("condition"), kept, spec, disp, trend, var_log, prior_var, model, contrasts, base)
+
+
+FIT_TABLES = ("genes", "dispersions", "fitted", "samples")
+
+
+def save_fit(spark: SparkSession, f: Fit, path: str) -> None:
+    """Write a fitted model below ``path``; its design and constants go last, so their presence means it is complete."""
+    save_tables(spark, dict(zip(FIT_TABLES, (f.arrays, f.disp, f.model, f.samples))), path)
+    constants = {
+        "x": f.spec.x.tolist(), "coefficients": f.spec.coefficients, "sample_names": f.spec.sample_names,
+        "size_factors": f.spec.size_factors.tolist(), "full_rank": f.spec.full_rank, "trend": asdict(f.trend),
+        "var_log": float(f.var_log), "prior_var": float(f.prior_var), "conditions": f.conditions, "baseline": f.baseline,
+        "contrasts": {name: np.asarray(v).tolist() for name, v in f.contrasts.items()},
+    }
+    save_tables(spark, {"constants": spark.createDataFrame([(json.dumps(constants, default=lambda v: v.item()),)], "value string")}, path)
+
+
+def load_fit(spark: SparkSession, path: str) -> Fit:
+    """A model written by :func:`save_fit`; an incomplete one raises."""
+    tables = load_tables(spark, path, [*FIT_TABLES, "constants"])
+    c = json.loads(tables["constants"].first()["value"])
+    spec = M.ModelSpec(np.array(c["x"], dtype=float), c["coefficients"], c["sample_names"], np.array(c["size_factors"]), c["full_rank"])
+    contrasts = {name: np.array(v) for name, v in c["contrasts"].items()}
+    genes, disp, fitted, samples = (tables[name] for name in FIT_TABLES)
+    return Fit(samples, c["conditions"], genes, spec, disp, M.Trend(**c["trend"]), c["var_log"], c["prior_var"], fitted, contrasts, c["baseline"])
+
+
+def saved_fit(spark: SparkSession, data_dir: str, path: str) -> Fit:
+    """The model saved below ``path``, fitted and saved first if there is no complete one."""
+    if not finished_path(spark, f"{path}/constants"):
+        save_fit(spark, fit(spark, data_dir), path)
+    return load_fit(spark, path)
 
 
 def tested(f: Fit) -> DataFrame:
@@ -233,41 +267,43 @@ def differential_expression(spark: SparkSession, data_dir: str, out_dir: str | N
         sub = named.filter(F.col("contrast") == c)
         R.export_gene_lists(spark, R.gene_lists(sub, alpha), f"{out}/lists/{c}")
     ma = R.ma_table(shr)
-    write_once(spark, f"{out}/ma.parquet", lambda p: ma.write.mode("overwrite").parquet(p))
-    save_tables(spark, {"model": f.model.drop("replaced_counts"), "samples": f.cm.samples, "results": shr, "rlog": expr}, f"{out}/bundle")
+    write_once(spark, f"{out}/ma.parquet", lambda p: ma.write.parquet(p))
+    save_tables(spark, {"model": f.model.drop("replaced_counts"), "samples": f.samples, "results": shr, "rlog": expr}, f"{out}/bundle")
     return named.select("contrast", "gene_id", "gene_name", "base_mean", "log2_fc", "lfc_se", "pvalue", "padj")
 
 
-def sample_pca_report(spark: SparkSession, data_dir: str, batch: str | None = "batch") -> DataFrame:
-    """Whole PCA job: rlog, batch removal by a sheet column, 500 most variable genes, two components."""
-    f = fit(spark, data_dir)
+def sample_pca_report(spark: SparkSession, data_dir: str, batch: str | None = "batch", saved: Fit | None = None) -> DataFrame:
+    """Whole PCA job: rlog, batch removal by a sheet column, 500 most variable genes, two components.
+    ``saved`` is a model to use instead of fitting one."""
+    f = saved or fit(spark, data_dir)
     expr = SH.rlog(f.arrays, f.spec, f.trend)
-    expr = X.remove_batch_effect(expr, f.cm.samples, batch)
-    return X.sample_pca(spark, expr, f.cm.samples, f.spec.sample_names, 500, 2)
+    expr = X.remove_batch_effect(expr, f.samples, batch)
+    return X.sample_pca(spark, expr, f.samples, f.spec.sample_names, 500, 2)
 
 
-def heatmap_report(spark: SparkSession, data_dir: str, alpha: float = 0.05, batch: str | None = "batch") -> DataFrame:
+def heatmap_report(spark: SparkSession, data_dir: str, alpha: float = 0.05, batch: str | None = "batch", saved: Fit | None = None, results: DataFrame | None = None) -> DataFrame:
     """Whole heatmap job for every contrast: contrast samples only, rlog, batch removal, z-scores of
-    up and down genes with their clustered row order, fold change, standard error and effect z."""
-    f = fit(spark, data_dir)
-    res = M.checkpointed(shrunken(spark, f, tested(f)))
+    up and down genes with their clustered row order, fold change, standard error and effect z.
+    ``saved`` and ``results`` are a model and its shrunken results to use instead of fitting one."""
+    f = saved or fit(spark, data_dir)
+    res = results or M.checkpointed(shrunken(spark, f, tested(f)))
     parts = [_heatmap(spark, f, res, name, alpha, batch) for name in f.contrasts]
     return with_symbols(spark, data_dir, reduce(DataFrame.unionByName, parts))
 
 
 def _heatmap(spark: SparkSession, f: Fit, results: DataFrame, name: str, alpha: float, batch: str | None) -> DataFrame:
     levels = name.split("_vs_")
-    keep_idx = [i for i, c in enumerate(f.cm.column("condition")) if c in levels]
+    keep_idx = [i for i, c in enumerate(f.conditions) if c in levels]
     sub_names = [f.spec.sample_names[i] for i in keep_idx]
     sub_spec = M.ModelSpec(f.spec.x[keep_idx], f.spec.coefficients, sub_names, f.spec.size_factors[keep_idx], f.spec.full_rank)
     idx = F.array(*[F.lit(i + 1) for i in keep_idx])
     sub_arrays = f.arrays.select("gene_id", F.transform(idx, lambda i: F.element_at("counts", i)).alias("counts"))
     expr = SH.rlog(sub_arrays, sub_spec, f.trend)
-    expr = X.remove_batch_effect(expr, f.cm.samples, batch)
+    expr = X.remove_batch_effect(expr, f.samples, batch)
     z = X.zscore_genes(expr)
     res = results.filter(F.col("contrast") == name)
     listed = R.significant_genes(res, "up", alpha).unionByName(R.significant_genes(res, "down", alpha)).dropDuplicates(["gene_id"])
-    table = X.heatmap_table(z, listed, f.cm.samples)
+    table = X.heatmap_table(z, listed, f.samples)
     pos = {s: i for i, s in enumerate(sub_names)}
     ix = F.create_map(*[v for s, i in pos.items() for v in (F.lit(s), F.lit(i))])[F.col("sample")]
     vec = table.withColumn("_i", ix).groupBy("gene_id").agg(
@@ -286,11 +322,12 @@ def _ranking(spark, data_dir, results: DataFrame, contrast: str):
     return M.checkpointed(G.entrez_ranking(ranks))
 
 
-def enrichment_tables(spark: SparkSession, data_dir: str, n_perm: int = 1000, seed: int = 1, species: str = "mouse"):
+def enrichment_tables(spark: SparkSession, data_dir: str, n_perm: int = 1000, seed: int = 1, species: str = "mouse", saved: Fit | None = None, results: DataFrame | None = None):
     """For every contrast: its name, tested-set hits, number of ranked genes, ranked statistics and the
-    permutation-tested pathway table.  The model is fitted once."""
-    f = fit(spark, data_dir)
-    results = M.checkpointed(shrunken(spark, f, tested(f)))
+    permutation-tested pathway table.  The model is fitted once, or not at all
+    with ``saved`` and its shrunken ``results``."""
+    f = saved or fit(spark, data_dir)
+    results = results or M.checkpointed(shrunken(spark, f, tested(f)))
     members = read_table(spark, data_dir, "gene_set_members")
     catalog = G.load_set_catalog(members, species, ("C2", "C7", "H", "custom"))
     sets = G.set_members(catalog.withColumn("species", F.lit(species)), species)
@@ -316,10 +353,10 @@ def refine_enrichment_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_contrast((name, G.refine_pvalues(spark, tp, vec, 1000)) for name, _, _, vec, tp in enrichment_tables(spark, data_dir))
 
 
-def _gsea(spark, data_dir) -> dict[str, DataFrame]:
+def _gsea(spark, data_dir, **model) -> dict[str, DataFrame]:
     """Refined pathway table with leading edges by contrast."""
     found = {}
-    for name, hits, n, vec, tp in enrichment_tables(spark, data_dir):
+    for name, hits, n, vec, tp in enrichment_tables(spark, data_dir, **model):
         edges = G.leading_edge(hits, n).select("gs_name", "leading_edge")
         found[name] = M.checkpointed(G.refine_pvalues(spark, tp, vec, 1000).join(edges, "gs_name", "left"))
     return found
@@ -333,10 +370,10 @@ def gene_set_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None
     members, xref = read_table(spark, data_dir, "gene_set_members"), read_table(spark, data_dir, "gene_xref")
     for name, gsea in tables.items():
         described = G.describe_pathways(gsea, members).orderBy(F.col("padj").asc_nulls_last(), "gs_name")
-        write_once(spark, f"{out}/{name}/all.parquet", lambda p, t=described: t.write.mode("overwrite").parquet(p))
-        write_once(spark, f"{out}/{name}/all.csv", lambda p, t=described: t.drop("leading_edge").write.mode("overwrite").csv(p, header=True, nullValue="NA"))
+        write_once(spark, f"{out}/{name}/all.parquet", lambda p, t=described: t.write.parquet(p))
+        write_once(spark, f"{out}/{name}/all.csv", lambda p, t=described: t.drop("leading_edge").write.csv(p, header=True, nullValue="NA"))
         sig = G.significant_pathways(gsea, xref)
-        write_once(spark, f"{out}/{name}/significant.parquet", lambda p, t=sig: t.write.mode("overwrite").parquet(p))
+        write_once(spark, f"{out}/{name}/significant.parquet", lambda p, t=sig: t.write.parquet(p))
     return _per_contrast(tables.items()).select("contrast", "gs_name", "size", "es", "nes", "pval", "padj", "log2err", "leading_edge")
 
 
@@ -350,3 +387,35 @@ def top_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contrast, up to 25 pathways by padj, then nulls dropped, ordered by normalized score."""
     tables = _per_contrast((name, G.top_pathways(gsea, 25)) for name, gsea in _gsea(spark, data_dir).items())
     return tables.select("contrast", "gs_name", "nes", "padj", "neg_log10_padj", "position")
+
+
+def saved_model_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the count model once, save it, and derive every report from the saved model.
+
+    Writes ``model``, ``results``, ``heatmap``, ``enrichment`` and ``pca``
+    below ``out_dir``; a rerun after a stop keeps what is finished and goes on
+    with the rest.  Returns an overview of all reports: ``report, contrast,
+    item`` (gene, pathway or sample), ``value`` (shrunken log2 fold change,
+    effect z, normalized enrichment score or score on the first component) and
+    ``padj`` where the report has one.
+    """
+    out = out_dir or new_output_dir(spark, "saved-model")
+    f = saved_fit(spark, data_dir, f"{out}/model")
+    results = parquet_once(spark, f"{out}/results", lambda: shrunken(spark, f, tested(f)))
+    heatmap = parquet_once(spark, f"{out}/heatmap", lambda: heatmap_report(spark, data_dir, saved=f, results=results))
+    pathways = parquet_once(spark, f"{out}/enrichment", lambda: _per_contrast(_gsea(spark, data_dir, saved=f, results=results).items()))
+    pca = parquet_once(spark, f"{out}/pca", lambda: sample_pca_report(spark, data_dir, saved=f))
+    none = F.lit(None)
+    parts = [
+        ("results", results, F.col("contrast"), "gene_id", "log2_fc", F.col("padj")),
+        ("heatmap", heatmap.dropDuplicates(["contrast", "gene_id"]), F.col("contrast"), "gene_id", "effect_z", none),
+        ("enrichment", pathways, F.col("contrast"), "gs_name", "nes", F.col("padj")),
+        ("pca", pca.filter("component = 1"), none, "sample", "score", none),
+    ]
+    return reduce(DataFrame.unionByName, [
+        table.select(
+            F.lit(report).alias("report"), contrast.cast("string").alias("contrast"), F.col(item).alias("item"),
+            F.col(value).alias("value"), padj.cast("double").alias("padj"),
+        )
+        for report, table, contrast, item, value, padj in parts
+    ])

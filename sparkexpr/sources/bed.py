@@ -1,4 +1,4 @@
-"""BED12 transcript model files."""
+"""BED12 transcript model files and genome-browser coverage tracks."""
 
 from __future__ import annotations
 
@@ -20,7 +20,19 @@ def write_bed12(spark: SparkSession, tx: DataFrame, path: str) -> None:
         F.array_join(F.col("block_starts").cast("array<string>"), ","),
     ).alias("value")
     out = tx.orderBy("start", "name").select(line)
-    write_once(spark, path, lambda p: out.write.mode("overwrite").text(p))
+    write_once(spark, path, lambda p: out.write.text(p))
+
+
+def write_tracks(spark: SparkSession, runs: DataFrame, path: str) -> None:
+    """Write a coverage track per unit: ``chrom, start, end, per_million``, tab-separated, by chromosome name and start.
+
+    ``runs`` also has ``sample, unit``, which name the unit's folder; a large
+    track has several parts, in order.
+    """
+    order = ["sample", "unit", "chrom", "start"]
+    line = F.concat_ws("\t", "chrom", "start", "end", "per_million").alias("value")
+    out = runs.repartitionByRange(*order).sortWithinPartitions(*order).select("sample", "unit", line)
+    write_once(spark, path, lambda p: out.write.partitionBy("sample", "unit").text(p))
 
 
 def read_bed12(spark: SparkSession, path: str) -> DataFrame:

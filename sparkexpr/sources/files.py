@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+ATTEMPT = "attempt-"  # prefix of the folders that hold reruns of a stopped write
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -18,30 +21,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its store, as Spark reports file paths."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().toString()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True if a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def finished_path(spark: SparkSession, path: str) -> str | None:
+    """The folder holding the finished output of ``path``: itself, or the rerun of a stopped write below it."""
+    path = path.rstrip("/")
+    if committed(spark, path):
+        return path
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return next((f"{path}/{n}" for n in names if n.startswith(ATTEMPT) and committed(spark, f"{path}/{n}")), None)
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
-    """Run ``write(path)`` unless an earlier run already committed ``path``.
+    """Run ``write`` unless an earlier run already finished the output of ``path``.
 
     A finished output (with Spark's ``_SUCCESS`` marker) is kept and the call
     returns False.  Anything else already at ``path``, such as the remains of
-    a run stopped part-way, is never removed: the call raises, naming the
-    folder, and the caller picks a fresh output folder.  Within one write,
-    Spark's commit protocol already discards the files of failed task
-    attempts.  Returns True if it wrote.
+    a run stopped part-way, stays untouched: the output then goes to a new
+    ``attempt-*`` folder below ``path``, and :func:`finished_path` names the
+    folder to read.  Returns True if it wrote.
     """
-    if committed(spark, path):
+    if finished_path(spark, path):
         return False
-    if exists(spark, path):
-        raise FileExistsError(f"{path} exists without a finished write; choose a new output folder")
-    write(path)
+    path = path.rstrip("/")
+    write(f"{path}/{ATTEMPT}{uuid.uuid4().hex[:12]}" if exists(spark, path) else path)
     return True
 
 
-def write_parquet_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet once (see :func:`write_once`) and read the committed table back."""
-    write_once(spark, path, lambda p: df.write.mode("overwrite").parquet(p))
-    return spark.read.parquet(path)
+def parquet_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table at ``path``; only without one is ``make()`` called and written (see :func:`write_once`)."""
+    write_once(spark, path, lambda p: make().write.parquet(p))
+    return spark.read.parquet(finished_path(spark, path))

@@ -120,16 +120,40 @@ def test_coordinate_ranks_hold_across_partition_boundaries(spark, data_root, par
     assert not problems, problems
 
 
-def test_write_once_keeps_finished_output_and_never_removes_other_files(spark, tmp_path):
-    from sparkexpr.sources.files import write_once
+def test_write_once_keeps_finished_output_and_reruns_beside_a_stopped_one(spark, tmp_path):
+    from sparkexpr.sources.files import finished_path, write_once
 
     done = str(tmp_path / "done")
     df = spark.range(3)
     assert write_once(spark, done, lambda p: df.write.parquet(p))
-    assert not write_once(spark, done, lambda p: df.write.mode("overwrite").parquet(p))
+    assert not write_once(spark, done, lambda p: df.write.parquet(p))
     half = tmp_path / "half"
     half.mkdir()
-    (half / "part-0.parquet").write_text("left by a stopped run")
-    with pytest.raises(FileExistsError):
-        write_once(spark, str(half), lambda p: df.write.mode("overwrite").parquet(p))
-    assert (half / "part-0.parquet").read_text() == "left by a stopped run"
+    (half / "part-0.parquet").write_text("made up: left by a stopped run")
+    assert finished_path(spark, str(half)) is None
+    assert write_once(spark, str(half), lambda p: df.write.parquet(p))
+    assert not write_once(spark, str(half), lambda p: df.write.parquet(p))
+    assert spark.read.parquet(finished_path(spark, str(half))).count() == 3
+    assert (half / "part-0.parquet").read_text() == "made up: left by a stopped run"
+
+
+def test_count_matrix_finishes_over_a_half_written_folder(spark, data_root, tmp_path):
+    path = os.path.join(data_root, "sf0.001")
+    half = tmp_path / "cm" / "counts.tsv"
+    half.mkdir(parents=True)
+    (half / "part-00000.csv").write_text("gene\tmade up for this test\n")
+    want = sorted(tuple(r) for r in PM.matrix(spark, path).long.select("gene_id", "sample", "count").collect())
+    got = sorted(tuple(r) for r in PM.count_matrix(spark, path, str(tmp_path / "cm")).collect())
+    assert got == want
+
+
+def test_wide_matrix_keeps_unusual_sample_names(spark, tmp_path):
+    from sparkexpr.sources.count_files import read_count_matrix, write_count_matrix
+
+    names = ["s.1", "s1", "S1", "s1 ", " x", 'q"t', "a-b"]
+    arrays = spark.createDataFrame([("G1.1", list(range(7))), ("G2", [5] * 7)], "gene_id string, counts array<long>").repartition(2)
+    write_count_matrix(spark, arrays, names, str(tmp_path / "m"))
+    back = {(r["gene_id"], r["sample"]): r["count"] for r in read_count_matrix(spark, str(tmp_path / "m"), names).collect()}
+    assert back == {**{("G1.1", n): i for i, n in enumerate(names)}, **{("G2", n): 5 for n in names}}
+    with pytest.raises(ValueError):
+        read_count_matrix(spark, str(tmp_path / "m"), names[::-1])
