@@ -156,25 +156,33 @@ def hat_diagonal(w: np.ndarray, x: np.ndarray, ridge: float = 1e-6) -> np.ndarra
     return w * np.einsum("ij,gjk,ik->gi", x, ainv, x)
 
 
+#: Share of values trimmed at each end and the factor that makes the trimmed variance match the
+#: plain one for normal values, by the largest number of values that they apply to.
+TRIMMED_VARIANCE = ((3, 1 / 3, 2.04), (23, 1 / 4, 1.86), (math.inf, 1 / 8, 1.51))
+
+
+def trimmed_variance(q: np.ndarray, trim: float, scale: float) -> np.ndarray:
+    """Row variances that a few extreme values cannot move: trimmed mean of squared distances from the trimmed mean."""
+    return scale * trimmed_mean((q - trimmed_mean(q, trim)[:, None]) ** 2, trim)
+
+
 def robust_dispersion(y: np.ndarray, sf: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Moments dispersion from within-cell variances (cells of 3 or more samples), floored at 0.04."""
+    """Moments dispersion for Cook's distances, at least 0.04, from the largest trimmed variance of the
+    design cells with three samples or more (of all samples, if no cell has them).
+
+    An outlier must not raise the dispersion that it is measured by.
+    """
     q = y / sf
     mean = q.mean(axis=1)
-    labels = np.unique(cells)
-    big = [c for c in labels if (cells == c).sum() >= 3]
-    if big:
-        num = np.zeros(y.shape[0])
-        den = 0
-        for c in big:
-            sel = cells == c
-            num += q[:, sel].var(axis=1, ddof=1) * (sel.sum() - 1)
-            den += sel.sum() - 1
-        var = num / den
+    groups = [q[:, cells == c] for c in np.unique(cells)]
+    groups = [g for g in groups if g.shape[1] >= 3]
+    if groups:
+        rules = [next(rule[1:] for rule in TRIMMED_VARIANCE if g.shape[1] <= rule[0]) for g in groups]
+        var = np.max([trimmed_variance(g, *rule) for g, rule in zip(groups, rules)], axis=0)
     else:
-        var = q.var(axis=1, ddof=1)
-    xim = np.mean(1.0 / sf)
+        var = trimmed_variance(q, *TRIMMED_VARIANCE[-1][1:])
     with np.errstate(divide="ignore", invalid="ignore"):
-        d = (var - xim * mean) / mean**2
+        d = (var - mean) / mean**2
     return np.maximum(np.where(np.isfinite(d), d, 0.04), 0.04)
 
 
