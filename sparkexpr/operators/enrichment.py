@@ -150,24 +150,20 @@ def enrichment_curves(hits: DataFrame, n_ranked: int, pathways: DataFrame, n: in
 
 def _null_es(stats_abs: np.ndarray, size: int, n_perm: int, seed: int, first_perm: int = 0) -> np.ndarray:
     n = len(stats_abs)
-    out = np.empty(n_perm)
-    for p in range(n_perm):
-        rng = np.random.default_rng([seed, size, first_perm + p])
-        idx = np.sort(rng.choice(n, size=size, replace=False))
-        out[p] = _es_from_hits(stats_abs, idx, n)
-    return out
-
-
-def _es_from_hits(stats_abs: np.ndarray, idx: np.ndarray, n: int) -> float:
-    w = stats_abs[idx]
-    tot = w.sum()
-    w = w / tot if tot > 0 else np.full(len(idx), 1.0 / len(idx))
-    k = len(idx)
-    i = np.arange(1, k + 1)
-    top = np.cumsum(w) - (idx + 1 - i) / max(n - k, 1)
-    bottom = top - w
-    mt, mb = top.max(), bottom.min()
-    return float(mt if abs(mt) > abs(mb) else (mb if abs(mt) < abs(mb) else 0.0))
+    draws = [np.random.default_rng([seed, size, first_perm + p]).choice(n, size=size, replace=False) for p in range(n_perm)]
+    return _set_scores(stats_abs, np.array(draws))
+
+
+def _set_scores(stats_abs: np.ndarray, sets: np.ndarray) -> np.ndarray:
+    """Enrichment score of each row of ``sets``, the 0-based ranks of one gene set's members in any order."""
+    hits = np.sort(sets, axis=1)
+    n, k = len(stats_abs), hits.shape[1]
+    w = stats_abs[hits]
+    total = w.sum(axis=1, keepdims=True)
+    w = np.where(total > 0, w / np.where(total > 0, total, 1.0), 1.0 / k)
+    top = np.cumsum(w, axis=1) - (hits - np.arange(k)) / max(n - k, 1)
+    high, low = top.max(axis=1), (top - w).min(axis=1)
+    return np.where(np.abs(high) > np.abs(low), high, np.where(np.abs(high) < np.abs(low), low, 0.0))
 
 
 def ranked_vector(ranking: DataFrame) -> np.ndarray:
@@ -226,49 +222,40 @@ def _multilevel_p(stats_abs: np.ndarray, size: int, es: float, sample_size: int,
     """Multilevel splitting estimate of P(null ES >= es) for es > 0 (mirror the statistics for es < 0).
 
     Keeps ``sample_size`` random sets; each level raises the threshold to the
-    sample median and refreshes the lower half by member-swap moves that keep
-    ES above the threshold.  Returns ``(p, log2err)``, or NaNs when the random
+    sample median, refills the lower half from the upper and moves all sets by
+    member swaps that keep ES above the threshold.  Returns ``(p, log2err)``, or NaNs when the random
     sets never fall below ``es`` (the permutation estimate then stands).
     """
     n = len(stats_abs)
     rng = np.random.default_rng([seed, size, int(abs(es) * 1e9) % (2**31)])
-    sets = [np.sort(rng.choice(n, size=size, replace=False)) for _ in range(sample_size)]
-    vals = np.array([_es_from_hits(stats_abs, s, n) for s in sets])
-    log_p = 0.0
-    levels = 0
+    sets = np.array([rng.choice(n, size=size, replace=False) for _ in range(sample_size)])
+    vals = _set_scores(stats_abs, sets)
+    log_p, levels = 0.0, 0
     while True:
         thr = np.median(vals)
-        if thr >= es or not np.isfinite(thr):
-            break
-        keep = vals > thr
-        if keep.sum() == 0:
+        above = vals > thr
+        if thr >= es or not above.any():
             break
-        log_p += math.log(keep.mean())
+        log_p += math.log(above.mean())
         levels += 1
-        survivors = [s for s, k in zip(sets, keep) if k]
-        sv = vals[keep]
-        new_sets, new_vals = list(survivors), list(sv)
-        while len(new_sets) < sample_size:
-            j = int(rng.integers(len(survivors)))
-            cur, cur_v = survivors[j].copy(), sv[j]
-            for _ in range(size):
-                out_pos = int(rng.integers(size))
-                cand = int(rng.integers(n))
-                if cand in set(cur.tolist()):
-                    continue
-                trial = np.sort(np.r_[np.delete(cur, out_pos), cand])
-                tv = _es_from_hits(stats_abs, trial, n)
-                if tv > thr:
-                    cur, cur_v = trial, tv
-            new_sets.append(cur)
-            new_vals.append(cur_v)
-        sets, vals = new_sets, np.array(new_vals)
+        refill = np.flatnonzero(~above)
+        source = rng.choice(np.flatnonzero(above), size=len(refill))
+        sets[refill], vals[refill] = sets[source], vals[source]
+        # Every set moves, one member at a time, so copies drift apart and the whole sample stays random above the threshold.
+        rows = np.arange(sample_size)
+        for _ in range(size):
+            trial = sets.copy()
+            new = rng.integers(n, size=sample_size)
+            fresh = ~(sets == new[:, None]).any(axis=1)
+            trial[rows, rng.integers(size, size=sample_size)] = new
+            scores = _set_scores(stats_abs, trial)
+            moved = fresh & (scores > thr)
+            sets[moved], vals[moved] = trial[moved], scores[moved]
     if levels == 0:
         return float("nan"), float("nan")
     frac = max((vals >= es).mean(), 1.0 / (sample_size + 1))
-    p = math.exp(log_p) * frac
-    log2err = math.sqrt(levels / sample_size) / math.log(2)
-    return min(p, 1.0), log2err
+    log2err = math.sqrt((levels + (1 - frac) / frac) / sample_size) / math.log(2)
+    return min(math.exp(log_p) * frac, 1.0), log2err
 
 
 def refine_pvalues(spark: SparkSession, tested: DataFrame, stats_abs: np.ndarray, n_perm: int, sample_size: int = 101, seed: int = 1) -> DataFrame:

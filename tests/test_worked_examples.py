@@ -130,7 +130,7 @@ def test_permutation_null_is_exact_for_tiny_sets(spark):
     null = G._null_es(stats, 2, 2000, seed=7)
     from itertools import combinations
 
-    exact = [G._es_from_hits(stats, np.array(c), 6) for c in combinations(range(6), 2)]
+    exact = G._set_scores(stats, np.array(list(combinations(range(6), 2)))).tolist()
     assert abs(np.mean(np.array(null) >= 0.75) - np.mean(np.array(exact) >= 0.75)) < 0.05
 
 
