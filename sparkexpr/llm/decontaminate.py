@@ -4,7 +4,7 @@ Texts become templates: numbers, names and units turn into typed placeholders,
 other words into lower case.  Windows of template words are joined by hash.  A
 document holds a question if it has most of the question's windows close
 together and its slots are consistent: each value of the question stands for
-one value in the document.
+one value in that copy of it.
 """
 
 from __future__ import annotations
@@ -110,6 +110,49 @@ def _windows(table: DataFrame, id_column: str, words: int, chosen: np.ndarray |
     return rows.mapInArrow(_window_rows(id_column, words, chosen), schema)
 
 
+def consistent_copies(matches: list[dict], windows: int) -> Iterator[tuple[float, bool]]:
+    """Share of the question's windows and whether all values are the same, for each copy that ``matches`` may show.
+
+    Windows of one copy lie equally far from their places in the question, up
+    to words put in or left out.  So each distance starts a copy of its own,
+    and others join it as long as their values agree with it.
+    """
+    parts: dict[int, tuple[set, dict]] = {}
+    torn = set()
+    for match in matches:
+        shift = match["place"] - match["asked"]
+        asked, values = parts.setdefault(shift, (set(), {}))
+        asked.add(match["asked"])
+        for given, value in zip(match["given"], match["slots"]):
+            if values.setdefault(given, value) != value:
+                torn.add(shift)
+    whole = sorted(((shift, *part) for shift, part in parts.items() if shift not in torn), key=lambda part: (-len(part[1]), part[0]))
+    for start, first, given in whole:
+        asked, values = set(first), dict(given)
+        for _, more, others in sorted(whole, key=lambda part: (-len(part[1] - first), abs(part[0] - start))):
+            if not more <= asked and all(values.get(k, v) == v for k, v in others.items()):
+                asked |= more
+                values |= others
+        yield len(asked) / windows, all(k == v for k, v in values.items())
+
+
+def _copy_rows(similarity: float):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, share, same = [], [], []
+            for number, (matches, windows) in enumerate(zip(batch.column("matches"), batch.column("windows").to_pylist())):
+                held = [copy for copy in consistent_copies(matches.as_py(), windows) if copy[0] >= similarity]
+                if held:
+                    row.append(number)
+                    share.append(max(s for s, _ in held))
+                    same.append(any(s for _, s in held))
+            columns = [batch.column(c).take(pa.array(row, pa.int64())) for c in ("doc_id", "text_key", "item_id")]
+            columns += [pa.array(share, pa.float64()), pa.array(same, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "item_id", "share", "same_values"])
+
+    return rows
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Find the questions of ``benchmark (item_id, text)`` in ``docs (doc_id, text)``.
 
@@ -130,14 +173,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, simil
     # Blocks twice as long as the question, half overlapping: one of them holds any copy of it whole.
     half = F.floor(F.col("place") / (F.col("windows") + words))
     met = met.withColumn("block", F.explode(F.array(half, half - 1)))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "slots"))))
     groups = met.groupBy("doc_id", "text_key", "item_id", "item_key", "block").agg(
-        (F.count_distinct("asked") / F.first("windows")).alias("share"), pairs.alias("pairs")
+        F.first("windows").alias("windows"), F.collect_set(F.struct("asked", "place", "given", "slots")).alias("matches")
+    )
+    likely = groups.where(F.size(F.array_distinct("matches.asked")) / F.col("windows") >= similarity)
+    held = likely.select("doc_id", "text_key", "item_id", "windows", "matches").mapInArrow(
+        _copy_rows(similarity), "doc_id long, text_key long, item_id long, share double, same_values boolean"
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.given"))
-    held = groups.where((F.col("share") >= similarity) & consistent)
-    same = F.forall("pairs", lambda p: p["given"] == p["slots"])
-    return held.groupBy("doc_id", "text_key", "item_id").agg(F.max("share").alias("share"), F.max(same).alias("same_values"))
+    return held.groupBy("doc_id", "text_key", "item_id").agg(F.max("share").alias("share"), F.max("same_values").alias("same_values"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -49,3 +49,14 @@ def test_reworded_questions_are_found(spark, docs_of):
     assert got == {(0, 1): True, (1, 1): False}
     assert sorted(r.doc_id for r in decontaminate.remove_leaks(df, items).collect()) == [2, 3, 4, 5]
     assert decontaminate.benchmark_leaks(df, items.limit(0)).count() == 0
+
+
+def test_questions_that_repeat_their_own_wording_are_found(spark, docs_of):
+    # Questions and documents are made up for this test.
+    question = "On day 1 she ran 5 km and on day 2 she ran 7 km before lunch. How many km did she run in all on both days?"
+    variants = [question.replace("5", a).replace("7", b) for a, b in (("3", "8"), ("6", "4"))]
+    longer = question.replace("before lunch", "just before her lunch")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    df = docs_of([question, " ".join(variants), longer, question.replace("day 2", "day 1")])
+    got = {r.doc_id: r.same_values for r in decontaminate.benchmark_leaks(df, items, similarity=0.7).collect()}
+    assert got == {0: True, 1: False, 2: True, 3: False}
