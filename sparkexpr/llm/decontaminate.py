@@ -27,12 +27,22 @@ UNITS = (
     "gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
     "dollar dollars cent cents euro euros eur usd percent degree degrees mph kmh"
 ).split()
+#: Words that often open a sentence: capitalised, they are still no names.
+OPENERS = frozenset(
+    "a about after again all also although altogether an and another any are as assuming at because before below between both but by "
+    "calculate can compute consider could determine did do does during each either estimate even every explain few finally find first "
+    "for from given had has have he her here his how however i if in initially instead is it its just last later let many more most "
+    "my next no not now of on once one only or originally other our out over please second she should show similarly since so solve "
+    "some sometimes still such suppose than that the their them then there therefore these they third this those though through thus "
+    "to today together two under until up using was we were what when where whether which while who whose why with without "
+    "would write yesterday yet you your".split()
+)
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
 #: Starts with a plain set of characters, which lets the search skip all others.
 SLOT = re.compile(
     r"[0-9A-ZÀ-Þ](?:(?<=[0-9])(?P<digits>[0-9]*(?:[.,:/][0-9]+)*)(?:\s?(?P<unit>[%°€£$]|(?:"
     + "|".join(sorted(UNITS, key=len, reverse=True))
-    + r")\b))?|(?<=[^\W\d_] .|[,;] .)(?P<name>[^\W\d_A-ZÀ-Þ]+)\b)"
+    + r")\b))?|(?<![^\W_].)(?P<name>[^\W\d_A-ZÀ-Þ]+)\b)"
 )
 WORD = re.compile(r"[^\W_]+|[\x01\x02\x03]")
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
@@ -43,13 +53,16 @@ FILTER_BITS = 1 << 22
 def template(text: str | None) -> tuple[list[str], list[int], list[str]]:
     """Template words of a text, positions of the placeholders among them, and the values they replace.
 
-    A name is a capitalised word inside a sentence; a unit is a known word or
-    sign right after a number.
+    A name is any capitalised word that does not commonly open sentences,
+    wherever it stands, so that a text gives the same template in any
+    surroundings.  A unit is a known word or sign right after a number.
     """
     values: list[str] = []
 
     def replaced(match: re.Match) -> str:
         if match["name"]:
+            if match[0].lower() in OPENERS:
+                return match[0]
             values.append(match[0].lower())
             return f" {NAME} "
         values.append(match.string[match.start() : match.end("digits")])
@@ -162,7 +175,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, simil
     were changed).  Null texts and questions of fewer than ``words`` words
     match nothing.  Repeated rows count once.
     """
-    items = stage(_windows(benchmark, "item_id", words), "benchmark-windows")
+    # Also in lower case, for documents that write no capitals or only capitals.
+    text = F.col("text").cast("string")
+    questions = benchmark.select("item_id", F.explode(F.array_distinct(F.array(text, F.lower(text)))).alias("text"))
+    items = stage(_windows(questions, "item_id", words), "benchmark-windows")
     low = items.select(F.col("window").bitwiseAND(FILTER_BITS - 1).alias("low")).distinct().toPandas()["low"].to_numpy(dtype=np.int64)
     bits = np.zeros(FILTER_BITS, dtype=np.uint8)
     bits[low] = 1

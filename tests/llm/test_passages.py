@@ -60,3 +60,12 @@ def test_questions_that_repeat_their_own_wording_are_found(spark, docs_of):
     df = docs_of([question, " ".join(variants), longer, question.replace("day 2", "day 1")])
     got = {r.doc_id: r.same_values for r in decontaminate.benchmark_leaks(df, items, similarity=0.7).collect()}
     assert got == {0: True, 1: False, 2: True, 3: False}
+
+
+def test_names_at_the_start_of_sentences_may_change(spark, docs_of):
+    # Questions and documents are made up for this test.
+    question = "Anna has 12 apples. Anna gives 5 to her brother. How many apples does Anna have?"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    df = docs_of([question.replace("Anna", "Peter"), f"Exercise:\n{question}", question.lower(), question.upper(), question.replace("Anna gives", "Peter gives")])
+    got = {r.doc_id: r.same_values for r in decontaminate.benchmark_leaks(df, items).collect()}
+    assert got == {0: False, 1: True, 2: True, 3: True}
