@@ -28,6 +28,7 @@ SEED = 16
 REACH = MIN_WORDS - SEED
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 CONTEXT = "doc_id long, text_key long, at long, seed long, right binary, left binary"
+FOUND = [("start", pa.int64()), ("end", pa.int64()), ("first_doc_id", pa.int64()), ("kept", pa.bool_())]
 SUFFIX = ["doc_id", "text_key", "at", "seed", "right", "left"]
 
 
@@ -124,58 +125,94 @@ def _equal_words(contexts: np.ndarray) -> np.ndarray:
 
 
 def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each suffix of a sorted partition with the one before it.
-
-    Yields a row for either side of each match of ``MIN_WORDS`` words or more,
-    and, with null ``start``, the partition's first and last suffix, which have
-    neighbours in other partitions.
+    """Compare each suffix of a sorted partition with the one before it and with the earliest place of its run.
+
+    A run goes on as long as its suffixes share ``MIN_WORDS`` words or more with
+    the earliest place (smallest document, text and position) seen in it.  Yields
+    a row for either side of each match; ``kept`` is false on the side that
+    repeats the other, earlier one.  Rows with null ``start`` are the suffixes
+    that have to meet those of other partitions: the first, the last, and the
+    earliest places of the first and the last run.
     """
-    held, seen = None, False
+    held, opening = None, True
     for batch in batches:
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        # Before the new rows stand the earliest place of the open run and the last suffix.
+        before = 0 if held is None else 1
+        table = pa.Table.from_batches([batch] if held is None else [*held, batch]).combine_chunks()
         right, left = (
             np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=">u4").reshape(-1, REACH) for c in ("right", "left")
         )
-        names = pd.DataFrame({c: table.column(c).to_pandas(integer_object_nulls=True) for c in ("doc_id", "text_key", "at")})
-        seed, at = table.column("seed").to_numpy(), table.column("at").to_numpy()
-        ahead, behind = _equal_words(right), _equal_words(left)
-        itself = (names.iloc[1:].reset_index(drop=True).fillna(-1) == names.iloc[:-1].reset_index(drop=True).fillna(-1)).all(axis=1).to_numpy()
-        found = np.flatnonzero((seed[1:] == seed[:-1]) & (ahead + behind + SEED >= MIN_WORDS) & ~itself)
-        rows = np.concatenate([found, found + 1])
-        starts, ends = at[rows] - np.tile(behind[found], 2), at[rows] + SEED + np.tile(ahead[found], 2)
-        edges = [] if seen else [0]
-        rows = np.concatenate([rows, edges]).astype(np.int64)
-        nothing = pa.nulls(len(edges), pa.int64())
-        out = table.take(pa.array(rows)).combine_chunks()
-        yield from out.append_column("start", pa.chunked_array([pa.array(starts, pa.int64()), nothing])).append_column(
-            "end", pa.chunked_array([pa.array(ends, pa.int64()), nothing])
-        ).combine_chunks().to_batches()
-        held, seen = batch.slice(batch.num_rows - 1), True
+        docs, seed, at = table.column("doc_id").to_pylist(), table.column("seed").to_pylist(), table.column("at").to_numpy()
+        places = [(d is not None, d or 0, k, a) for d, k, a in zip(docs, table.column("text_key").to_pylist(), at.tolist())]
+        ahead, behind = _equal_words(right).tolist(), _equal_words(left).tolist()
+        edges, matches, earliest, shared, shown = [] if before else [0], [], 0, None, set()
+
+        def match(one: int, other: int, words: tuple[int, int], sides: int = 2) -> None:
+            first, later = (one, other) if places[one] < places[other] else (other, one)
+            matches.extend([(later, *words, first, False), (first, *words, first, True)][:sides])
+
+        for i in range(before + 1, table.num_rows):
+            near = (ahead[i - 1], behind[i - 1])
+            alike = seed[i] == seed[i - 1]
+            if alike and sum(near) + SEED >= MIN_WORDS and places[i] != places[i - 1]:
+                match(i - 1, i, near)
+            if earliest == i - 1:
+                shared = near
+            elif alike and (shared is None or near != (REACH, REACH)):
+                pair = [earliest, i]
+                shared = (int(_equal_words(right[pair])[0]), int(_equal_words(left[pair])[0]))
+            if seed[i] != seed[earliest] or sum(shared) + SEED < MIN_WORDS:
+                edges += [earliest] if opening else []
+                earliest, opening, shown = i, False, set()
+            elif places[i] != places[earliest]:
+                if earliest != i - 1:
+                    match(earliest, i, shared, 1 if shared in shown and places[earliest] < places[i] else 2)
+                    shown.add(shared)
+                if places[i] < places[earliest]:
+                    earliest, shown = i, set()
+        rows, further, back, firsts, kept = (list(x) for x in zip(*matches)) if matches else ([], [], [], [], [])
+        starts, ends = at[rows] - np.array(back, np.int64) if rows else [], at[rows] + SEED + np.array(further, np.int64) if rows else []
+        yield from _match_rows(table, rows, starts, ends, [docs[f] for f in firsts], kept)
+        yield from _match_rows(table, edges)
+        held = [_row(table, earliest), _row(table, table.num_rows - 1)]
     if held is not None:
-        nothing = pa.nulls(1, pa.int64())
-        yield pa.RecordBatch.from_arrays([*held.columns, nothing, nothing], names=[*SUFFIX, "start", "end"])
+        yield from _match_rows(pa.Table.from_batches(held), [0, 1])
+
+
+def _row(table: pa.Table, row: int) -> pa.RecordBatch:
+    return table.take(pa.array([row])).combine_chunks().to_batches()[0]
+
+
+def _match_rows(table: pa.Table, rows: list, *found: list) -> list[pa.RecordBatch]:
+    """``rows`` of ``table`` with the columns ``found``, or nulls in their place."""
+    out = table.take(pa.array(rows, pa.int64())).combine_chunks()
+    for i, (name, kind) in enumerate(FOUND):
+        out = out.append_column(name, pa.array(found[i], kind) if found else pa.nulls(len(rows), kind))
+    return out.combine_chunks().to_batches()
 
 
 def _matches(contexts: DataFrame, near: str, far: str) -> DataFrame:
     """Matches of neighbours among ``contexts`` in the order of seed, ``near`` words and ``far`` words."""
     order = ["seed", near, far, "doc_id", "text_key", "at"]
-    compared = contexts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbour_matches, f"{CONTEXT}, start long, end long")
+    schema = f"{CONTEXT}, start long, end long, first_doc_id long, kept boolean"
+    compared = contexts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbour_matches, schema)
     compared = stage(compared.withColumns({c: F.when(F.col("start").isNull(), F.col(c)) for c in ("right", "left")}), "neighbours")
-    # Two suffixes for each partition: they meet their neighbours here.
+    # At most four suffixes for each partition: they meet their neighbours here.
     borders = compared.where("start is null").select(*SUFFIX).repartition(1).sortWithinPartitions(*order)
-    across = borders.mapInArrow(_neighbour_matches, f"{CONTEXT}, start long, end long")
-    columns = ["doc_id", "text_key", "at", "seed", "start", "end"]
+    across = borders.mapInArrow(_neighbour_matches, schema)
+    columns = ["doc_id", "text_key", "start", "end", "first_doc_id", "kept"]
     return stage(compared.select(*columns).unionByName(across.select(*columns)).where("start is not null").distinct(), "matches")
 
 
 def repeat_spans(docs: DataFrame) -> DataFrame:
-    """Word spans of ``docs (doc_id, text)`` that also occur elsewhere, one row per suffix that shows it.
+    """Word spans of ``docs (doc_id, text)`` that also occur elsewhere.
 
     Returns ``doc_id, text_key`` (hash of the text), ``start, end`` (words),
-    ``first_doc_id`` (smallest document with that seed in a match) and
-    ``kept``, true where the span is that first occurrence.
+    ``first_doc_id`` (the smaller document of the two that share the span) and
+    ``kept``, false where the other one holds the whole span earlier.  A span
+    can have rows of both kinds.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     texts = texts.withColumn("text_key", F.xxhash64("text"))
@@ -188,13 +225,7 @@ def repeat_spans(docs: DataFrame) -> DataFrame:
     contexts = stage(chosen.select("doc_id", "text_key", "text", "wanted").mapInArrow(_context_rows, CONTEXT), "suffix-contexts")
 
     # Sorted onwards from the seed, then backwards: the longest match may lie on either side.
-    matches = _matches(contexts, "right", "left").unionByName(_matches(contexts, "left", "right"))
-
-    place = F.struct("doc_id", "text_key", "at")
-    first = stage(matches.groupBy("seed").agg(F.min(place).alias("first")), "first-places")
-    return matches.join(first, "seed").select(
-        "doc_id", "text_key", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first").eqNullSafe(place).alias("kept")
-    )
+    return _matches(contexts, "right", "left").unionByName(_matches(contexts, "left", "right"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -224,13 +255,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
 
 
-def cut_words(text: str, removed: list, kept: list) -> str:
-    """``text`` without the words in ``removed`` spans, except those in ``kept`` spans."""
+def cut_words(text: str, removed: list) -> str:
+    """``text`` without the words in ``removed`` spans."""
     words = [m.span() for m in re.finditer(r"\S+", text)]
     gone = np.zeros(len(words) + 1, dtype=bool)
-    for spans, value in ((removed, True), (kept, False)):
-        for start, end in spans:
-            gone[start:end] = value
+    for start, end in removed:
+        gone[start:end] = True
     turns = np.flatnonzero(np.diff(gone, prepend=False))
     out, at = [], 0
     for start, end in zip(turns[::2], turns[1::2]):
@@ -242,23 +272,21 @@ def cut_words(text: str, removed: list, kept: list) -> str:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without later occurrences of repeated passages.
 
-    The first occurrence of each passage (smallest ``doc_id``) stays.  Words
-    next to it that are the first occurrence of another passage stay too, so
-    nothing is lost from all documents.  Documents without repeats are
+    Only words that an earlier place (smaller ``doc_id``, or further up in the
+    same text) holds in the same passage are cut.  The earliest place of each
+    word stays, so nothing is lost from all documents.  Documents without repeats are
     untouched; one left without words is dropped.  All columns are kept.
     """
 
     @F.pandas_udf("string")
-    def cut(text: pd.Series, removed: pd.Series, kept: pd.Series) -> pd.Series:
-        return pd.Series([t if r is None or not len(r) else cut_words(t, [(x["start"], x["end"]) for x in r], [(x["start"], x["end"]) for x in k]) for t, r, k in zip(text, removed, kept)], dtype=object)
+    def cut(text: pd.Series, removed: pd.Series) -> pd.Series:
+        return pd.Series([cut_words(t, [(x["start"], x["end"]) for x in r]) for t, r in zip(text, removed)], dtype=object)
 
-    span = F.struct("start", "end")
-    spans = repeat_spans(docs).groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k")).agg(
-        F.collect_set(F.when(~F.col("kept"), span)).alias("removed"), F.collect_set(F.when(F.col("kept"), span)).alias("kept")
-    )
+    spans = repeat_spans(docs).where(~F.col("kept")).groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k"))
+    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("key"))
-    joined = rows.join(spans.where(F.size("removed") > 0), (F.col("key") == F.col("k")) & F.col("id").eqNullSafe(F.col("d")), "left")
+    joined = rows.join(spans, (F.col("key") == F.col("k")) & F.col("id").eqNullSafe(F.col("d")), "left")
     whole = joined.where("removed is null").select("row.*")
-    shorter = joined.where("removed is not null").select("row", cut("row.text", "removed", "kept").alias("left"))
+    shorter = joined.where("removed is not null").select("row", cut("row.text", "removed").alias("left"))
     shorter = shorter.where(F.col("left").rlike(r"\S")).select(F.col("row").withField("text", F.col("left")).alias("row")).select("row.*")
     return whole.unionByName(shorter)

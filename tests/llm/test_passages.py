@@ -37,6 +37,26 @@ def test_later_copies_are_cut_and_other_columns_stay(docs_of):
     assert 2 not in rows and rows[3].text is None and rows[4].removed == "e"
 
 
+def test_no_passage_vanishes_from_all_documents(docs_of):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(40):  # two passages, each in two documents, before the same notice
+        notice = words(rng, 30)
+        for passage in (words(rng, 45), words(rng, 45)):
+            texts += [words(rng, 5) + passage + notice + words(rng, 5) for _ in range(2)]
+    left = {r.doc_id: r.text.split() for r in repeats.remove_repeats(docs_of([" ".join(t) for t in texts])).collect()}
+    assert {w for t in left.values() for w in t} == {w for t in texts for w in t}
+    assert all(len(left[i]) == 10 for i in range(1, len(texts), 2))
+
+
+def test_one_copy_of_a_passage_stays_in_any_order_of_documents(docs_of):
+    rng = random.Random(6)
+    shared = words(rng, 60)
+    texts = [words(rng, 20) + shared + words(rng, 20) for _ in range(30)]
+    left = {r.doc_id: r.text.split() for r in repeats.remove_repeats(docs_of([" ".join(t) for t in texts]).repartition(7)).collect()}
+    assert left == {i: t if i == 0 else t[:20] + t[80:] for i, t in enumerate(texts)}
+
+
 def test_reworded_questions_are_found(spark, docs_of):
     # Questions and documents are made up for this test.
     question = "Yesterday Anna bought 12 apples for 3 dollars each and then Anna sold 12 apples again. How much did she pay in all?"
