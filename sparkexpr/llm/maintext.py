@@ -31,6 +31,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SILENT = set("script style noscript template title textarea select button iframe object svg math canvas audio video head".split())
 #: Elements whose content the parser takes as it is, up to their end tag.
 RAW = set("script style noscript template title textarea iframe".split())
+#: Start tags that may stand in a head; any other one ends it, as text does.
+IN_HEAD = set("html head base link meta title script style noscript template".split())
 #: Start tags that end an open element of these names, and the containers that keep it open.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -49,6 +51,10 @@ BESIDE_WORDS = set(
     "pager pagination popup promo promotion recommended related reply replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe tags toolbar widget".split()
 )
+#: Words of names that describe a layout, such as "with-sidebar", and not the element itself.
+LAYOUT_WORDS = {"has", "no", "with", "without"}
+#: Topics that blogs add to an article's class names.
+TOPICS = re.compile(r"\b(?:category|tag)-[^\s\"'>]+", re.I)
 MAIN_WORDS = set("article articlebody body content entry main post story text".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*>)|<[!?/][^>]*>", re.S
@@ -115,8 +121,14 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
                 break
         return 0
 
+    def leave_head() -> None:
+        if blocks[stack[-1]].tag == "head":
+            close(len(stack) - 1)
+
     def add(text: str) -> None:
         if text:
+            if not text.isspace():
+                leave_head()
             text = unescape(text) if "&" in text else text
             held.append(text)
             block, letters = blocks[stack[-1]], len(text)
@@ -136,6 +148,8 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
             elif tag not in INLINE and (depth := open_depth({tag}, set())):
                 close(depth)
             continue
+        if tag not in IN_HEAD:
+            leave_head()
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -159,7 +173,7 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
         flush()
         if tag in VOID:
             continue
-        rest = match["rest"]
+        rest = TOPICS.sub("", match["rest"]) if tag in MAIN else match["rest"]
         found = {w.lower() for groups in NAMES.findall(rest) for w in CAMEL.findall(" ".join(groups))} if "=" in rest else set()
         blocks.append(Block(tag, stack[-1], found, bool(HIDDEN.search(" " + rest)) if len(rest) > 6 else False))
         stack.append(len(blocks) - 1)
@@ -168,13 +182,26 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     return blocks, runs
 
 
+def main_regions(blocks: list[Block]) -> list[bool]:
+    """Which blocks mark the page's main region: main elements, and articles that are no comments, teasers or the like.
+
+    Those are known by their own name or that of an element around them.
+    """
+    beside, regions = [], []
+    for block in blocks:
+        named = block.tag not in ("html", "body", "main") and bool(block.words & BESIDE_WORDS) and not block.words & LAYOUT_WORDS
+        beside.append(named or (block.parent >= 0 and beside[block.parent]))
+        regions.append(block.tag == "main" or (block.tag == "article" and not beside[-1]))
+    return regions
+
+
 def features(blocks: list[Block], landmarks: bool = True) -> list[dict[str, float]]:
     """Features of each block; without ``landmarks``, as if the page had no article or main element."""
-    count = len(blocks)
+    count, main = len(blocks), main_regions(blocks)
     inside, leads = [False] * count, [False] * count
     letters, linked = [b.letters for b in blocks], [b.linked for b in blocks]
     for i, block in enumerate(blocks):
-        inside[i] = landmarks and (block.tag in MAIN or (block.parent >= 0 and inside[block.parent]))
+        inside[i] = landmarks and (main[i] or (block.parent >= 0 and inside[block.parent]))
     for i in range(count - 1, 0, -1):
         parent = blocks[i].parent
         letters[parent] += letters[i]
@@ -183,13 +210,13 @@ def features(blocks: list[Block], landmarks: bool = True) -> list[dict[str, floa
     out = []
     for i, block in enumerate(blocks):
         f = {"bias": 1.0}
-        if landmarks and block.tag in MAIN:
+        if landmarks and main[i]:
             f["tag main"] = 1.0
         if block.tag in ASIDE:
             f["tag aside"] = 1.0
         if block.tag == "header" and not inside[i]:
             f["tag header"] = 1.0
-        if block.tag not in ("html", "body") and not block.tag in MAIN:
+        if block.tag not in ("html", "body") and not main[i]:
             if block.words & BESIDE_WORDS:
                 f["words beside"] = 1.0
             elif block.words & MAIN_WORDS:
@@ -240,9 +267,9 @@ def _odds(weights: dict[str, float], rows: list[dict[str, float]]) -> list[float
 
 def landmark_labels(blocks: list[Block]) -> list[int]:
     """Labels that a page's author gave: 1 for blocks in or around its article or main element, without asides."""
-    labels = [0] * len(blocks)
+    labels, main = [0] * len(blocks), main_regions(blocks)
     for i, block in enumerate(blocks):
-        inside = block.tag in MAIN or (block.parent >= 0 and labels[block.parent] == 1)
+        inside = main[i] or (block.parent >= 0 and labels[block.parent] == 1)
         labels[i] = int(inside and block.tag not in ASIDE and not block.words & BESIDE_WORDS)
     for i in range(len(blocks) - 1, 0, -1):
         if labels[i]:
@@ -260,7 +287,7 @@ def fit_weights(pages: list[str], rounds: int = 20, rate: float = 0.5, pull: flo
     cases = []
     for html in pages:
         blocks, _ = parse(html)
-        if any(b.tag in MAIN for b in blocks):
+        if any(main_regions(blocks)):
             labels, parents = landmark_labels(blocks), [b.parent for b in blocks]
             cases += [(parents, features(blocks, marks), labels) for marks in (True, False)]
     weights = dict(PRIOR)

@@ -51,3 +51,18 @@ def test_article_without_the_rest(spark):
     want = "Title & more\nFirst line, with a long second part of prose, and so on and on and on until it ends.\nNext."
     assert got[1].text == want and got[2].text == want and got[1].n_chars == len(want)
     assert [got[i].text for i in (3, 4, 5)] == ["", "", ""]
+
+
+def test_articles_of_pages_without_head_end_or_article_element():
+    # The pages are made up for this test.
+    prose = "The river rose in the night, and by the morning the lower fields were under water, as the old miller had said."
+    story = f"<p>{prose}</p>" * 4
+    comments = "".join(f'<article class="comment-body"><p>I saw it too, number {i}, and it was quite a sight, believe me, for all of us there.</p></article>' for i in range(3))
+    pages = [
+        f"<html><head><title>River</title><meta charset=utf-8><body><article>{story}</article></body></html>",
+        f"<head><title>River</title><div class=story>{story}</div>",
+        f'<html><head></head><body><div class="story">{story}</div><section id="comments">{comments}</section></body></html>',
+        f'<html><head></head><body><div class="content-with-sidebar"><article class="post tag-social">{story}</article></div></body></html>',
+    ]
+    for page in pages:
+        assert maintext.main_text(page, maintext.PRIOR) == "\n".join([prose] * 4)
