@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences by identifier, as their licences write them.
+#: Known licence sentences by identifier, as their licences write them; texts are split at semicolons and colons too.
 SENTENCES = (
     ("apache-licensed", "Licensed under the Apache License, Version 2.0"),
     ("apache-licensed", 'Licensed under the Apache License, Version 2.0 (the "License")'),
@@ -38,10 +38,11 @@ SENTENCES = (
     ("gpl3-licensed", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl3-licensed", "Licensed under the GNU General Public License, version 3"),
     (
-        "gpl2-later",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+        "gpl-terms",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation",
     ),
+    ("gpl2-later", "either version 2 of the License, or (at your option) any later version"),
     (
         "gpl3-later",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
@@ -80,7 +81,7 @@ RULES = (
     ("MIT", "mit-grant mit-condition"),
     ("ISC", "isc-grant"),
     ("GPL-3.0", "gpl3-licensed"),
-    ("GPL-2.0-or-later", "gpl2-later"),
+    ("GPL-2.0-or-later", "gpl-terms gpl2-later"),
     ("GPL-3.0-or-later", "gpl3-later"),
     ("BSD-2-Clause", "bsd-redistribution bsd-source bsd-binary"),
     ("BSD-3-Clause", "bsd-redistribution bsd-source bsd-binary bsd-endorse"),
@@ -91,7 +92,7 @@ RULES = (
     ("CC-BY-4.0", "cc-by-4"),
 )
 #: Every known sentence holds one of these; other texts need no sentence work.
-HINT = "(?i)licen[cs]|redistribut|permission"
+HINT = "(?i)licen[cs]|redistribut|permission|unencumbered"
 SENTENCE_END = r"[.;:!?]+(?=\s|$)"
 
 

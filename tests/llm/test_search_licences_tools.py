@@ -1,6 +1,7 @@
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sparkexpr.llm import licences, neighbours, toolcalls
 
@@ -37,6 +38,21 @@ def test_licence_rules(docs_of):
     assert got == {0: ["MIT"], 1: ["Apache-2.0"]}
 
 
+def test_every_known_sentence_and_rule_is_found_alone(docs_of):
+    known = [f"{sentence}." for _, sentence in licences.SENTENCES]
+    hinted = docs_of(known).where(F.col("text").rlike(licences.HINT))
+    found = hinted.select("doc_id", licences._identifiers(F.col("text"), licences.SENTENCE_END).alias("found")).collect()
+    assert {r.doc_id: r.found.split() for r in found} == {i: [name] for i, (name, _) in enumerate(licences.SENTENCES)}
+    sentences = dict(licences.SENTENCES)
+    texts = [". ".join(sentences[name] for name in sequence.split()) for _, sequence in licences.RULES]
+    texts.append(
+        "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License\n"
+        "as published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version."
+    )
+    got = {r.doc_id: r.licences for r in licences.scan_licences(docs_of(texts)).collect()}
+    assert got == {i: [name] for i, name in enumerate([*(name for name, _ in licences.RULES), "GPL-2.0-or-later"])}
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     # Calls, results and tools are made up for this test.
     calls = spark.createDataFrame(
