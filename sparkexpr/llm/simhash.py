@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkexpr.llm.components import connected_components
@@ -94,15 +94,20 @@ def segment_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(own, axis=1), np.concatenate(wide, axis=1)
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and the fingerprint (``bits``, a signed long) of each row."""
+def fingerprint_bits(text: Column, words: int = 3) -> Column:
+    """Fingerprint of each text as a signed long."""
 
     @F.pandas_udf("long")
     def bits(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(np.array([fingerprint(t, words) for t in batch], dtype=np.uint64).view(np.int64))
 
-    return docs.select("doc_id", bits(F.col("text").cast("string")).alias("bits"))
+    return bits(text.cast("string"))
+
+
+def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
+    """``doc_id`` and the fingerprint (``bits``, a signed long) of each row."""
+    return docs.select("doc_id", fingerprint_bits(F.col("text"), words).alias("bits"))
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -122,6 +127,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return met.select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``doc_id, bits``, the group's ``root`` and its smallest ``doc_id`` as ``component_id``, for each row."""
+    prints = stage(fingerprints(docs, words), "fingerprints")
+    distinct = stage(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(distinct.select("bits"), max_bits))
+    labelled = distinct.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = labelled.join(smallest, "root").select("bits", "root", "component_id")
+    return prints.join(groups, "bits").select("doc_id", "bits", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -132,13 +148,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     an empty one; texts without words share the zero fingerprint.  Rows with a
     null ``doc_id`` are kept and never name a group that has another id.
     """
-    prints = stage(fingerprints(docs, words), "fingerprints")
-    distinct = stage(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct.select("bits"), max_bits))
-    labelled = distinct.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
-    smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = labelled.join(smallest, "root").select("bits", "component_id")
-    return prints.join(groups, "bits").select(
+    return _grouped(docs, words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -146,13 +156,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest ``doc_id``; all columns are kept.
 
-    Of rows that repeat a ``doc_id`` one stays.  Rows without a ``doc_id`` stay.
+    Of a group's rows that repeat that ``doc_id`` one stays.  Rows without a ``doc_id`` stay.
     """
-    groups = stage(near_duplicates(docs, words, max_bits).where("doc_id is not null").select("doc_id", "component_id"), "groups")
+    groups = stage(_grouped(docs, words, max_bits).where("doc_id is not null"), "groups")
     kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
     repeated = stage(repeated, "repeated-ids")
     once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    # Texts under one id can belong to different groups, so these rows are told apart by fingerprint.
+    firsts = groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").select(F.col("doc_id").alias("d"), F.col("bits").alias("b"), "root").distinct()
+    rows = docs.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), fingerprint_bits(F.col("text"), words).alias("bits"))
+    first = rows.join(firsts, (F.col("id") == F.col("d")) & (F.col("bits") == F.col("b"))).dropDuplicates(["id", "root"])
+    return once.unionByName(first.select("row.*"))

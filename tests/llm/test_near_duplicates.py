@@ -41,3 +41,10 @@ def test_odd_rows(docs_of):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
     kept = simhash.drop_near_duplicates(df.unionByName(df), 3, 3)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 5]
+
+
+def test_each_group_keeps_a_row_if_an_id_has_several_texts(spark):
+    a, b, c = "the old mill by the river", "seven ships left port at dawn", "nobody counts sheep in winter"
+    rows = [(2, a), (5, a), (5, b), (5, b), (5, c), (7, b), (8, c)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(2, a), (5, b), (5, c)])
