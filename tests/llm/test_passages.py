@@ -42,7 +42,7 @@ def test_no_passage_vanishes_from_all_documents(docs_of):
     texts = []
     for _ in range(40):  # two passages, each in two documents, before the same notice
         notice = words(rng, 30)
-        for passage in (words(rng, 45), words(rng, 45)):
+        for passage in (words(rng, 25), words(rng, 25)):
             texts += [words(rng, 5) + passage + notice + words(rng, 5) for _ in range(2)]
     left = {r.doc_id: r.text.split() for r in repeats.remove_repeats(docs_of([" ".join(t) for t in texts])).collect()}
     assert {w for t in left.values() for w in t} == {w for t in texts for w in t}
