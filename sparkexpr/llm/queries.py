@@ -11,12 +11,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkexpr.llm import decontaminate, language, licences, maintext, neighbours, packing, repeats, sharding, simhash
+from sparkexpr.llm import (
+    decontaminate,
+    filter_audit,
+    infill,
+    language,
+    licences,
+    maintext,
+    neighbours,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    token_store,
+)
+from sparkexpr.session import new_output_dir
 from sparkexpr.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +88,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted")
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per source, and how many good and toxic documents go with it."""
+    faults = filter_audit.document_faults(read_table(spark, data_dir, "documents"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
+    return filter_audit.removal_audit(faults.join(labels, "doc_id", "left"), lost=["good_lost", "toxic_lost"])
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the output and of the text restored from it."""
+    cut = infill.fill_in_middle(read_table(spark, data_dir, "documents"))
+    digests = {"output_sha256": F.col("output"), "restored_sha256": infill.restored_text(F.col("output"), F.col("form"))}
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", *(F.sha2(text.cast("binary"), 256).alias(c) for c, text in digests.items())
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary token shards and look each one up again by its id."""
+    docs, folder = read_table(spark, data_dir, "documents"), new_output_dir(spark, "token-store")
+    token_store.write_token_store(docs, tokenizer_path("word_bpe_49k.json"), folder)
+    found = token_store.read_tokens(docs, folder)
+    return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
