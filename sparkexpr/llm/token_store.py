@@ -2,11 +2,12 @@
 
 A store is a folder:
 
-* ``ids/``: shards, each the little-endian unsigned 32-bit ids of its documents
-  one after the other, without header or padding, so that a trainer can map them
-  into memory.  Documents lie in ascending order of their id, across shards too.
+* ``ids/``: shards, each the little-endian unsigned ids of its documents one after
+  the other, without header or padding, so that a trainer can map them into
+  memory.  An id takes two bytes if the whole vocabulary fits, else four.
+  Documents lie in ascending order of their id, across shards too.
 * ``shards/``: Parquet, one row per shard: ``shard, file, first`` (ids in all
-  shards before it).
+  shards before it), ``width`` (bytes of an id).
 * ``index/``: Parquet, one row per part of the index.
 
 The index stores no keys.  A key's hash names its part; there, a perfect hash
@@ -17,6 +18,7 @@ its fingerprint, but for one in four thousand million.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
@@ -25,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
 from pyarrow import fs
@@ -42,42 +45,60 @@ ROOM = 2
 #: Bytes of ids returned together; a longer document is returned alone.
 RUN_BYTES = 8 << 20
 
-BLANKS = str.maketrans("\t\n\r", "   ")
-
-
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(folder if re.match(r"\w+:/", folder) else os.path.abspath(folder))
 
 
-class WordEncoder(dict):
-    """Texts to little-endian ids, remembering the ids of words.
+class WordEncoder:
+    """Texts to ids, remembering the ids of words.
 
-    If a vocabulary drops white space, words never share a token, and each
-    distinct word is encoded once.  With other vocabularies, texts are encoded
-    as they stand.
+    If a vocabulary drops white space, words never share a token, and a word is
+    encoded only when it is new.  With other vocabularies, texts are encoded as
+    they stand.
     """
 
-    def __init__(self, path: str, end_id: int, remembered: int = 1_000_000):
-        self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.by_word = self.encode(" a  b\n\t\r") == self.encode("a") + self.encode("b")
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= 64:
-            if len(self) >= self.remembered:
-                self.clear()
-            self[word] = ids
+    def __init__(self, path: str, end_id: int, remembered: int = 500_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer, self.remembered, self.known = Tokenizer.from_file(path), remembered, {}
+        largest = max(end_id, self.tokenizer.get_vocab_size() - 1)
+        self.kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        self.end = np.array([end_id], self.kind).tobytes()
+        apart, alone, other = self._encode([" a  b\n\t\r", "a", "b"])
+        self.by_word = apart == alone + other
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.kind).tobytes() for e in encodings]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        new = [w for w in words if w not in self.known]
+        found = dict(zip(new, self._encode(new)))
+        ids = [found[w] if w in found else self.known[w] for w in words]
+        if len(self.known) + len(found) > self.remembered:
+            self.known = {}
+        self.known.update((w, i) for w, i in found.items() if len(w) <= 64)
         return ids
 
-    def __call__(self, text: str) -> bytes:
+    def __call__(self, texts: pa.Array) -> tuple[memoryview, np.ndarray]:
+        """Ids of all texts, each with the end id, in one buffer, and the number of ids of each."""
         if not self.by_word:
-            return self.encode(text) + self.end
-        return b"".join([*map(self.__getitem__, text.translate(BLANKS).split(" ")), self.end])
+            ids = [i + self.end for i in self._encode(texts.to_pylist())]
+            return memoryview(b"".join(ids)), np.array([len(i) for i in ids], np.int64) // self.kind.itemsize
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = pa.array([*self._words(words.dictionary.to_pylist()), self.end], pa.large_binary())
+        after = np.cumsum(pc.list_value_length(split).to_numpy())
+        order = np.insert(words.indices.to_numpy(), after, len(ids) - 1)
+        placed = ids.take(pa.array(order))
+        bounds = np.frombuffer(placed.buffers()[1], np.int64)[np.concatenate([[0], after + np.arange(1, len(after) + 1)])]
+        return memoryview(placed.buffers()[2]), np.diff(bounds) // self.kind.itemsize
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that its words stay known."""
+    return WordEncoder(path, end_id)
 
 
 def _mixed(keys: np.ndarray, level: int) -> np.ndarray:
@@ -174,32 +195,30 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     enter the tables, so a task can be lost and run again.
     """
 
+    names = ["doc_id", "shard", "file", "width", "place", "length"]
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, place = WordEncoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
+        encode, shard, place = _encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
         files, root = _file_system(folder)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:8]}.bin"
         files.create_dir(f"{root}/ids")
         with files.open_output_stream(f"{root}/ids/{name}") as out:
             for batch in batches:
-                lengths = []
-                for text in batch.column("text"):
-                    ids = encode(text.as_py())
-                    out.write(ids)
-                    lengths.append(len(ids) // 4)
-                length = np.array(lengths, np.int64)
+                ids, length = encode(batch.column("text"))
+                out.write(ids)
                 places = place + np.cumsum(length) - length
                 place += int(length.sum())
-                columns = [batch.column("doc_id"), *map(pa.array, (np.full(len(length), shard), [name] * len(length), places, length))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shard", "file", "place", "length"])
+                same = [np.full(len(length), shard), [name] * len(length), np.full(len(length), encode.kind.itemsize)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, (*same, places, length))], names=names)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     # The text's hash lets rows with one id spread over several shards.
     order = ["doc_id", F.xxhash64("text"), "text"]
     ordered = texts.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
-    placed = stage(ordered.mapInArrow(write, "doc_id long, shard long, file string, place long, length long"), "token-places")
+    placed = stage(ordered.mapInArrow(write, "doc_id long, shard long, file string, width long, place long, length long"), "token-places")
 
-    shards = placed.groupBy("shard", "file").agg(F.sum("length").alias("ids"))
-    running_offsets(shards, [], ["shard"], "ids", "first").select("shard", "file", "first").coalesce(1).write.parquet(f"{folder}/shards")
+    shards = placed.groupBy("shard", "file", "width").agg(F.sum("length").alias("ids"))
+    running_offsets(shards, [], ["shard"], "ids", "first").select("shard", "file", "first", "width").coalesce(1).write.parquet(f"{folder}/shards")
 
     keyed = placed.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct("shard", "place", "length")).alias("at"))
     keyed = keyed.select("doc_id", "at.*")
@@ -235,10 +254,11 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
         name, file = None, None
         for batch in batches:
             rows, size = [], 0
-            for doc_id, start, file_name, place, length in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, start, file_name, width, place, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if file_name != name:
                     name, file = file_name, files.open_input_file(f"{root}/ids/{file_name}")
-                rows.append((doc_id, start, file.read_at(4 * length, 4 * place)))
+                ids = np.frombuffer(file.read_at(width * length, width * place), f"<u{width}")
+                rows.append((doc_id, start, ids.astype("<u4").tobytes()))
                 size += 4 * length
                 if size >= RUN_BYTES:
                     yield _token_rows(rows)
@@ -248,7 +268,7 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
     wanted = keys.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     wanted = wanted.withColumn("part", _part(parts))
     places = wanted.groupBy("part").cogroup(index.groupBy("part")).applyInPandas(find, "doc_id long, shard long, place long, length long")
-    located = places.join(shards, "shard").select("doc_id", (F.col("first") + F.col("place")).alias("start"), "file", "place", "length")
+    located = places.join(shards, "shard").select("doc_id", (F.col("first") + F.col("place")).alias("start"), "file", "width", "place", "length")
     by_file = located.repartition("file").sortWithinPartitions("file", "place")
     return by_file.mapInArrow(fetch, "doc_id long, start long, ids binary")
 
@@ -265,7 +285,7 @@ class TokenStore:
 
     def __init__(self, folder: str):
         self.files, self.root = _file_system(folder)
-        self.shards = {row["shard"]: row["file"] for row in pq.read_table(f"{self.root}/shards", filesystem=self.files).to_pylist()}
+        self.shards = {row["shard"]: (row["file"], row["width"]) for row in pq.read_table(f"{self.root}/shards", filesystem=self.files).to_pylist()}
         counts = pq.read_table(f"{self.root}/index", columns=["parts"], filesystem=self.files)
         self.parts = counts["parts"][0].as_py() if counts.num_rows else 0
         self.read: dict[int, IndexPart] = {}
@@ -282,5 +302,6 @@ class TokenStore:
         if not len(found):
             raise KeyError(doc_id)
         _, shard, place, length = found.iloc[0]
-        with self.files.open_input_file(f"{self.root}/ids/{self.shards[shard]}") as file:
-            return np.frombuffer(file.read_at(4 * int(length), 4 * int(place)), "<u4")
+        name, width = self.shards[shard]
+        with self.files.open_input_file(f"{self.root}/ids/{name}") as file:
+            return np.frombuffer(file.read_at(width * int(length), width * int(place)), f"<u{width}")
