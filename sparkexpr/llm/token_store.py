@@ -22,6 +22,7 @@ import functools
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sparkexpr.llm.staging import running_offsets, stage, text_or_empty
 
@@ -45,6 +47,10 @@ ROOM = 2
 #: Bytes of ids returned together; a longer document is returned alone.
 RUN_BYTES = 8 << 20
 
+#: A word of letters with marks after it, none of which a tokenizer would normalize but for their case.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(folder if re.match(r"\w+:/", folder) else os.path.abspath(folder))
@@ -66,14 +72,32 @@ class WordEncoder:
         self.end = np.array([end_id], self.kind).tobytes()
         apart, alone, other = self._encode([" a  b\n\t\r", "a", "b"])
         self.by_word = apart == alone + other
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256)}
+        self.merge = self.tokenizer.model.tokenize
+        probe = ["Straße,", "GARÇON!?", "x", "({", "ÀÿØ;"]
+        self.merges_directly = self.by_word and [self._merged(*PLAIN_WORD.fullmatch(w).groups()) for w in probe] == self._encode(probe)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in encodings]
+        return [array(self.kind.char, e.ids).tobytes() for e in encodings]
+
+    def _merged(self, *parts: str) -> bytes:
+        """Ids of lower-cased parts of a word, straight from the vocabulary's merges."""
+        tokens = (self.merge(part.lower().translate(self.letters)) for part in parts if part)
+        return array(self.kind.char, [t.id for part in tokens for t in part]).tobytes()
 
     def _words(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        found = dict(zip(new, self._encode(new)))
+        """Ids of different words; plain ones skip the tokenizer's normalizing if that gives the same."""
+        found, others = {}, []
+        for word in words:
+            if word not in self.known:
+                plain = self.merges_directly and PLAIN_WORD.fullmatch(word)
+                if plain:
+                    found[word] = self._merged(*plain.groups())
+                else:
+                    others.append(word)
+        found.update(zip(others, self._encode(others)))
         ids = [found[w] if w in found else self.known[w] for w in words]
         if len(self.known) + len(found) > self.remembered:
             self.known = {}

@@ -30,7 +30,7 @@ def test_a_perfect_hash_numbers_every_key_once():
 def test_ids_come_back_by_key(spark, docs_of, vocabularies, tmp_path, name, monkeypatch):
     monkeypatch.setattr(token_store, "PART_KEYS", 40)
     rng = random.Random(2)
-    texts = TEXTS + [" ".join(rng.choices(["the", "Cat's", "höher", "42", "(x)"], k=rng.randint(1, 50))) for _ in range(200)]
+    texts = TEXTS + [" ".join(rng.choices(["the", "Cat's", "HÖHER,", "42", "(x)", "naïve...", "_", "o\u0301!", "Été;:"], k=rng.randint(1, 50))) for _ in range(200)]
     docs = docs_of(texts, first=-3).withColumn("length", F.lit("clash")).repartition(5)
     path, folder = os.path.join(vocabularies, name), f"file://{tmp_path}/store"
     token_store.write_token_store(docs, path, folder)
