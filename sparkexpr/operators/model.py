@@ -76,6 +76,12 @@ class ModelSpec:
             raise ValueError(f"contrast {numerator} vs {denominator} is not estimable from {self.coefficients}")
         return c
 
+    def covariate_vector(self, name: str) -> np.ndarray:
+        """Contrast that reads one coefficient, such as the change per unit of a numeric covariate."""
+        if name not in self.coefficients:
+            raise ValueError(f"{name} is not among the coefficients {self.coefficients}")
+        return np.array([float(c == name) for c in self.coefficients])
+
 
 def _stack(series: pd.Series, dtype=float) -> np.ndarray:
     return np.stack(series.to_numpy()).astype(dtype) if len(series) else np.zeros((0, 0))
@@ -172,70 +178,75 @@ def dispersion_prior(disp: DataFrame, trend: Trend, spec: ModelSpec) -> tuple[fl
 
 
 MODEL_FIELDS = [
-    ("gene_id", T.StringType()), ("counts", T.ArrayType(T.LongType())), ("base_mean", T.DoubleType()), ("base_var", T.DoubleType()),
+    ("gene_id", T.StringType()), ("observed", T.ArrayType(T.LongType())), ("counts", T.ArrayType(T.DoubleType())),
+    ("base_mean", T.DoubleType()), ("base_var", T.DoubleType()),
     ("disp_gene", T.DoubleType()), ("disp_trend", T.DoubleType()), ("disp_map", T.DoubleType()), ("disp", T.DoubleType()),
     ("disp_outlier", T.BooleanType()), ("beta", T.ArrayType(T.DoubleType())), ("cov", T.ArrayType(T.DoubleType())),
     ("cooks", T.ArrayType(T.DoubleType())), ("max_cooks", T.DoubleType()), ("cooks_outlier", T.BooleanType()),
-    ("converged", T.BooleanType()), ("replace", T.BooleanType()), ("replaced_counts", T.ArrayType(T.LongType())),
-    ("replaced", T.BooleanType()),
+    ("converged", T.BooleanType()), ("replaced_samples", T.ArrayType(T.IntegerType())), ("replaced", T.BooleanType()),
 ]
 MODEL_SCHEMA = T.StructType([T.StructField(n, t) for n, t in MODEL_FIELDS])
 
 
-def _fit_kernel(spec: ModelSpec, trend: Trend, var_log: float, prior_var: float, replaced: bool, min_replicates: int = 7, min_cook_cell: int = 3):
+def _fit_kernel(spec: ModelSpec, trend: Trend, var_log: float, prior_var: float, replace_outliers: bool, exact: bool, min_replicates: int = 7, min_cook_cell: int = 3):
     x, sf = spec.x, spec.size_factors
-    p = spec.p
-    cutoff = f_quantile(0.99, p, spec.m - p) if spec.m > p else float("inf")
+    cutoff = f_quantile(0.99, spec.p, spec.m - spec.p) if spec.m > spec.p else float("inf")
     sizes = spec.cell_sizes()
-    cook_cols = (sizes >= min_cook_cell) & ((sizes < min_replicates) if replaced else True)
-    replace_cols = sizes >= min_replicates
+    replace_cols = (sizes >= min_replicates) & replace_outliers
+    cook_cols = (sizes >= min_cook_cell) & ~replace_cols
     outlier_sd = 2.0 * math.sqrt(max(var_log, 0.0))
+    glm = K.max_likelihood if exact else K.irls
+
+    def fitted(y, trended, gene_wise):
+        """Dispersions and coefficients of each gene, then its means and weights."""
+        dmap = K.map_dispersion(y, sf, x, trended, prior_var)
+        out = np.log(gene_wise) > np.log(trended) + outlier_sd
+        disp = np.clip(np.where(out, gene_wise, dmap), MIN_DISP, max(10.0, spec.m))
+        beta, cov, mu, conv, w = glm(y, sf, x, disp)
+        return [gene_wise, dmap, disp, out, beta / LN2, (cov / LN2**2).reshape(len(y), -1), conv, mu, w]
 
     def kernel(batches):
         for pdf in batches:
             if not len(pdf):
                 continue
             y = _stack(pdf["counts"])
-            bm = pdf["base_mean"].to_numpy()
-            dg = pdf["disp_gene"].to_numpy()
-            tr = trend.value(bm)
-            dmap = K.map_dispersion(y, sf, x, tr, prior_var)
-            out = np.log(dg) > np.log(tr) + outlier_sd
-            disp = np.clip(np.where(out, dg, dmap), MIN_DISP, max(10.0, spec.m))
-            beta, cov, mu, conv, w = K.irls(y, sf, x, disp)
-            ra = K.robust_dispersion(y, sf, spec.cells)
-            cooks = K.cooks_distance(y, mu, w, x, ra)
+            tr = trend.value(pdf["base_mean"].to_numpy())
+            *results, mu, w = fitted(y, tr, pdf["disp_gene"].to_numpy())
+            cooks = K.cooks_distance(y, mu, w, x, K.robust_dispersion(y, sf, spec.cells))
             mc = np.where(cook_cols[None, :], cooks, -np.inf).max(axis=1) if cook_cols.any() else np.full(len(pdf), np.nan)
             mc = np.where(np.isfinite(mc), mc, np.nan)
-            flagged = (cooks > cutoff) & replace_cols[None, :]
-            rep = flagged.any(axis=1) & (not replaced)
-            tm = K.trimmed_mean(y / sf, 0.2)
-            new_counts = np.where(flagged, np.round(tm[:, None] * sf[None, :]), y).astype(np.int64)
+            wild = (cooks > cutoff) & replace_cols[None, :]
+            redo = wild.any(axis=1)
+            if redo.any():
+                y = np.where(wild, K.trimmed_mean(y / sf, 0.2)[:, None] * sf[None, :], y)
+                again = fitted(y[redo], tr[redo], K.gene_dispersion(y[redo], sf, x)[0])
+                for kept, new in zip(results, again):
+                    kept[redo] = new
+            dg, dmap, disp, out, beta, cov, conv = results
             yield pd.DataFrame({
-                "gene_id": pdf["gene_id"], "counts": pdf["counts"], "base_mean": bm, "base_var": pdf["base_var"], "disp_gene": dg,
-                "disp_trend": tr, "disp_map": dmap, "disp": disp, "disp_outlier": out,
-                "beta": list(beta / LN2), "cov": list((cov / LN2**2).reshape(len(pdf), -1)),
+                "gene_id": pdf["gene_id"], "observed": pdf["counts"], "counts": list(y), "base_mean": pdf["base_mean"], "base_var": pdf["base_var"],
+                "disp_gene": dg, "disp_trend": tr, "disp_map": dmap, "disp": disp, "disp_outlier": out, "beta": list(beta), "cov": list(cov),
                 "cooks": list(cooks), "max_cooks": mc, "cooks_outlier": np.nan_to_num(mc, nan=-1.0) > cutoff,
-                "converged": conv, "replace": rep, "replaced_counts": list(new_counts), "replaced": np.full(len(pdf), replaced),
+                "converged": conv, "replaced_samples": [np.flatnonzero(row) for row in wild], "replaced": redo,
             })
 
     return kernel
 
 
-def fit_glm(disp: DataFrame, spec: ModelSpec, trend: Trend, var_log: float, prior_var: float, replace_outliers: bool = True) -> DataFrame:
-    """MAP dispersions and the per-gene GLM; genes with outliers in large cells are refit.
+def fit_glm(disp: DataFrame, spec: ModelSpec, trend: Trend, var_log: float, prior_var: float, replace_outliers: bool = True, exact: bool = False) -> DataFrame:
+    """MAP dispersions and the per-gene GLM, in one pass over the genes.
+
+    Counts with an outlying Cook's distance in design cells of seven samples
+    or more are replaced by the gene's trimmed mean, and those genes are refit
+    where they are; ``cooks_outlier`` tells of outliers in smaller cells.
+    ``exact`` gives plain maximum-likelihood coefficients, without the ridge and
+    the least mean that steady weakly expressed genes.
 
-    Returns one row per gene with dispersions, ``beta`` and flattened ``cov``
-    (log2 scale, coefficient order of ``spec``), Cook's distances and flags.
+    Returns one row per gene with ``observed`` and fitted ``counts``,
+    dispersions, ``beta`` and flattened ``cov`` (log2 scale, coefficient order
+    of ``spec``), Cook's distances, flags and the positions of replaced counts.
     """
-    first = disp.mapInPandas(_fit_kernel(spec, trend, var_log, prior_var, False), MODEL_SCHEMA)
-    if not replace_outliers:
-        return first
-    keep = first.filter(~F.col("replace"))
-    redo = first.filter(F.col("replace")).select("gene_id", F.col("replaced_counts").alias("counts"))
-    redisp = gene_dispersions(redo, spec)
-    refit = redisp.mapInPandas(_fit_kernel(spec, trend, var_log, prior_var, True), MODEL_SCHEMA)
-    return keep.unionByName(refit)
+    return disp.mapInPandas(_fit_kernel(spec, trend, var_log, prior_var, replace_outliers, exact), MODEL_SCHEMA)
 
 
 RES_SCHEMA = T.StructType(
@@ -292,7 +303,7 @@ def independent_filter(res: DataFrame, alpha: float = 0.1, n_cutoffs: int = 50,
         rows += [(r["contrast"], k, float(th[k]), float(q[k])) for k in range(n_cutoffs)]
     grid = spark.createDataFrame(rows, "contrast string, k int, theta double, cutoff double")
     g = F.broadcast(grid)
-    passed = res.filter(F.col("pvalue").isNotNull()).join(g, "contrast").filter(F.col("base_mean") > F.col("cutoff"))
+    passed = res.filter(F.col("pvalue").isNotNull()).join(g, "contrast").filter(F.col("base_mean") >= F.col("cutoff"))
     rej = bh_rejections(passed, alpha, by=("contrast", "k"))
     curve = grid.join(rej, ["contrast", "k"], "left").fillna({"rejections": 0})
 
@@ -311,9 +322,9 @@ def independent_filter(res: DataFrame, alpha: float = 0.1, n_cutoffs: int = 50,
 
     chosen = curve.groupBy("contrast").applyInPandas(choose, "contrast string, filter_cutoff double, filter_theta double")
     j = res.join(F.broadcast(chosen), "contrast")
-    kept = j.filter(F.col("base_mean") > F.col("filter_cutoff"))
+    kept = j.filter(F.col("base_mean") >= F.col("filter_cutoff"))
     adjusted = adjust_bh(kept, by=("contrast",))
-    dropped = j.filter(~(F.col("base_mean") > F.col("filter_cutoff"))).withColumn("padj", F.lit(None).cast("double"))
+    dropped = j.filter(F.col("base_mean") < F.col("filter_cutoff")).withColumn("padj", F.lit(None).cast("double"))
     return adjusted.unionByName(dropped)
 
 

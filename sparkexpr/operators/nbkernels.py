@@ -111,6 +111,43 @@ def irls(y: np.ndarray, sf: np.ndarray, x: np.ndarray, alpha: np.ndarray, ridge:
     return beta, cov, mu, converged, w
 
 
+def max_likelihood(y: np.ndarray, sf: np.ndarray, x: np.ndarray, alpha: np.ndarray, maxit: int = 100, tol: float = 1e-10):
+    """Per-gene maximum-likelihood coefficients of ``log mu = log s + X beta``, with the results of ``irls``.
+
+    The log-likelihood is concave in ``beta``, so Newton steps on it, halved
+    where they overshoot, reach its top.  A coefficient without a finite best
+    value drifts off; callers have to know such cases.
+    """
+    a = np.asarray(alpha, dtype=float).reshape(-1, 1)
+    logsf, speck = np.log(sf), np.eye(x.shape[1]) * 1e-12
+
+    def gain(beta):
+        eta = np.clip(beta @ x.T + logsf, -60, 60)
+        return (y * eta - (y + 1 / a) * np.log1p(a * np.exp(eta))).sum(axis=1)
+
+    beta = irls(y, sf, x, alpha)[0]
+    best, done = gain(beta), np.zeros(len(y), dtype=bool)
+    for _ in range(maxit):
+        mu = np.exp(np.clip(beta @ x.T + logsf, -60, 60))
+        slope = ((y - mu) / (1 + a * mu)) @ x
+        bend = xtwx(mu * (1 + a * y) / (1 + a * mu) ** 2, x) + speck
+        step = np.clip(np.linalg.solve(bend, slope[..., None])[..., 0], -5, 5)
+        for _ in range(30):
+            now = gain(beta + step)
+            worse = now < best - 1e-9 * np.abs(best)
+            if not worse.any():
+                break
+            step[worse] /= 2
+        beta = np.clip(beta + step, -40, 40)
+        best = gain(beta)
+        done = np.abs(step).max(axis=1) < tol
+        if done.all():
+            break
+    mu = np.exp(np.clip(beta @ x.T + logsf, -60, 60))
+    w = mu / (1 + a * mu)
+    return beta, np.linalg.inv(xtwx(w, x) + speck), mu, done, w
+
+
 def moments_dispersion(y: np.ndarray, sf: np.ndarray) -> np.ndarray:
     q = y / sf
     mean = q.mean(axis=1)

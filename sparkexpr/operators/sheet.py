@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 VALID_STRANDEDNESS = ("none", "yes", "reverse")
 CONTROL_LEVELS = ("control", "Control", "CONTROL")  # preferred baselines, in priority order
@@ -169,19 +171,25 @@ def factor_levels(units: DataFrame, factors: Sequence[str] = ("condition", "indi
     return lv.withColumn("position", (F.row_number().over(w) - 1).cast("int")).select("factor", "level", "position")
 
 
-def design_matrix(samples: DataFrame, terms: Sequence[str], references: dict | None = None) -> tuple[DataFrame, list[str], bool]:
+def design_matrix(
+    samples: DataFrame, terms: Sequence[str], references: dict | None = None, intercept: bool = True
+) -> tuple[DataFrame, list[str], bool]:
     """Treatment-coded design for ``terms`` over a sample table.
 
     Returns ``(design, coefficients, full_rank)`` where ``design`` has
-    ``sample, sample_idx, x array<double>`` in coefficient order.  Factor terms
-    give one indicator per non-baseline level (``<term>_<level>``); terms given
-    as ``a:b`` are interactions (products of indicators).  ``full_rank`` is
+    ``sample, sample_idx, x array<double>`` in coefficient order.  A numeric
+    column is a covariate: one coefficient ``<term>``, the change per unit.  Any
+    other column is a factor with one indicator per non-baseline level
+    (``<term>_<level>``); without ``intercept``, the first factor has one for
+    every level.  Terms given as ``a:b`` are interactions (products).  ``full_rank`` is
     true when the matrix has rank equal to the number of coefficients and
     fewer coefficients than samples.
     """
     references = references or {}
-    cols: list[Column] = [F.lit(1.0)]
-    names = ["Intercept"]
+    cols: list[Column] = [F.lit(1.0)] if intercept else []
+    names = ["Intercept"] if intercept else []
+    numeric = {f.name for f in samples.schema if isinstance(f.dataType, NumericType)}
+    whole = None if intercept else next((t for t in terms if t not in numeric and ":" not in t), None)
     indicator: dict[str, list[tuple[str, Column]]] = {}
     for term in terms:
         for part in term.split(":"):
@@ -189,10 +197,14 @@ def design_matrix(samples: DataFrame, terms: Sequence[str], references: dict | N
                 continue
             if part not in samples.columns:
                 raise ValueError(f"design term {part!r} is not a sheet column")
+            if part in numeric:
+                indicator[part] = [(part, F.col(part).cast("double"))]
+                continue
             levels = [r[0] for r in samples.select(part).distinct().collect() if r[0] is not None]
             ordered = order_levels(levels, references.get(part))
             indicator[part] = [
-                (f"{part}_{lv}", F.when(F.col(part) == lv, F.lit(1.0)).otherwise(F.lit(0.0))) for lv in ordered[1:]
+                (f"{part}_{lv}", F.when(F.col(part) == lv, F.lit(1.0)).otherwise(F.lit(0.0)))
+                for lv in ordered[0 if part == whole else 1 :]
             ]
     for term in terms:
         parts = term.split(":")
@@ -202,6 +214,9 @@ def design_matrix(samples: DataFrame, terms: Sequence[str], references: dict | N
         for n, c in combos:
             names.append(n)
             cols.append(c)
+    gaps = [F.col(c).isNull() | F.isnan(F.col(c).cast("double")) for c in indicator if c in numeric]
+    if gaps and not samples.filter(reduce(or_, gaps)).isEmpty():
+        raise ValueError("a numeric design term has no value in some samples")
     design = samples.select("sample", "sample_idx", F.array(*cols).alias("x"))
     mat = np.array([r["x"] for r in design.orderBy("sample_idx").collect()], dtype=float)
     m, p = mat.shape if mat.size else (0, len(names))

@@ -223,7 +223,7 @@ def cooks_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes whose outlier counts in large design cells were replaced and refit."""
     f = fit(spark, data_dir)
-    return f.model.select("gene_id", "replaced", "counts", "disp", "beta", "converged")
+    return f.model.select("gene_id", "replaced", "replaced_samples", "observed", "counts", "disp", "beta", "converged")
 
 
 def independent_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def differential_expression(spark: SparkSession, data_dir: str, out_dir: str | N
         R.export_gene_lists(spark, R.gene_lists(sub, alpha), f"{out}/lists/{c}")
     ma = R.ma_table(shr)
     write_once(spark, f"{out}/ma.parquet", lambda p: ma.write.parquet(p))
-    save_tables(spark, {"model": f.model.drop("replaced_counts"), "samples": f.samples, "results": shr, "rlog": expr}, f"{out}/bundle")
+    save_tables(spark, {"model": f.model, "samples": f.samples, "results": shr, "rlog": expr}, f"{out}/bundle")
     return named.select("contrast", "gene_id", "gene_name", "base_mean", "log2_fc", "lfc_se", "pvalue", "padj")
 
 

@@ -53,3 +53,18 @@ def test_tsv_sheet(spark, tmp_path):
     p.write_text("sample\tunit\tcondition\tfq1\tfq2\tstrandedness\nA-1\tl1\tControl\ta.fq\t\treverse\nB-2\tl1\tKO\tb.fq\tb2.fq\t\n")
     rows = read_units(spark, str(p)).orderBy("sheet_pos").collect()
     assert [(r["sample"], r["fq2"], r["strandedness"], r["sheet_pos"]) for r in rows] == [("A-1", None, "reverse", 0), ("B-2", "b2.fq", None, 1)]
+
+
+def test_alignments_are_read_from_folders_uris_and_names_with_blanks(spark, tmp_path):
+    line = "\t".join(["q", "0", "1", "5", "255", "4M", "*", "0", "0", "ACGT", "IIII", "NH:i:1"])
+    places = {"folder": "folder/part+1.sam", "uri": "uri.sam", "blank": "my reads 100%.sam", "folder2": "folder2/x.sam"}
+    (tmp_path / "folder").mkdir()
+    (tmp_path / "folder2").mkdir()
+    for name, place in places.items():
+        (tmp_path / place).write_text(f"@HD\tVN:1.6\n{line}\n".replace("q\t", f"{name}\t"))
+    paths = {"folder": f"{tmp_path}/folder/", "uri": f"file://{tmp_path}/uri.sam", "blank": f"{tmp_path}/my reads 100%.sam", "folder2": f"file:{tmp_path}/folder2"}
+    manifest = spark.createDataFrame([(name, "1", path) for name, path in paths.items()], "sample string, unit string, path string")
+    assert sorted((r["sample"], r["qname"]) for r in read_sam(spark, manifest).collect()) == sorted((n, n) for n in places)
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError):
+        read_sam(spark, manifest.union(spark.createDataFrame([("e", "1", f"{tmp_path}/empty")], manifest.schema)))
