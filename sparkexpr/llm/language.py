@@ -1,69 +1,74 @@
 """Language identification by compressed size.
 
-Each language has a raw-content zstandard dictionary: the words typical of it,
-most frequent last.  A text is encoded once with each dictionary and gets the
-language whose dictionary makes it smallest.  Close sizes mean that the text
-fits two languages about equally well, and such texts can be rejected.
+Each language has a raw-content zstandard dictionary of running text.  A text is
+encoded as it stands, whole, with each dictionary, and gets the language whose
+dictionary makes it smallest.  Close sizes mean that the text fits two
+languages about equally well, and such texts can be rejected.  Nothing depends
+on words, so scripts without blanks work alike.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
-#: Words encoded together; the whole text is encoded, block by block.
-BLOCK_WORDS = 400
+#: Bytes encoded together; every block of a text counts.
+BLOCK_BYTES = 4096
 #: Blanks after each block.  They compress to almost nothing, but keep the
 #: encoder from storing a short text as it is, whatever the dictionary.
-TAIL = " " * 64
+TAIL = b" " * 64
+#: Characters of a passage in a dictionary.
+PASSAGE = 200
 UNKNOWN = "und"
 
 
-def words_of(text: str) -> list[str]:
-    """Distinct words of a text in order, lower case, letters only.
+def _smallest_hashes(texts: DataFrame, count: int) -> DataFrame:
+    """Per language, the ``count`` smallest hashes of different texts, as ``lang, h``.
 
-    Repeats say nothing about the language, and would otherwise drown it.
+    They are picked within shares of each language first, so that a language
+    with most of the texts is no single task's work.
     """
-    return list(dict.fromkeys(NOT_LETTERS.sub(" ", text.lower()).split()))
+    least = texts.select("lang", "h").distinct().withColumn("share", F.pmod("h", F.lit(64)))
+    for groups in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy("h"))
+        least = least.withColumn("place", place).where(F.col("place") <= count)
+    return least.select("lang", "h")
 
 
-def train_dictionaries(
-    labelled: DataFrame, texts_per_language: int = 300, text_chars: int = 20_000, dictionary_bytes: int = 65_536
-) -> dict[str, bytes]:
+def train_dictionaries(labelled: DataFrame, texts_per_language: int = 300, dictionary_bytes: int = 65_536) -> dict[str, bytes]:
     """Build a dictionary for each language from ``text, lang``.
 
     Fits on a bounded sample: the ``texts_per_language`` distinct texts with
-    the smallest hashes, of each the first ``text_chars`` characters.  A word
-    enters a dictionary if at least two sampled texts hold it and its share of
-    texts is over twice that in any other language.  Rows with a null text or
-    language are ignored.
+    the smallest hashes.  A dictionary consists of passages at even distances
+    over the whole length of all of them.  Rows with a null text or language
+    are ignored.
     """
-    usable = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    smallest = usable.select("lang", "h").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
-    limits = smallest.where(F.col("n") <= texts_per_language).groupBy("lang").agg(F.max("h").alias("most"))
-    # One row for each language: broadcast, as a shuffle by language would bring most texts into one task.
-    sample = usable.join(F.broadcast(limits), "lang").where("h <= most").groupBy("lang", "h").agg(F.first(F.substring("text", 1, text_chars)).alias("text"))
-    found: dict[str, Counter] = defaultdict(Counter)
-    texts: Counter = Counter()
-    for row in sample.select("lang", "text").toLocalIterator():
-        texts[row["lang"]] += 1
-        found[row["lang"]].update(words_of(row["text"]))
-    share = {lang: {word: n / texts[lang] for word, n in words.items()} for lang, words in found.items()}
-    typical = {
-        lang: [w for w, n in words.items() if n > 1 and all(share[lang][w] > 2 * share[o].get(w, 0) for o in share if o != lang)]
-        for lang, words in found.items()
-    }
-    return {
-        lang: " ".join(sorted(words, key=lambda w: (found[lang][w], w))).encode()[-dictionary_bytes:] for lang, words in sorted(typical.items())
-    }
+    usable = labelled.where("text is not null and lang is not null").select("lang", F.lower("text").alias("text"))
+    usable = usable.withColumn("h", F.xxhash64("text"))
+    # At most `texts_per_language` rows for each language: broadcast, as a shuffle by language would bring most texts into one task.
+    sample = usable.join(F.broadcast(_smallest_hashes(usable, texts_per_language)), ["lang", "h"])
+    sample = sample.groupBy("lang", "h").agg(F.min("text").alias("text")).withColumn("length", F.length("text"))
+    everything = Window.partitionBy("lang")
+    placed = sample.select(
+        "lang", "h", F.coalesce(F.sum("length").over(everything.orderBy("h").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("at"),
+        F.greatest(F.lit(PASSAGE), F.ceil(F.sum("length").over(everything) * PASSAGE / dictionary_bytes)).alias("distance"),
+    )
+    first, last = F.ceil(F.col("at") / F.col("distance")), F.floor((F.col("at") + F.col("length") - 1) / F.col("distance"))
+
+    def passage(i: Column) -> Column:
+        return F.substr("text", (i * F.col("distance") - F.col("at") + 1).cast("int"), F.lit(PASSAGE))
+
+    cut = sample.join(placed, ["lang", "h"]).where(first <= last)
+    rows = cut.select("lang", "h", F.concat_ws(" ", F.transform(F.sequence(first, last), passage)).alias("passages")).orderBy("lang", "h").collect()
+    found: dict[str, list[str]] = {}
+    for row in rows:
+        found.setdefault(row["lang"], []).append(row["passages"])
+    return {lang: " ".join(passages).encode()[-dictionary_bytes:] for lang, passages in found.items()}
 
 
 class CompressionClassifier:
@@ -75,7 +80,7 @@ class CompressionClassifier:
         for lang in self.languages:
             content = dictionaries[lang]
             params = zstandard.ZstdCompressionParameters.from_level(
-                3, min_match=3, strategy=zstandard.STRATEGY_BTOPT, write_content_size=0, dict_size=len(content), source_size=3000
+                3, min_match=3, strategy=zstandard.STRATEGY_LAZY, write_content_size=0, dict_size=len(content), source_size=BLOCK_BYTES
             )
             if len(content) < 8:  # zstandard takes no shorter dictionary
                 self.encoders.append(zstandard.ZstdCompressor(compression_params=params))
@@ -86,10 +91,10 @@ class CompressionClassifier:
 
     def __call__(self, text: str | None) -> tuple[str, float, float]:
         """Language, score (0 to 1) and margin: by how much the runner-up is larger, as a share of its size."""
-        words = words_of(text or "")
-        if not self.languages or not any(map(str.isalpha, "".join(words))):
+        if not self.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0, 0.0
-        blocks = [" ".join(["", *words[i : i + BLOCK_WORDS], TAIL]).encode("utf-8", "replace") for i in range(0, len(words), BLOCK_WORDS)]
+        data = text.lower().encode("utf-8", "replace")
+        blocks = [data[i : i + BLOCK_BYTES] + TAIL for i in range(0, len(data), BLOCK_BYTES)]
         sizes = np.array([sum(len(encoder.compress(block)) for block in blocks) for encoder in self.encoders], dtype=float)
         order = np.argsort(sizes, kind="stable")
         best = sizes[order[0]]

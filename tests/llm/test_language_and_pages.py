@@ -24,6 +24,25 @@ def test_held_out_texts_are_recognised(docs_of):
     assert language.train_dictionaries(fresh.limit(0)) == {}
 
 
+def test_the_whole_running_text_counts(docs_of):
+    # The texts are made up; the last language has no blanks between words.
+    signs = "山川日月水火木金土人大小中上下"
+    made = {"aa": lambda i, n: made_up("aa", i, n), "bb": lambda i, n: made_up("bb", i, n), "cc": lambda i, n: "".join(random.Random(i).choices(["山川", "日月水", "火木", "金土人大", signs], k=n))}
+    langs = ["aa", "bb", "cc"] * 12
+    model = language.train_dictionaries(docs_of([made[x](i, 60) for i, x in enumerate(langs)], lang=langs))
+    few = " ".join(["tora mika solu fena dari"] * 240)  # five different words, many times
+    texts = [f"{few} {made_up('bb', 77, 14)}", made["cc"](99, 30), "x" * 10 + " " * 9000 + made_up("bb", 5, 3000), f"{made_up('bb', 78, 14)} {few}"]
+    rows = language.identify_language(docs_of([*texts, *texts]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["aa", "cc", "bb", "aa"] * 2
+
+
+def test_dictionaries_cover_every_part_of_long_texts(docs_of):
+    text = " ".join(f"word{i:05d}" for i in range(60_000))
+    found = language.train_dictionaries(docs_of([text, text, None], lang=["aa", "aa", None]), dictionary_bytes=20_000)["aa"].decode()
+    places = [int(w[4:]) for w in found.split() if len(w) == 9 and w.startswith("word")]
+    assert min(places) < 1000 and max(places) > 59_000 and max(b - a for a, b in zip(places, places[1:])) < 1000
+
+
 def test_marginals_equal_enumeration():
     parents, own, leaves, enters = [-1, 0, 0, 1, 1], [0.3, -1.2, 2.0, 0.7, -0.4], -1.5, -3.0
     weight = {}
