@@ -78,26 +78,27 @@ def template(text: str | None) -> tuple[list[str], list[int], list[str]]:
     return words, [i for i, w in enumerate(words) if w in PLACEHOLDERS] if values else [], values
 
 
-def template_windows(text: str | None, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and positions of the windows that hold at least two ordinary words, then positions and hashed values of all slots."""
+def template_windows(text: str | None, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+    """Hashes and positions of the windows that hold at least two ordinary words, then positions and
+    hashed values of all slots and the number of template words."""
     tokens, slots, values = template(text)
     at, filled = np.array(slots, dtype=np.int64), HASHES.of(values).view(np.int64)
     if len(tokens) < words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), at, filled
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), at, filled, len(tokens)
     hashes = window_hashes(HASHES.of(tokens), words)
     before = np.searchsorted(at, np.arange(len(tokens) + 1))
     places = np.flatnonzero(before[words:] - before[:-words] <= words - 2)
-    return hashes[places].view(np.int64), places, at, filled
+    return hashes[places].view(np.int64), places, at, filled, len(tokens)
 
 
 def _window_rows(id_column: str, words: int, chosen: np.ndarray | None):
-    """Rows ``id, text_key, window, place, slots, windows``; with ``chosen``, only of windows that its bits let through."""
+    """Rows ``id, text_key, window, place, slots, windows, length``; with ``chosen``, only of windows that its bits let through."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, window, place, total, slots = [], [], [], [], []
+            row, window, place, total, length, slots = [], [], [], [], [], []
             for number, text in enumerate(batch.column("text")):
-                hashes, places, at, filled = template_windows(text.as_py(), words)
+                hashes, places, at, filled, tokens = template_windows(text.as_py(), words)
                 count = len(hashes)
                 if chosen is not None:
                     low = hashes & (FILTER_BITS - 1)
@@ -105,13 +106,16 @@ def _window_rows(id_column: str, words: int, chosen: np.ndarray | None):
                     hashes, places = hashes[passed], places[passed]
                 row.append(np.full(len(hashes), number))
                 total.append(np.full(len(hashes), count))
+                length.append(np.full(len(hashes), tokens))
                 window.append(hashes)
                 place.append(places)
                 first, last = np.searchsorted(at, places), np.searchsorted(at, places + words)
                 slots += [filled[a:b] for a, b in zip(first, last)]
-            row, window, place, total = (pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (row, window, place, total))
-            columns = [batch.column(id_column).take(row), batch.column("text_key").take(row), window, place, pa.array(slots, pa.list_(pa.int64())), total]
-            yield pa.RecordBatch.from_arrays(columns, names=[id_column, "text_key", "window", "place", "slots", "windows"])
+            row, window, place, total, length = (
+                pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (row, window, place, total, length)
+            )
+            columns = [batch.column(id_column).take(row), batch.column("text_key").take(row), window, place, pa.array(slots, pa.list_(pa.int64())), total, length]
+            yield pa.RecordBatch.from_arrays(columns, names=[id_column, "text_key", "window", "place", "slots", "windows", "length"])
 
     return rows
 
@@ -119,7 +123,7 @@ def _window_rows(id_column: str, words: int, chosen: np.ndarray | None):
 def _windows(table: DataFrame, id_column: str, words: int, chosen: np.ndarray | None = None) -> DataFrame:
     text = F.col("text").cast("string")
     rows = table.select(F.col(id_column).cast("long").alias(id_column), F.xxhash64(text).alias("text_key"), text.alias("text")).where("text is not null")
-    schema = f"{id_column} long, text_key long, window long, place long, slots array<long>, windows long"
+    schema = f"{id_column} long, text_key long, window long, place long, slots array<long>, windows long, length long"
     return rows.mapInArrow(_window_rows(id_column, words, chosen), schema)
 
 
@@ -184,10 +188,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, simil
     bits[low] = 1
     found = _windows(docs, "doc_id", words, np.packbits(bits, bitorder="little"))
 
-    asked = items.select("item_id", F.col("text_key").alias("item_key"), "window", F.col("place").alias("asked"), F.col("slots").alias("given"), "windows")
-    met = found.drop("windows").join(asked, "window")
+    asked = items.select("item_id", F.col("text_key").alias("item_key"), "window", F.col("place").alias("asked"), F.col("slots").alias("given"), "windows", "length")
+    met = found.drop("windows", "length").join(asked, "window")
     # Blocks twice as long as the question, half overlapping: one of them holds any copy of it whole.
-    half = F.floor(F.col("place") / (F.col("windows") + words))
+    half = F.floor(F.col("place") / F.col("length"))
     met = met.withColumn("block", F.explode(F.array(half, half - 1)))
     groups = met.groupBy("doc_id", "text_key", "item_id", "item_key", "block").agg(
         F.first("windows").alias("windows"), F.collect_set(F.struct("asked", "place", "given", "slots")).alias("matches")

@@ -5,7 +5,9 @@ keeps suffixes only where the hash of the next ``SEED`` words is the smallest
 in some run of neighbouring positions.  The choice depends on content alone,
 so copies of a passage of ``MIN_WORDS`` words keep the same positions in it.
 Suffixes are sorted and neighbours compared; a match is then extended to the
-right and to the left.
+right and to the left.  In a run of suffixes that share different parts of their
+surroundings with each other, partners need not be neighbours; windows of
+``MIN_WORDS`` words that no earlier neighbour explains are matched by hash.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ SEED = 16
 #: Words compared on either side of a seed: enough to reach every 50-word window around it.
 REACH = MIN_WORDS - SEED
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-CONTEXT = "doc_id long, text_key long, at long, seed long, right binary, left binary"
-FOUND = [("start", pa.int64()), ("end", pa.int64()), ("first_doc_id", pa.int64()), ("kept", pa.bool_())]
-SUFFIX = ["doc_id", "text_key", "at", "seed", "right", "left"]
+CONTEXT = "doc_id long, text_key long, at long, seed long, own long, right binary, left binary"
+FOUND = [("start", pa.int64()), ("end", pa.int64()), ("first_doc_id", pa.int64()), ("kept", pa.bool_()), ("window", pa.int64())]
+SUFFIX = ["doc_id", "text_key", "at", "seed", "own", "right", "left"]
 
 
 class WordHashes(dict):
@@ -96,28 +98,56 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "at", "seed"])
 
 
+def _own_windows(seeds: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Bit ``i`` says that the window starting ``i`` words before a suffix has no smaller seed than the suffix's.
+
+    Every window of a text belongs to one suffix so, and to the same one in all copies.
+    """
+    lowest = _running(seeds, REACH + 1, np.minimum)
+    starts = at[:, None] - np.arange(REACH + 1)
+    inside = (starts >= 0) & (starts < len(lowest))
+    own = inside & (lowest[np.where(inside, starts, 0)] == seeds[at][:, None])
+    return (own.astype(np.int64) << np.arange(REACH + 1)).sum(axis=1)
+
+
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each wanted suffix, 32-bit hashes of the words after its seed and, backwards, of those before it; 0 past an end."""
     for batch in batches:
-        rows, places, seeds, right, left = [], [], [], [], []
+        rows, places, kept_seeds, owned, right, left = [], [], [], [], [], []
         for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"))):
             at = np.unique(np.array(wanted.as_py(), dtype=np.int64))
             words = word_hashes(text.as_py())
-            seeds.append(window_hashes(words, SEED)[at].view(np.int64))
+            seeds = window_hashes(words, SEED)
+            kept_seeds.append(seeds[at].view(np.int64))
             short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
             padded = np.concatenate([np.zeros(REACH, np.uint32), short, np.zeros(REACH, np.uint32)]).astype(">u4")
             rows.append(np.full(len(at), row))
             places.append(at)
             for first in range(0, len(at), 4096):
-                part = at[first : first + 4096, None] + REACH
+                chunk = at[first : first + 4096]
+                owned.append(_own_windows(seeds, chunk))
+                part = chunk[:, None] + REACH
                 right += [r.tobytes() for r in padded[part + SEED + np.arange(REACH)]]
                 left += [r.tobytes() for r in padded[part - 1 - np.arange(REACH)]]
         take = pa.array(np.concatenate([np.zeros(0, np.int64), *rows]), pa.int64())
         columns = [batch.column("doc_id").take(take), batch.column("text_key").take(take)]
-        columns += [pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (places, seeds)]
+        columns += [pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (places, kept_seeds, owned)]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(right, pa.binary()), pa.array(left, pa.binary())], names=SUFFIX)
 
 
+def _surrounding_windows(seed: np.ndarray, right: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Hashes of the ``MIN_WORDS``-word windows around each suffix; column ``i`` starts ``i`` words before it."""
+    with np.errstate(over="ignore"):
+        powers = np.cumprod(np.full(2 * REACH, _MIX))
+        after, before = (
+            np.concatenate([np.zeros((len(seed), 1), np.uint64), np.cumsum(words.astype(np.uint64) * power, axis=1)], axis=1)
+            for words, power in ((right, powers[:REACH]), (left, powers[REACH:]))
+        )
+        total = seed[:, None] + before + after[:, ::-1]
+        total = (total ^ (total >> np.uint64(32))) * _MIX
+    return total ^ (total >> np.uint64(29))
+
+
 def _equal_words(contexts: np.ndarray) -> np.ndarray:
     """How many leading words each row (n x REACH) shares with the row before it."""
     same = (contexts[1:] == contexts[:-1]) & (contexts[1:] != 0)
@@ -132,7 +162,8 @@ def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     a row for either side of each match; ``kept`` is false on the side that
     repeats the other, earlier one.  Rows with null ``start`` are the suffixes
     that have to meet those of other partitions: the first, the last, and the
-    earliest places of the first and the last run.
+    earliest places of the first and the last run.  Rows with a ``window`` are the
+    suffix's own windows that no such match shows to repeat an earlier place.
     """
     held, opening = None, True
     for batch in batches:
@@ -174,8 +205,19 @@ def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     earliest, shown = i, set()
         rows, further, back, firsts, kept = (list(x) for x in zip(*matches)) if matches else ([], [], [], [], [])
         starts, ends = at[rows] - np.array(back, np.int64) if rows else [], at[rows] + SEED + np.array(further, np.int64) if rows else []
-        yield from _match_rows(table, rows, starts, ends, [docs[f] for f in firsts], kept)
+        yield from _match_rows(table, rows, starts, ends, [docs[f] for f in firsts], kept, [None] * len(rows))
         yield from _match_rows(table, edges)
+
+        own = table.column("own").to_numpy()[:, None] >> np.arange(REACH + 1) & 1 == 1
+        own[: 2 * before] = False
+        for row, r, b, k in zip(rows, further, back, kept):
+            if not k:
+                own[row, REACH - r : b + 1] = False
+        row, words_before = np.nonzero(own)
+        some = np.unique(row)
+        hashes = _surrounding_windows(np.array(seed, np.int64)[some].view(np.uint64), right[some], left[some])
+        window = hashes[np.searchsorted(some, row), words_before].view(np.int64)
+        yield from _match_rows(table, row, at[row] - words_before, *[[None] * len(row)] * 3, window)
         held = [_row(table, earliest), _row(table, table.num_rows - 1)]
     if held is not None:
         yield from _match_rows(pa.Table.from_batches(held), [0, 1])
@@ -186,24 +228,16 @@ def _row(table: pa.Table, row: int) -> pa.RecordBatch:
 
 
 def _match_rows(table: pa.Table, rows: list, *found: list) -> list[pa.RecordBatch]:
-    """``rows`` of ``table`` with the columns ``found``, or nulls in their place."""
-    out = table.take(pa.array(rows, pa.int64())).combine_chunks()
+    """``rows`` of ``table`` with the columns ``found`` in place of their words, or with their words and nulls."""
+    out = table.select(SUFFIX[:5] if found else SUFFIX).take(pa.array(rows, pa.int64())).combine_chunks()
+    for name in SUFFIX[5:] if found else ():
+        out = out.append_column(name, pa.nulls(len(rows), pa.binary()))
     for i, (name, kind) in enumerate(FOUND):
         out = out.append_column(name, pa.array(found[i], kind) if found else pa.nulls(len(rows), kind))
     return out.combine_chunks().to_batches()
 
 
-def _matches(contexts: DataFrame, near: str, far: str) -> DataFrame:
-    """Matches of neighbours among ``contexts`` in the order of seed, ``near`` words and ``far`` words."""
-    order = ["seed", near, far, "doc_id", "text_key", "at"]
-    schema = f"{CONTEXT}, start long, end long, first_doc_id long, kept boolean"
-    compared = contexts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbour_matches, schema)
-    compared = stage(compared.withColumns({c: F.when(F.col("start").isNull(), F.col(c)) for c in ("right", "left")}), "neighbours")
-    # At most four suffixes for each partition: they meet their neighbours here.
-    borders = compared.where("start is null").select(*SUFFIX).repartition(1).sortWithinPartitions(*order)
-    across = borders.mapInArrow(_neighbour_matches, schema)
-    columns = ["doc_id", "text_key", "start", "end", "first_doc_id", "kept"]
-    return stage(compared.select(*columns).unionByName(across.select(*columns)).where("start is not null").distinct(), "matches")
+SPAN = ["doc_id", "text_key", "start", "end", "first_doc_id", "kept"]
 
 
 def repeat_spans(docs: DataFrame) -> DataFrame:
@@ -224,8 +258,28 @@ def repeat_spans(docs: DataFrame) -> DataFrame:
     chosen = texts.join(wanted, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("d")))
     contexts = stage(chosen.select("doc_id", "text_key", "text", "wanted").mapInArrow(_context_rows, CONTEXT), "suffix-contexts")
 
-    # Sorted onwards from the seed, then backwards: the longest match may lie on either side.
-    return _matches(contexts, "right", "left").unionByName(_matches(contexts, "left", "right"))
+    order = ["seed", "right", "left", "doc_id", "text_key", "at"]
+    schema = f"{CONTEXT}, start long, end long, first_doc_id long, kept boolean, window long"
+    compared = stage(contexts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbour_matches, schema), "neighbours")
+    # At most four suffixes for each partition: they meet their neighbours here.
+    borders = compared.where("start is null").select(*SUFFIX).repartition(1).sortWithinPartitions(*order)
+    across = borders.mapInArrow(_neighbour_matches, schema)
+    neighbours = compared.select(*SPAN).unionByName(across.select(*SPAN)).where("end is not null").distinct()
+    return stage(neighbours.unionByName(_window_spans(compared.where("window is not null"))), "matches")
+
+
+def _window_spans(windows: DataFrame) -> DataFrame:
+    """Spans of those ``windows`` that stand in more than one place.
+
+    The earliest place of a window is always among them, as nothing earlier explains it.
+    """
+    place = F.struct("doc_id", "text_key", "start")
+    ends = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = stage(ends.where("first <> last").select("window", "first"), "repeated-windows")
+    return windows.join(repeated, "window").select(
+        "doc_id", "text_key", "start", (F.col("start") + MIN_WORDS).alias("end"), F.col("first.doc_id").alias("first_doc_id"),
+        place.eqNullSafe(F.col("first")).alias("kept"),
+    ).distinct()
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -28,6 +28,50 @@ def test_repeated_passages_equal_brute_force(docs_of):
     assert got == want
 
 
+def places_in_more_than_one(texts):
+    seen, want = {}, {i: set() for i in range(len(texts))}
+    for i, t in enumerate(texts):
+        for at in range(len(t) - 49):
+            seen.setdefault(tuple(t[at : at + 50]), []).append((i, at))
+    for places in seen.values():
+        for i, at in places if len(places) > 1 else []:
+            want[i] |= set(range(at, at + 50))
+    return want
+
+
+def test_partners_among_many_that_share_only_a_part(docs_of):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(6):
+        shared = words(rng, 50)
+        for i in range(40):  # the start or the end of the passage, of any length
+            n = rng.randint(20, 48)
+            texts.append(words(rng, 12) + (shared[:n] if i % 2 else shared[-n:]) + words(rng, 40))
+        texts += [words(rng, 20) + shared + words(rng, 20) for _ in range(2)]
+    base = words(rng, 130)
+    for _ in range(60):  # stretches of one text, with a word changed here and there
+        a = rng.randint(0, 60)
+        piece = base[a : a + rng.randint(40, 70)]
+        piece[rng.randrange(len(piece))] = "changed"
+        texts.append(words(rng, 5) + piece + words(rng, 5))
+    rng.shuffle(texts)
+    docs = docs_of([" ".join(t) for t in texts]).repartition(5)
+    got = {i: set() for i in range(len(texts))}
+    for r in repeats.repeated_passages(docs).collect():
+        got[r.doc_id] |= set(range(r.start_word, r.end_word))
+    assert got == places_in_more_than_one(texts)
+    left = {r.doc_id: r.text.split() for r in repeats.remove_repeats(docs).collect()}
+    assert {w for t in left.values() for w in t} == {w for t in texts for w in t}
+    later, seen = {i: set() for i in range(len(texts))}, set()
+    for i, t in enumerate(texts):  # words of windows that an earlier document holds
+        windows = [tuple(t[at : at + 50]) for at in range(len(t) - 49)]
+        for at, window in enumerate(windows):
+            if window in seen:
+                later[i] |= set(range(at, at + 50))
+        seen.update(windows)
+    assert left == {i: [w for at, w in enumerate(t) if at not in later[i]] for i, t in enumerate(texts)}
+
+
 def test_later_copies_are_cut_and_other_columns_stay(docs_of):
     rng = random.Random(4)
     shared, own = " ".join(words(rng, 55)), [" ".join(words(rng, 20)) for _ in range(3)]
@@ -89,3 +133,17 @@ def test_names_at_the_start_of_sentences_may_change(spark, docs_of):
     df = docs_of([question.replace("Anna", "Peter"), f"Exercise:\n{question}", question.lower(), question.upper(), question.replace("Anna gives", "Peter gives")])
     got = {r.doc_id: r.same_values for r in decontaminate.benchmark_leaks(df, items).collect()}
     assert got == {0: False, 1: True, 2: True, 3: True}
+
+
+def test_questions_with_long_runs_of_numbers_are_found(spark, docs_of):
+    # Questions and documents are made up for this test.
+    rng = random.Random(12)
+    questions = [
+        f"Anna wrote down the numbers {', '.join(str(rng.randint(1, 999)) for _ in range(n))} on a sheet. What is the sum of all those that are even?"
+        for n in (5, 30, 60, 200)
+    ]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    filler = "The weather was fine in the hills and nobody had anything else to do on that day. "
+    df = docs_of([filler * k + q for k in range(12) for q in questions])
+    got = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(df, items).collect()}
+    assert got >= {(i, i % 4) for i in range(48)}
