@@ -24,9 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        edges = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+        # Minima are written before the joins: Spark can then split a hub's edges among tasks.
+        smallest = stage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "minima")
+        edges = stage(both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "edges")
+        smallest = stage(edges.groupBy("u").agg(F.min("v").alias("m")), "minima")
         hung = edges.join(smallest, "u")
         edges = stage(
             hung.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(

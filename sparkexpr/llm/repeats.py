@@ -228,10 +228,10 @@ def _row(table: pa.Table, row: int) -> pa.RecordBatch:
 
 
 def _match_rows(table: pa.Table, rows: list, *found: list) -> list[pa.RecordBatch]:
-    """``rows`` of ``table`` with the columns ``found`` in place of their words, or with their words and nulls."""
-    out = table.select(SUFFIX[:5] if found else SUFFIX).take(pa.array(rows, pa.int64())).combine_chunks()
-    for name in SUFFIX[5:] if found else ():
-        out = out.append_column(name, pa.nulls(len(rows), pa.binary()))
+    """Documents of the ``rows`` of ``table`` with the columns ``found``, or whole suffixes with nulls there."""
+    out = table.select(SUFFIX[:2] if found else SUFFIX).take(pa.array(rows, pa.int64())).combine_chunks()
+    for name in SUFFIX[2:] if found else ():
+        out = out.append_column(name, pa.nulls(len(rows), table.schema.field(name).type))
     for i, (name, kind) in enumerate(FOUND):
         out = out.append_column(name, pa.array(found[i], kind) if found else pa.nulls(len(rows), kind))
     return out.combine_chunks().to_batches()
@@ -273,13 +273,17 @@ def _window_spans(windows: DataFrame) -> DataFrame:
 
     The earliest place of a window is always among them, as nothing earlier explains it.
     """
+    place = F.xxhash64("doc_id", "text_key", "start")
+    ends = windows.groupBy("window").agg(F.min(place).alias("one"), F.max(place).alias("other"))
+    repeated = stage(ends.where("one <> other").select("window"), "repeated-windows")
+    found = stage(windows.select("doc_id", "text_key", "start", "window").join(repeated, "window").distinct(), "window-places")
     place = F.struct("doc_id", "text_key", "start")
-    ends = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = stage(ends.where("first <> last").select("window", "first"), "repeated-windows")
-    return windows.join(repeated, "window").select(
+    # Written first, so that a join can split a window that very many documents hold.
+    firsts = stage(found.groupBy("window").agg(F.min(place).alias("first")), "first-places")
+    return found.join(firsts, "window").select(
         "doc_id", "text_key", "start", (F.col("start") + MIN_WORDS).alias("end"), F.col("first.doc_id").alias("first_doc_id"),
         place.eqNullSafe(F.col("first")).alias("kept"),
-    ).distinct()
+    )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
