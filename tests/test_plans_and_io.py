@@ -43,7 +43,7 @@ def test_binned_join_equals_naive(spark, left, right):
     rrows = [("c", s, s + w, j) for j, (s, w) in enumerate(right)]
     a = spark.createDataFrame(lrows, "chrom string, start long, end long, li int")
     b = spark.createDataFrame(rrows, "r_chrom string, r_start long, r_end long, ri int")
-    got = sorted((r["li"], r["ri"]) for r in IV.overlap_join(a, b, bin_size=500).select("li", "ri").collect())
+    got = sorted((r["li"], r["ri"]) for r in IV.overlap_join(a, b).select("li", "ri").collect())
     want = sorted((i, j) for (_, s, e, i) in lrows for (_, rs, re_, j) in rrows if s < re_ and rs < e)
     assert got == want
 
