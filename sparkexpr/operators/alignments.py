@@ -14,14 +14,18 @@ partitioning and per-partition offsets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import cigar as CG
 from ..functions.arrays import array_literal
 from ..session import shared_dir
-from ..sources.files import write_once
+from ..sources.files import finished_path, write_once
 from .counts import arrays_to_long
 from .intervals import overlap_join
 
@@ -121,11 +125,43 @@ def sort_alignments(spark: SparkSession, aln: DataFrame, partitions: int | None
 
 
 def write_sorted(spark: SparkSession, aln: DataFrame, path: str, contigs: Sequence[str] = CHROM_ORDER) -> None:
-    """Write alignments per unit in coordinate order; Parquet row-group min/max statistics on
-    ``(_ci, pos)`` then serve region queries like a BAM index."""
-    keyed = aln.withColumn("_ci", contig_index(order=contigs))
+    """Write alignments per unit in coordinate order, and an index of them to ``<path>-regions``.
+
+    The index tells which stretch of each contig a file covers; within a file,
+    the row-group statistics of ``pos`` and ``_end`` do the same.
+    ``read_region_files`` uses both.
+    """
+    end = F.element_at(CG.blocks("cigar", F.col("pos") - 1), -1)["end"]
+    keyed = aln.withColumns({"_ci": contig_index(order=contigs), "_end": F.when(F.col("rname") != "*", end)})
     out = keyed.repartitionByRange("sample", "unit", "_ci", "rname", "pos").sortWithinPartitions("sample", "unit", "_ci", "rname", "pos", "qname")
     write_once(spark, path, lambda p: out.write.partitionBy("sample", "unit").parquet(p))
+    written = spark.read.parquet(finished_path(spark, path)).filter(F.col("rname") != "*")
+    files = written.groupBy(F.col("_metadata.file_path").alias("file"), F.col("rname").alias("chrom")).agg(
+        (F.min("pos") - 1).alias("start"), F.max("_end").alias("end")
+    )
+    write_once(spark, f"{path.rstrip('/')}-regions", lambda p: files.write.parquet(p))
+
+
+def read_region_files(spark: SparkSession, path: str, regions: DataFrame) -> DataFrame:
+    """Records that may overlap ``regions (r_chrom, r_start, r_end)``, from those files of a sorted copy that can hold any.
+
+    ``path`` is where ``write_sorted`` wrote.  Only the names of those files
+    and one range for each contig reach the driver.
+    """
+    folder, index = (finished_path(spark, p) for p in (path, f"{path.rstrip('/')}-regions"))
+    if not folder or not index:
+        raise FileNotFoundError(f"no finished sorted alignments with an index in {path}")
+    wanted = regions.select("r_chrom", "r_start", "r_end")
+    near = overlap_join(spark.read.parquet(index), wanted).select("file").distinct()
+    files = [unquote(r["file"]) for r in near.collect()]
+    everything = spark.read.parquet(folder)
+    # Folder names are text, even where they look like numbers.
+    schema = StructType([StructField(f.name, StringType()) if f.name in ("sample", "unit") else f for f in everything.schema])
+    if not files:
+        return spark.createDataFrame([], schema)
+    ranges = wanted.groupBy("r_chrom").agg(F.min("r_start").alias("start"), F.max("r_end").alias("end")).collect()
+    inside = [(F.col("rname") == r["r_chrom"]) & (F.col("pos") <= r["end"]) & (F.col("_end") > r["start"]) for r in ranges]
+    return spark.read.schema(schema).option("basePath", folder).parquet(*files).filter(reduce(or_, inside))
 
 
 def record_blocks(aln: DataFrame, deletion_in_block: bool = True) -> DataFrame:
@@ -166,7 +202,7 @@ def fragment_assignments(aln: DataFrame, exons: DataFrame) -> DataFrame:
     sets absorb them.
     """
     recs = aln.select(
-        "sample", "unit", "qname", "flag", "rname", "pos", "cigar", CG.nh_tag("tags").alias("nh")
+        "sample", "unit", "qname", "flag", "rname", "pos", "cigar", F.col("nh") if "nh" in aln.columns else CG.nh_tag("tags").alias("nh")
     )
     frag_strand = F.when(CG.has_flag("flag", CG.READ2), F.when(CG.has_flag("flag", CG.REVERSE), "+").otherwise("-")).otherwise(
         CG.read_strand("flag")

@@ -24,9 +24,26 @@ STAT_METRICS = (
 )
 
 
+#: Marks a table of records without repeats, see ``records_once``.
+ONCE = "repeats_removed"
+
+
+def records_once(aln: DataFrame) -> DataFrame:
+    """Distinct records with the columns that the metrics of this module and the fragment counts read.
+
+    Write the result and give it to several metrics in place of the reads: they
+    then neither scan the reads nor remove repeats again.
+    """
+    once = distinct_records(aln.withColumn("nh", CG.nh_tag("tags")), "seq")
+    columns = ("sample", "unit", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "seq", "nh")
+    return once.select(*columns, F.lit(True).alias(ONCE))
+
+
 def distinct_records(aln: DataFrame, *kept: str) -> DataFrame:
     """Exact repeats once.  Wide columns (sequence, qualities, tags) are compared by a SHA-256 digest
     made before the shuffle; of them only those in ``kept`` come back."""
+    if ONCE in aln.columns:
+        return aln
     wide = [c for c in ("seq", "qual", "tags") if c in aln.columns]
     short = [c for c in aln.columns if c not in wide or c in kept]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*wide)), 256)) if wide else F.lit(0)

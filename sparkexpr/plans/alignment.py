@@ -6,6 +6,8 @@ Tables used: ``aligned_reads`` (SAM records with sample and unit),
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ..operators import qc as Q
 from ..session import new_output_dir, shared_dir
 from ..sources.bed import write_tracks
 from ..sources.count_files import write_unit_count_files
-from ..sources.files import write_once
+from ..sources.files import parquet_once, write_once
 from ..sources.tables import read_table
 
 
@@ -62,9 +64,14 @@ def _regions(gtf: DataFrame) -> DataFrame:
     return chosen.select(F.col("seqname").alias("r_chrom"), (F.col("start") - 1).alias("r_start"), F.col("end").alias("r_end")).distinct()
 
 
-def reads_in_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records overlapping the exons of a chosen gene set (mitochondrial genes, ids ending in 7)."""
-    return A.reads_in_regions(_aln(spark, data_dir), _regions(_gtf(spark, data_dir)))
+def reads_in_regions(spark: SparkSession, data_dir: str, sorted_dir: str | None = None) -> DataFrame:
+    """Records overlapping the exons of a chosen gene set (mitochondrial genes, ids ending in 7).
+
+    With ``sorted_dir``, the output folder of ``sort_alignments``, only those
+    parts of the sorted copy are read that can hold such records."""
+    regions = _regions(_gtf(spark, data_dir))
+    reads = A.read_region_files(spark, sorted_dir, regions) if sorted_dir else _aln(spark, data_dir)
+    return A.reads_in_regions(reads, regions)
 
 
 def _fragments(spark, data_dir):
@@ -182,13 +189,17 @@ def gtf_to_bed12(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def qc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole QC job: the eight alignment metrics, the assignment summary and the trimming report of
     every unit gathered into one long cross-sample table (``sample, unit, module, metric, value``),
-    also written wide (one column per metric) as Parquet."""
+    also written wide (one column per metric) as Parquet.
+
+    The reads are scanned once: their distinct records are written to
+    ``<out>/records`` and feed every metric."""
     from ..operators import reads as RD
     from ..operators.sheet import distinct_units
     from ..sources.fastq import fastq_manifest, reads_from_records
     from ..sources.sheet import units_from_table
 
-    aln = _aln(spark, data_dir)
+    target = out_dir or new_output_dir(spark, "qc-report")
+    aln = parquet_once(spark, f"{target}/records", lambda: Q.records_once(_aln(spark, data_dir)))
     gtf = _gtf(spark, data_dir)
     sites = AN.splice_sites(gtf)
     tx = AN.transcript_spans(gtf)
@@ -208,16 +219,13 @@ def qc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
             "infer_strandedness", F.col("share"), F.col("v")),
         tag(Q.inner_distance(aln, ex, tx), "inner_distance", F.col("bin_start"), F.col("pairs")),
         tag(Q.read_distribution(aln, Q.region_classes(AN.raw_features(gtf))), "read_distribution", F.col("class"), F.col("tags")),
-        tag(A.assignment_summary(_fragments(spark, data_dir)[0]), "assignment", F.concat_ws(":", "metric", "mode"), F.col("value")),
+        tag(A.assignment_summary(A.fragment_assignments(aln, AN.exons(gtf))), "assignment", F.concat_ws(":", "metric", "mode"), F.col("value")),
     ]
     units = distinct_units(units_from_table(spark, data_dir)).filter(F.col("fq1").isNotNull())
     reads = reads_from_records(read_table(spark, data_dir, "fastq_records"), fastq_manifest(units))
     trim = RD.trim_report(RD.passthrough_reads(reads, False))
     parts.append(tag(trim, "trimming", F.concat_ws(":", "metric", "bin"), F.col("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    target = out_dir or new_output_dir(spark, "qc-report")
+    out = parquet_once(spark, f"{target}/metrics", lambda: reduce(DataFrame.unionByName, parts))
     wide = out.groupBy("sample", "unit").pivot("module").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))))
     write_once(spark, f"{target}/summary.parquet", lambda p: wide.write.parquet(p))
     return out
