@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ATTEMPT = "attempt-"  # prefix of the folders that hold reruns of a stopped write
 
@@ -27,6 +29,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toUri().toString()
 
 
+#: Start of a local path with its scheme, which is written with one slash or three.
+LOCAL = "^file:/+"
+
+
+def file_column() -> Column:
+    """The file that a row was read from, as :func:`listed_files` writes it."""
+    return F.regexp_replace("_metadata.file_path", LOCAL, "/")
+
+
+def listed_files(spark: SparkSession, table: DataFrame, paths: Sequence[str]) -> list[tuple[str, str]]:
+    """``(path, file)`` for every file of ``table`` that is one of ``paths`` or lies below it; a path without any is an error."""
+    files = [re.sub(LOCAL, "/", file) for file in table.inputFiles()]
+    held = []
+    for path in paths:
+        full = re.sub(LOCAL, "/", qualified(spark, path)).rstrip("/")
+        inside = [(path, file) for file in files if file == full or file.startswith(f"{full}/")]
+        if not inside:
+            raise FileNotFoundError(f"no file in {path}")
+        held += inside
+    return held
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True if a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

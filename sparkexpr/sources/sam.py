@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .files import qualified
+from .files import file_column, listed_files
 from .tables import small
 
 SAM_FIELDS = ("qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen", "seq", "qual")
-LOCAL = "^file:/+"
 INT_FIELDS = {"flag": "int", "pos": "long", "mapq": "int", "pnext": "long", "tlen": "long"}
 
 
@@ -25,22 +22,10 @@ def read_sam(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """
     paths = [r["path"] for r in manifest.select("path").distinct().collect()]
     text = spark.read.text(paths)
-    files = [_bare(file) for file in text.inputFiles()]
-    held = []
-    for path in paths:
-        full = _bare(qualified(spark, path)).rstrip("/")
-        inside = [(path, file) for file in files if file == full or file.startswith(f"{full}/")]
-        if not inside:
-            raise FileNotFoundError(f"no alignment file in {path}")
-        held += inside
+    held = listed_files(spark, text, paths)
     m = manifest.join(spark.createDataFrame(held, "path string, _path string"), "path").select("sample", "unit", "_path")
-    lines = text.withColumn("_path", F.regexp_replace("_metadata.file_path", LOCAL, "/")).filter(~F.col("value").startswith("@"))
+    lines = text.withColumn("_path", file_column()).filter(~F.col("value").startswith("@"))
     parts = F.split("value", "\t")
     cols = [parts[i].cast(INT_FIELDS.get(n, "string")).alias(n) for i, n in enumerate(SAM_FIELDS)]
     tags = F.array_join(F.slice(parts, len(SAM_FIELDS) + 1, 1 << 20), "\t").alias("tags")
     return lines.select("_path", *cols, tags).join(small(m), "_path").select("sample", "unit", *SAM_FIELDS, "tags")
-
-
-def _bare(path: str) -> str:
-    """A local path without its scheme, which is written with one slash or three."""
-    return re.sub(LOCAL, "/", path)

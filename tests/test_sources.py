@@ -1,10 +1,14 @@
 """Text readers and table bundles."""
 
+import gzip
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from sparkexpr.operators.annotation import parse_gtf
 from sparkexpr.sources.bundle import load_tables, save_tables
+from sparkexpr.sources.fastq import read_fastq
 from sparkexpr.sources.gene_sets import read_gene_sets
 from sparkexpr.sources.gtf import read_gtf
 from sparkexpr.sources.sam import read_sam
@@ -68,3 +72,33 @@ def test_alignments_are_read_from_folders_uris_and_names_with_blanks(spark, tmp_
     (tmp_path / "empty").mkdir()
     with pytest.raises(FileNotFoundError):
         read_sam(spark, manifest.union(spark.createDataFrame([("e", "1", f"{tmp_path}/empty")], manifest.schema)))
+
+
+@pytest.mark.parametrize("split", [60, 97, 1000, 1 << 27])
+def test_fastq_records_are_the_same_at_any_split_size(spark, tmp_path, split):
+    # Made-up reads; many quality lines start with @ or +.
+    rng = random.Random(5)
+    files = {"plain name.fastq": 230, "b.fastq.gz": 40, "folder/c.fastq": 3}
+    (tmp_path / "folder").mkdir()
+    want = []
+    for name, n in files.items():
+        text = ""
+        for i in range(n):
+            size = rng.randint(1, 30)
+            record = (f"@r{i} 1:N:0:A", "".join(rng.choices("ACGTN", k=size)), "".join(rng.choices("@+I#", k=size)))
+            text += f"{record[0]}\n{record[1]}\n+\n{record[2]}\n"
+            want.append((str(tmp_path / name), i, *record))
+        opened = gzip.open if name.endswith("gz") else open
+        with opened(tmp_path / name, "wt") as out:
+            out.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = sorted(map(tuple, read_fastq(spark, [str(tmp_path / name) for name in files]).collect()))
+        (tmp_path / "cut.fastq").write_text("@r\nACGT\n+\n")
+        with pytest.raises(Exception, match="within a record"):
+            read_fastq(spark, [str(tmp_path / "cut.fastq")]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == sorted(want)
