@@ -148,10 +148,9 @@ def enrichment_curves(hits: DataFrame, n_ranked: int, pathways: DataFrame, n: in
     return r.select("gs_name", F.col("rank").cast("int"), "top")
 
 
-def _null_es(stats_abs: np.ndarray, size: int, n_perm: int, seed: int, first_perm: int = 0) -> np.ndarray:
-    n = len(stats_abs)
-    draws = [np.random.default_rng([seed, size, first_perm + p]).choice(n, size=size, replace=False) for p in range(n_perm)]
-    return _set_scores(stats_abs, np.array(draws))
+def _nested_sets(n: int, largest: int, seed: int, perms: range) -> np.ndarray:
+    """For each permutation, ``largest`` random ranks in random order: its first ``k`` are a random set of ``k`` genes."""
+    return np.array([np.random.default_rng([seed, p]).choice(n, size=largest, replace=False) for p in perms])
 
 
 def _set_scores(stats_abs: np.ndarray, sets: np.ndarray) -> np.ndarray:
@@ -175,19 +174,27 @@ def ranked_vector(ranking: DataFrame) -> np.ndarray:
     return np.abs(np.array([r["stat"] for r in rows], dtype=float))
 
 
-def null_distribution(spark: SparkSession, stats_abs: np.ndarray, sizes: Sequence[int], n_perm: int = 1000, seed: int = 1, block: int = 100) -> DataFrame:
-    """Null enrichment scores ``size, perm, es`` of random same-size sets, one task per (size, block)."""
+def null_distribution(spark: SparkSession, stats_abs: np.ndarray, sizes: Sequence[int], n_perm: int = 1000, seed: int = 1, block: int = 20) -> DataFrame:
+    """Null enrichment scores ``size, perm, es`` of random sets, one task per block of permutations.
+
+    One draw of the largest size serves every size: smaller sets are its
+    beginnings.  Scores of one size are independent of each other, those of one
+    permutation are not.
+    """
     bstats = spark.sparkContext.broadcast(stats_abs)
-    work = [(int(s), b, min(block, n_perm - b)) for s in sizes for b in range(0, n_perm, block)]
+    blocks = [(b, min(block, n_perm - b)) for b in range(0, n_perm, block)]
+    wanted = sorted(int(s) for s in sizes)
 
     def draw(batches, bstats=bstats, seed=seed):
         for pdf in batches:
-            for s, b, cnt in pdf.itertuples(index=False):
-                es = _null_es(bstats.value, int(s), int(cnt), seed, int(b))
-                yield pd.DataFrame({"size": np.int32(s), "perm": np.arange(b, b + cnt, dtype=np.int32), "es": es})
-
-    slices = max(1, min(len(work), spark.sparkContext.defaultParallelism * 4))
-    tasks = spark.sparkContext.parallelize(work, slices).toDF("size int, b int, cnt int")
+            for first, count in pdf.itertuples(index=False) if wanted else ():
+                perms = range(int(first), int(first + count))
+                sets = _nested_sets(len(bstats.value), wanted[-1], seed, perms)
+                for size in wanted:
+                    yield pd.DataFrame({"size": np.int32(size), "perm": np.array(perms, np.int32), "es": _set_scores(bstats.value, sets[:, :size])})
+
+    slices = max(1, min(len(blocks), spark.sparkContext.defaultParallelism * 4))
+    tasks = spark.sparkContext.parallelize(blocks, slices).toDF("first int, count int")
     return tasks.mapInPandas(draw, "size int, perm int, es double")
 
 
@@ -218,24 +225,33 @@ def enrichment_test(spark: SparkSession, scores: DataFrame, stats_abs: np.ndarra
     return adjust_bh(out, p="pval", by=(), tie="gs_name")
 
 
-def _multilevel_p(stats_abs: np.ndarray, size: int, es: float, sample_size: int, seed: int) -> tuple[float, float]:
-    """Multilevel splitting estimate of P(null ES >= es) for es > 0 (mirror the statistics for es < 0).
+def _multilevel_p(stats_abs: np.ndarray, size: int, scores: np.ndarray, sample_size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Multilevel splitting estimates of P(null ES >= es) for each es > 0 in ``scores`` (mirror the statistics for es < 0).
 
-    Keeps ``sample_size`` random sets; each level raises the threshold to the
-    sample median, refills the lower half from the upper and moves all sets by
-    member swaps that keep ES above the threshold.  Returns ``(p, log2err)``, or NaNs when the random
-    sets never fall below ``es`` (the permutation estimate then stands).
+    One ladder of thresholds serves all scores of a set size.  It keeps
+    ``sample_size`` random sets; each level raises the threshold to the sample
+    median, refills the lower half from the upper and moves all sets by member
+    swaps that keep ES above the threshold.  A score is read off at the level
+    whose median reaches it.  Returns ``p`` and ``log2err``, NaNs where the
+    first median does (the permutation estimate then stands).
     """
     n = len(stats_abs)
-    rng = np.random.default_rng([seed, size, int(abs(es) * 1e9) % (2**31)])
+    rng = np.random.default_rng([seed, size])
     sets = np.array([rng.choice(n, size=size, replace=False) for _ in range(sample_size)])
     vals = _set_scores(stats_abs, sets)
     log_p, levels = 0.0, 0
+    p, err, open_ = np.full(len(scores), np.nan), np.full(len(scores), np.nan), np.ones(len(scores), dtype=bool)
     while True:
         thr = np.median(vals)
         above = vals > thr
-        if thr >= es or not above.any():
-            break
+        reached = open_ & ((scores <= thr) | (not above.any()))
+        if levels:
+            frac = np.maximum((vals >= scores[reached, None]).mean(axis=1), 1.0 / (sample_size + 1))
+            p[reached] = np.minimum(math.exp(log_p) * frac, 1.0)
+            err[reached] = np.sqrt((levels + (1 - frac) / frac) / sample_size) / math.log(2)
+        open_ &= ~reached
+        if not open_.any():
+            return p, err
         log_p += math.log(above.mean())
         levels += 1
         refill = np.flatnonzero(~above)
@@ -248,49 +264,37 @@ def _multilevel_p(stats_abs: np.ndarray, size: int, es: float, sample_size: int,
             new = rng.integers(n, size=sample_size)
             fresh = ~(sets == new[:, None]).any(axis=1)
             trial[rows, rng.integers(size, size=sample_size)] = new
-            scores = _set_scores(stats_abs, trial)
-            moved = fresh & (scores > thr)
-            sets[moved], vals[moved] = trial[moved], scores[moved]
-    if levels == 0:
-        return float("nan"), float("nan")
-    frac = max((vals >= es).mean(), 1.0 / (sample_size + 1))
-    log2err = math.sqrt((levels + (1 - frac) / frac) / sample_size) / math.log(2)
-    return min(math.exp(log_p) * frac, 1.0), log2err
+            moved_to = _set_scores(stats_abs, trial)
+            moved = fresh & (moved_to > thr)
+            sets[moved], vals[moved] = trial[moved], moved_to[moved]
 
 
 def refine_pvalues(spark: SparkSession, tested: DataFrame, stats_abs: np.ndarray, n_perm: int, sample_size: int = 101, seed: int = 1) -> DataFrame:
     """Refine p-values that hit the permutation floor with a multilevel Monte Carlo estimate.
 
     ``tested`` is :func:`enrichment_test` output.  Pathways with no null as
-    extreme get ``pval`` from the multilevel estimator and a ``log2err``;
-    others keep their permutation p-value (``log2err`` from its binomial
-    error).  BH is then redone.
+    extreme get ``pval`` from the multilevel estimator and a ``log2err``, all
+    those of one size and sign from the same ladder; others keep their
+    permutation p-value (``log2err`` from its binomial error).  BH is then redone.
     """
     bstats = spark.sparkContext.broadcast(stats_abs)
 
-    def refine(batches, bstats=bstats):
-        for pdf in batches:
-            ps, errs = [], []
-            for size, es, pval, ext in zip(pdf["size"], pdf["es"], pdf["pval"], pdf["n_more_extreme"]):
-                if ext == 0 and es != 0:
-                    vec = bstats.value if es > 0 else bstats.value[::-1].copy()
-                    p, e = _multilevel_p(vec, int(size), abs(float(es)), sample_size, seed)
-                    # The permutation p-value counts null scores of the same sign only: pval = 1 / (1 + their number).
-                    p *= n_perm / max(1.0, 1 / float(pval) - 1)
-                    p = min(p, 1.0) if math.isfinite(p) else p
-                    if not math.isfinite(p):
-                        p, e = float(pval), float("nan")
-                else:
-                    p = float(pval)
-                    e = math.sqrt((1 - p) / max(p * n_perm, 1e-300)) / math.log(2) if p > 0 else float("nan")
-                ps.append(p)
-                errs.append(e)
-            yield pdf.assign(pval=ps, log2err=errs)
+    def refine(pdf: pd.DataFrame) -> pd.DataFrame:
+        pval, es = pdf["pval"].to_numpy(float), pdf["es"].to_numpy(float)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            err = np.where(pval > 0, np.sqrt((1 - pval) / np.maximum(pval * n_perm, 1e-300)) / math.log(2), np.nan)
+        rare = (pdf["n_more_extreme"].to_numpy() == 0) & (es != 0)
+        if rare.any():
+            stats = bstats.value if es[rare][0] > 0 else bstats.value[::-1].copy()
+            p, e = _multilevel_p(stats, int(pdf["size"].iloc[0]), np.abs(es[rare]), sample_size, seed)
+            # The permutation p-value counts null scores of the same sign only: pval = 1 / (1 + their number).
+            p = np.minimum(p * n_perm / np.maximum(1.0, 1 / pval[rare] - 1), 1.0)
+            pval[rare], err[rare] = np.where(np.isfinite(p), p, pval[rare]), e
+        return pdf.drop(columns="sign").assign(pval=pval, log2err=err)
 
     schema = "gs_name string, size int, es double, nes double, pval double, n_more_extreme bigint, log2err double"
-    cols = tested.select("gs_name", "size", "es", "nes", "pval", F.col("n_more_extreme").cast("long"))
-    out = cols.repartition(max(1, spark.sparkContext.defaultParallelism), "gs_name").mapInPandas(refine, schema)
-    return adjust_bh(out, p="pval", by=(), tie="gs_name")
+    cols = tested.select("gs_name", "size", "es", "nes", "pval", F.col("n_more_extreme").cast("long"), F.signum("es").alias("sign"))
+    return adjust_bh(cols.groupBy("size", "sign").applyInPandas(refine, schema), p="pval", by=(), tie="gs_name")
 
 
 def describe_pathways(pathways: DataFrame, members: DataFrame, species: str = "mouse") -> DataFrame:

@@ -27,6 +27,28 @@ def test_refined_pvalues_agree_with_many_permutations_of_the_same_sign(spark, si
     assert abs(np.log2(got["pval"] / (same >= es).mean())) < 4 * got["log2err"] < 1
 
 
+def test_one_ladder_serves_every_score_of_a_size(spark):
+    rng = np.random.default_rng(15)
+    stats = np.abs(np.sort(rng.normal(0.2, 1, 300))[::-1])
+    null = G._set_scores(stats, np.argsort(rng.random((200_000, 300)), axis=1)[:, :15])
+    shares = [0.05, 0.01, 0.002, 0.0003]
+    scores = np.quantile(null, [1 - s for s in shares])
+    p, err = G._multilevel_p(stats, 15, scores, 1001, seed=3)
+    assert (np.abs(np.log2(p / shares)) < 4 * err).all() and (np.diff(p) < 0).all() and (err < 0.4).all()
+
+
+def test_nested_random_sets_score_like_separate_ones(spark):
+    rng = np.random.default_rng(16)
+    stats = np.abs(np.sort(rng.normal(0.2, 1, 200))[::-1])
+    got = G.null_distribution(spark, stats, [5, 40, 15], 4000, seed=2).toPandas()
+    assert len(got) == 12_000
+    for size, part in got.groupby("size"):
+        apart = G._set_scores(stats, np.argsort(rng.random((20_000, 200)), axis=1)[:, :size])
+        at = np.linspace(-0.9, 0.9, 40)
+        gap = np.searchsorted(np.sort(part["es"]), at) / 4000 - np.searchsorted(np.sort(apart), at) / 20_000
+        assert np.abs(gap).max() < 0.035  # the 0.1 % bound of two samples of these sizes
+
+
 def test_clustering_of_many_genes_matches_brute_force(spark):
     n = CL.FINISH_CLUSTERS + 60
     x = np.random.default_rng(2).normal(size=(n, 5))

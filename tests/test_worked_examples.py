@@ -127,7 +127,7 @@ def test_enrichment_score_and_leading_edge(spark):
 
 def test_permutation_null_is_exact_for_tiny_sets(spark):
     stats = np.abs(np.array([3.0, 2.0, 1.0, -1.0, -2.0, -4.0]))
-    null = G._null_es(stats, 2, 2000, seed=7)
+    null = G._set_scores(stats, G._nested_sets(6, 4, 7, range(2000))[:, :2])
     from itertools import combinations
 
     exact = G._set_scores(stats, np.array(list(combinations(range(6), 2)))).tolist()
