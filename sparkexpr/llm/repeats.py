@@ -113,26 +113,27 @@ def _own_windows(seeds: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each wanted suffix, 32-bit hashes of the words after its seed and, backwards, of those before it; 0 past an end."""
     for batch in batches:
-        rows, places, kept_seeds, owned, right, left = [], [], [], [], [], []
         for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"))):
-            at = np.unique(np.array(wanted.as_py(), dtype=np.int64))
+            everything = np.unique(np.array(wanted.as_py(), dtype=np.int64))
             words = word_hashes(text.as_py())
             seeds = window_hashes(words, SEED)
-            kept_seeds.append(seeds[at].view(np.int64))
             short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
             padded = np.concatenate([np.zeros(REACH, np.uint32), short, np.zeros(REACH, np.uint32)]).astype(">u4")
-            rows.append(np.full(len(at), row))
-            places.append(at)
-            for first in range(0, len(at), 4096):
-                chunk = at[first : first + 4096]
-                owned.append(_own_windows(seeds, chunk))
-                part = chunk[:, None] + REACH
-                right += [r.tobytes() for r in padded[part + SEED + np.arange(REACH)]]
-                left += [r.tobytes() for r in padded[part - 1 - np.arange(REACH)]]
-        take = pa.array(np.concatenate([np.zeros(0, np.int64), *rows]), pa.int64())
-        columns = [batch.column("doc_id").take(take), batch.column("text_key").take(take)]
-        columns += [pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (places, kept_seeds, owned)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(right, pa.binary()), pa.array(left, pa.binary())], names=SUFFIX)
+            for first in range(0, len(everything), 4096):
+                at = everything[first : first + 4096]
+                part = at[:, None] + REACH
+                right, left = padded[part + SEED + np.arange(REACH)], padded[part - 1 - np.arange(REACH)]
+                same = pa.array(np.full(len(at), row))
+                columns = [batch.column("doc_id").take(same), batch.column("text_key").take(same)]
+                columns += [pa.array(x) for x in (at, seeds[at].view(np.int64), _own_windows(seeds, at))]
+                columns += [_binary(x) for x in (right, left)]
+                yield pa.RecordBatch.from_arrays(columns, names=SUFFIX)
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Each row's bytes as one value, without Python objects for them."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
 def _surrounding_windows(seed: np.ndarray, right: np.ndarray, left: np.ndarray) -> np.ndarray:
