@@ -113,6 +113,7 @@ def _own_windows(seeds: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each wanted suffix, 32-bit hashes of the words after its seed and, backwards, of those before it; 0 past an end."""
     for batch in batches:
+        pieces, size = [], 0
         for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"))):
             everything = np.unique(np.array(wanted.as_py(), dtype=np.int64))
             words = word_hashes(text.as_py())
@@ -122,12 +123,20 @@ def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for first in range(0, len(everything), 4096):
                 at = everything[first : first + 4096]
                 part = at[:, None] + REACH
-                right, left = padded[part + SEED + np.arange(REACH)], padded[part - 1 - np.arange(REACH)]
-                same = pa.array(np.full(len(at), row))
-                columns = [batch.column("doc_id").take(same), batch.column("text_key").take(same)]
-                columns += [pa.array(x) for x in (at, seeds[at].view(np.int64), _own_windows(seeds, at))]
-                columns += [_binary(x) for x in (right, left)]
-                yield pa.RecordBatch.from_arrays(columns, names=SUFFIX)
+                around = padded[part + SEED + np.arange(REACH)], padded[part - 1 - np.arange(REACH)]
+                pieces.append((np.full(len(at), row), at, seeds[at].view(np.int64), _own_windows(seeds, at), *around))
+                size += len(at)
+                if size >= 4096:
+                    yield _suffix_batch(batch, pieces)
+                    pieces, size = [], 0
+        if pieces:
+            yield _suffix_batch(batch, pieces)
+
+
+def _suffix_batch(batch: pa.RecordBatch, pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    row, at, seed, own, right, left = map(np.concatenate, zip(*pieces))
+    ids = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")]
+    return pa.RecordBatch.from_arrays([*ids, pa.array(at), pa.array(seed), pa.array(own), _binary(right), _binary(left)], names=SUFFIX)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
