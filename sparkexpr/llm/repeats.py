@@ -37,7 +37,7 @@ SUFFIX = ["doc_id", "text_key", "at", "seed", "own", "right", "left"]
 class WordHashes(dict):
     """64-bit hashes by word.  Common words are hashed once; a full table starts anew."""
 
-    LIMIT = 500_000
+    LIMIT = 100_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.LIMIT:
