@@ -22,34 +22,54 @@ JSON_TYPES = {
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """Topological level of each call in ``calls (conv_id, call_id, turn, needs)``.
+    """Topological level of each call in ``calls (conv_id, call_id, needs)``: the longest chain of needs below it.
 
-    Calls whose needs all come earlier in their conversation are in order as
-    they stand and share level 0.  Only conversations with a call that stands
-    before one it needs are levelled: round by round, a call gets the number of
-    the first round in which all it needs has a level.  Calls in a cycle get
-    null.  Needs that name no call of the conversation do not count.
+    Calls that need no other have level 0.  Calls in a cycle, and those that
+    need them, get null.  Needs that name no call of the conversation do not
+    count; null identifiers are no calls.
+
+    Each round resolves needs on calls that have their level, and passes over a
+    call that waits for one other only, so that the steps of a chain double:
+    chains, trees and steps that fan out and in again take as many rounds as
+    their length has binary digits.  Only where calls keep needing several that
+    wait for different calls does a round gain one level.
 
     Returns ``conv_id, call_id, level``, one row per identifier.
     """
-    nodes = calls.groupBy("conv_id", "call_id").agg(F.min("turn").alias("turn"))
-    needs = calls.select("conv_id", "call_id", F.explode("needs").alias("needed")).distinct()
-    turns = nodes.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn"))
-    links = needs.join(turns, ["conv_id", "needed"]).join(nodes, ["conv_id", "call_id"])
-    mixed = links.where("needed_turn >= turn").select("conv_id").distinct()
-    open_links = stage(links.join(mixed, "conv_id", "left_semi").select("conv_id", "call_id", "needed"), "call-links")
-    waiting = stage(nodes.join(mixed, "conv_id", "left_semi").select("conv_id", "call_id"), "calls-waiting")
-    levelled, level = nodes.join(mixed, "conv_id", "left_anti").select("conv_id", "call_id", F.lit(0).alias("level")), 0
+    known = calls.where("conv_id is not null and call_id is not null")
+    nodes = stage(known.select("conv_id", "call_id").distinct(), "calls")
+    needs = known.select("conv_id", "call_id", F.explode("needs").alias("needed")).distinct()
+    needs = needs.join(nodes.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left_semi")
+    sizes = nodes.groupBy("conv_id").agg(F.count("*").alias("size"))
+    # ``open`` holds what a call still waits for, and by how many levels it lies above that at least.
+    waits = needs.groupBy("conv_id", "call_id").agg(F.collect_list(F.struct("needed", F.lit(1).cast("long").alias("steps"))).alias("open"))
+    levels = nodes.join(waits, ["conv_id", "call_id"], "left").join(sizes, "conv_id")
+    levels = levels.select("conv_id", "call_id", "size", F.lit(0).cast("long").alias("level"), F.coalesce("open", F.array()).alias("open"))
+    levels, before = stage(levels, "call-levels"), None
     while True:
-        ready = waiting.join(open_links, ["conv_id", "call_id"], "left_anti")
-        ready = stage(ready, "calls-ready")
-        if ready.isEmpty():
-            return levelled.unionByName(waiting.select("conv_id", "call_id", F.lit(None).cast("int").alias("level")))
-        levelled = levelled.unionByName(ready.select("conv_id", "call_id", F.lit(level).alias("level")))
-        waiting = stage(waiting.join(ready, ["conv_id", "call_id"], "left_anti"), "calls-waiting")
-        done = ready.withColumnRenamed("call_id", "needed")
-        open_links = stage(open_links.join(done, ["conv_id", "needed"], "left_anti").select("conv_id", "call_id", "needed"), "call-links")
-        level += 1
+        # Steps beyond the number of calls go round in a circle; such needs stay open and rest.
+        moving = F.exists("open", lambda o: o["steps"] <= F.col("size"))
+        state = levels.where(moving).agg(F.count("*"), F.sum(F.size("open")), F.sum(F.aggregate("open", F.lit(0).cast("long"), lambda n, o: n + o["steps"]))).first()
+        if state[0] == 0 or state == before:
+            return levels.select("conv_id", "call_id", F.when(F.size("open") == 0, F.col("level")).cast("int").alias("level"))
+        before = state
+        links = levels.select("conv_id", "call_id", "size", F.explode("open").alias("o")).select("conv_id", "call_id", "size", "o.*")
+        below = levels.select("conv_id", F.col("call_id").alias("needed"), F.col("level").alias("low"), F.col("open").alias("next"))
+        passed = (F.size("next") == 1) & (F.col("steps") <= F.col("size"))
+        onward = links.join(below, ["conv_id", "needed"]).select(
+            "conv_id",
+            "call_id",
+            (F.col("steps") + F.col("low")).alias("low"),
+            F.when(passed, F.col("next")[0]["needed"]).when(F.size("next") > 0, F.col("needed")).alias("needed"),
+            F.when(passed, F.col("steps") + F.col("next")[0]["steps"]).otherwise(F.col("steps")).alias("steps"),
+        )
+        merged = onward.groupBy("conv_id", "call_id", "needed").agg(F.max("low").alias("low"), F.max("steps").alias("steps"))
+        entry = F.when(F.col("needed").isNotNull(), F.struct("needed", "steps"))
+        gained = merged.groupBy("conv_id", "call_id").agg(F.max("low").alias("low"), F.collect_list(entry).alias("left"))
+        levels = levels.join(gained, ["conv_id", "call_id"], "left").select(
+            "conv_id", "call_id", "size", F.greatest("level", "low").alias("level"), F.coalesce("left", F.array()).alias("open")
+        )
+        levels = stage(levels, "call-levels")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -67,7 +87,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     without a call come too, with a null ``level``.  Problems: ``arguments are
     not an object``, ``unknown tool``, ``missing NAME``, ``unknown NAME``,
     ``NAME is not TYPE``, ``no result``, ``no call``, ``circular``.
-    Identifiers that are null link to nothing; repeated calls keep their rows.
+    Identifiers that are null link to nothing; repeated calls keep their rows.  Arguments and results
+    are kept whole, however long; without calls, only orphaned results come.
     """
     schema = parameters.groupBy("tool").agg(
         F.map_from_entries(F.collect_set(F.struct("parameter", F.struct("type", "required")))).alias("schema")
@@ -96,7 +117,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
         F.transform(F.array_intersect(keys, names), mistyped),
     )
     problems = F.when(~is_object, F.array(F.lit("arguments are not an object"))).when(F.col("schema").isNull(), F.array(F.lit("unknown tool"))).otherwise(checked)
-    others = F.array(F.when(F.col("answer").isNull(), "no result"), F.when(F.col("level").isNull() & F.col("call_id").isNotNull(), "circular"))
+    others = F.array(F.when(F.col("answer").isNull(), "no result"), F.when(F.col("level").isNull() & F.col("call_id").isNotNull() & F.col("conv_id").isNotNull(), "circular"))
     message = F.to_json(
         F.struct(
             F.col("parsed").alias("arguments"), F.col("call_id"), F.col("answer.content").alias("result"), F.col("tool")
