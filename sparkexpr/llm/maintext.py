@@ -51,13 +51,17 @@ BESIDE_WORDS = set(
     "pager pagination popup promo promotion recommended related reply replies respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe tags toolbar widget".split()
 )
+#: Those that inside an article name a part of it, such as a subheading or a paragraph on the law.
+PART_WORDS = {"discussion", "header", "legal", "response", "search"}
 #: Words of names that describe a layout, such as "with-sidebar", and not the element itself.
 LAYOUT_WORDS = {"has", "no", "with", "without"}
 #: Topics that blogs add to an article's class names.
 TOPICS = re.compile(r"\b(?:category|tag)-[^\s\"'>]+", re.I)
 MAIN_WORDS = set("article articlebody body content entry main post story text".split())
+#: A quote counts only after an equals sign; what the page's end cuts off is no text.  Time grows in step with the page.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*>)|<[!?/][^>]*>", re.S
+    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    re.S,
 )
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s>=/])|aria-hidden\s*=\s*\"?true|display\s*:\s*none", re.I)
@@ -99,6 +103,7 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """Blocks of a page in document order (parents first) and its runs of text as ``(block, text)``."""
     blocks, runs, held, stack = [Block("html", -1)], [], [], [0]
     link_depth, at = 0, 0
+    places: dict[str, list[int]] = {}  # depths of the open elements of each name
 
     def flush() -> None:
         text = " ".join("".join(held).split())
@@ -109,17 +114,14 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     def close(depth: int) -> None:
         nonlocal link_depth
         flush()
+        for block in stack[depth:]:
+            places[blocks[block].tag].pop()
         del stack[depth:]
         link_depth = link_depth if link_depth <= depth else 0
 
     def open_depth(names: set, barriers: set) -> int:
-        for depth in range(len(stack) - 1, 0, -1):
-            tag = blocks[stack[depth]].tag
-            if tag in names:
-                return depth
-            if tag in barriers:
-                break
-        return 0
+        depth = max((places[n][-1] for n in names if places.get(n)), default=0)
+        return depth if all(places[n][-1] <= depth for n in barriers if places.get(n)) else 0
 
     def leave_head() -> None:
         if blocks[stack[-1]].tag == "head":
@@ -176,6 +178,7 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
         rest = TOPICS.sub("", match["rest"]) if tag in MAIN else match["rest"]
         found = {w.lower() for groups in NAMES.findall(rest) for w in CAMEL.findall(" ".join(groups))} if "=" in rest else set()
         blocks.append(Block(tag, stack[-1], found, bool(HIDDEN.search(" " + rest)) if len(rest) > 6 else False))
+        places.setdefault(tag, []).append(len(stack))
         stack.append(len(blocks) - 1)
     add(html[at:])
     flush()
@@ -195,6 +198,11 @@ def main_regions(blocks: list[Block]) -> list[bool]:
     return regions
 
 
+def beside_words(block: Block, inside: bool) -> set:
+    """Words in the block's name that set it apart from the article; ``inside`` one, parts of it may have such names."""
+    return block.words & BESIDE_WORDS - (PART_WORDS if inside else set())
+
+
 def features(blocks: list[Block], landmarks: bool = True) -> list[dict[str, float]]:
     """Features of each block; without ``landmarks``, as if the page had no article or main element."""
     count, main = len(blocks), main_regions(blocks)
@@ -217,15 +225,17 @@ def features(blocks: list[Block], landmarks: bool = True) -> list[dict[str, floa
         if block.tag == "header" and not inside[i]:
             f["tag header"] = 1.0
         if block.tag not in ("html", "body") and not main[i]:
-            if block.words & BESIDE_WORDS:
+            if beside_words(block, inside[i]):
                 f["words beside"] = 1.0
             elif block.words & MAIN_WORDS:
                 f["words main"] = 1.0
+            elif not inside[i]:
+                f |= {f"name {word}": 1.0 for word in block.words}
         if block.hidden:
             f["hidden"] = 1.0
         if leads[0] and not inside[i] and not leads[i]:
             f["outside main"] = 1.0
-        if letters[i] and not leads[i]:
+        if letters[i] and not leads[i] and not inside[i]:
             f["linked"] = linked[i] / letters[i]
         if block.letters:
             f["prose" if block.stops and block.letters > 80 else "short"] = 1.0
@@ -262,7 +272,7 @@ def marginals(parents: list[int], own: list[float], leaves: float, enters: float
 
 
 def _odds(weights: dict[str, float], rows: list[dict[str, float]]) -> list[float]:
-    return [sum(weights[k] * v for k, v in f.items()) for f in rows]
+    return [sum(weights.get(k, 0.0) * v for k, v in f.items()) for f in rows]
 
 
 def landmark_labels(blocks: list[Block]) -> list[int]:
@@ -270,19 +280,21 @@ def landmark_labels(blocks: list[Block]) -> list[int]:
     labels, main = [0] * len(blocks), main_regions(blocks)
     for i, block in enumerate(blocks):
         inside = main[i] or (block.parent >= 0 and labels[block.parent] == 1)
-        labels[i] = int(inside and block.tag not in ASIDE and not block.words & BESIDE_WORDS)
+        labels[i] = int(inside and block.tag not in ASIDE and not beside_words(block, True))
     for i in range(len(blocks) - 1, 0, -1):
         if labels[i]:
             labels[blocks[i].parent] = 1
     return labels
 
 
-def fit_weights(pages: list[str], rounds: int = 20, rate: float = 0.5, pull: float = 0.2) -> dict[str, float]:
+def fit_weights(pages: list[str], rounds: int = 30, rate: float = 0.5, pull: float = 0.02) -> dict[str, float]:
     """Fit the weights to pages whose authors marked the article.
 
     Each page counts twice, the second time with the marks hidden from the
-    features, so that text and links are learned too.  Gradient ascent on the
-    likelihood; ``pull`` holds the weights near their priors.
+    features, so that text, links and the names that sites give their elements
+    are learned too.  Gradient ascent on the likelihood, with steps scaled by
+    each weight's earlier slopes; ``pull`` holds the weights near their priors,
+    those of names near 0, so that names on few pages count little.
     """
     cases = []
     for html in pages:
@@ -290,12 +302,13 @@ def fit_weights(pages: list[str], rounds: int = 20, rate: float = 0.5, pull: flo
         if any(main_regions(blocks)):
             labels, parents = landmark_labels(blocks), [b.parent for b in blocks]
             cases += [(parents, features(blocks, marks), labels) for marks in (True, False)]
-    weights = dict(PRIOR)
+    weights = dict.fromkeys((k for _, rows, _ in cases for f in rows for k in f), 0.0) | PRIOR
+    squares = dict.fromkeys(weights, 1e-12)
     for _ in range(rounds if cases else 0):
-        slope = dict.fromkeys(weights, 0.0)
+        slope = {k: pull * (PRIOR.get(k, 0.0) - w) for k, w in weights.items()}
         for parents, rows, labels in cases:
             belief, mixed = marginals(parents, _odds(weights, rows), weights["leaves"], weights["enters"])
-            share = 1 / (len(cases) * len(rows))
+            share = 1 / len(cases)
             for i, (f, odds, label) in enumerate(zip(rows, belief, labels)):
                 gap = (label - 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))) * share
                 for k, v in f.items():
@@ -304,7 +317,9 @@ def fit_weights(pages: list[str], rounds: int = 20, rate: float = 0.5, pull: flo
                     above = labels[parents[i]]
                     slope["leaves"] += (float(above > label) - mixed[i][0]) * share
                     slope["enters"] += (float(above < label) - mixed[i][1]) * share
-        weights = {k: w + rate * (slope[k] - pull * (w - PRIOR[k]) / 10) for k, w in weights.items()}
+        for k, steep in slope.items():
+            squares[k] += steep * steep
+            weights[k] += rate * steep / math.sqrt(squares[k])
     return weights
 
 
@@ -322,7 +337,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
 
 def train_weights(pages: DataFrame, sample: int = 200) -> dict[str, float]:
     """Weights fitted to the ``sample`` pages with an article or main element whose ``html`` has the smallest hashes."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).where(F.length("html") < 200_000)
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
     keys = marked.select(F.xxhash64("html").alias("h")).distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
     if keys is None:
         return dict(PRIOR)
@@ -335,7 +350,8 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
 
     White space in a block becomes one blank and character references are
     decoded.  A null or empty page, or one without an article, gives an empty
-    text.  Columns named ``text`` or ``n_chars`` are replaced.
+    text.  Pages are read whole, in time that grows in step with their length.
+    Columns named ``text`` or ``n_chars`` are replaced.
     """
 
     @F.pandas_udf("string")

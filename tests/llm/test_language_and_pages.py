@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import time
 
 from sparkexpr.llm import language, maintext
 
@@ -85,3 +86,33 @@ def test_articles_of_pages_without_head_end_or_article_element():
     ]
     for page in pages:
         assert maintext.main_text(page, maintext.PRIOR) == "\n".join([prose] * 4)
+
+
+PROSE = "The river rose in the night, and by the morning the lower fields were under water, as the old miller had said."
+
+
+def test_parts_of_an_article_stay_whatever_their_names():
+    # The page is made up for this test.
+    parts = ['<header class="entry-header"><h1>River</h1></header>', f"<p>{PROSE}</p>", '<h2 class="header">Law</h2>', f'<p class="legal">{PROSE}</p>']
+    sources = "<ul><li><a href=a>First source</a></li><li><a href=b>Second source</a></li></ul>"
+    page = f'<body><div class="header">Site</div><article>{"".join(parts)}{sources}<div class="share">Share</div></article><p class="legal">Imprint</p></body>'
+    for weights in (maintext.PRIOR, maintext.fit_weights([page, PAGE % ("article", "article")])):
+        assert maintext.main_text(page, weights).split("\n") == ["River", PROSE, "Law", PROSE, "First source", "Second source"]
+
+
+def test_fitted_weights_beat_the_priors_on_pages_without_marks():
+    # Pages of an invented site that gives its elements names of its own.
+    def page(i, mark):
+        return f'<body><div class="zorp"><p>{PROSE} {i}.</p></div><{mark} class="quil"><p>{PROSE} Page {i}.</p></{mark}><div class="zorp"><p>{i}. {PROSE}</p></div></body>'
+
+    weights = maintext.fit_weights([page(i, "article") for i in range(30)])
+    fresh = [(page(i, "div"), f"{PROSE} Page {i}.") for i in range(100, 120)]
+    right = [sum(maintext.main_text(html, w) == want for html, want in fresh) for w in (maintext.PRIOR, weights)]
+    assert right == [0, 20]
+
+
+def test_broken_pages_take_time_in_step_with_their_length():
+    for piece in ("<div>", "<b><i", '<a "', "<a =\"'>", "<li><ul>", "<!", "<p class='"):
+        start = time.perf_counter()
+        maintext.main_text(f"<article>{PROSE}" + piece * (400_000 // len(piece)), maintext.PRIOR)
+        assert time.perf_counter() - start < 20, piece
