@@ -16,6 +16,7 @@ from ..operators import alignments as A
 from ..operators import annotation as AN
 from ..operators import coverage as COV
 from ..operators import qc as Q
+from ..operators import splicing as SP
 from ..session import new_output_dir, shared_dir
 from ..sources.bed import write_tracks
 from ..sources.count_files import write_unit_count_files
@@ -136,6 +137,14 @@ def junction_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.junction_saturation(_aln(spark, data_dir), AN.annotated_introns(_gtf(spark, data_dir)))
 
 
+def exon_skipping(spark: SparkSession, data_dir: str, treated: str = "KO", control: str = "Control") -> DataFrame:
+    """How often each exon that some reads skip is kept in KO and in Control samples; coordinates as in the annotation."""
+    events, units = Q.junction_events(_aln(spark, data_dir)), read_table(spark, data_dir, "seq_units")
+    found = SP.exon_skipping(events, AN.exons(_gtf(spark, data_dir)), units, treated, control)
+    named = {c: c.replace("_treated", "_ko") for c in found.columns} | {"chrom": "seqname"}
+    return found.withColumn("start", F.col("start") + 1).withColumnsRenamed(named)
+
+
 def coverage_track(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Depth of uniquely mapped reads along the genome for genome browsers, as runs of equal depth.
 
