@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node, root`` for the nodes that have an edge to another node.
     Large-star and small-star steps alternate (Kiveris et al. 2014): each step
     hangs a node's neighbours on the smallest of them, by one grouped minimum
-    and one join, so that neither a component nor a hub is ever gathered in one
-    task.  Steps end when the edges form stars.  Loops, repeated edges and null
+    and one merge join, so that neither a component nor a hub is ever gathered in
+    one task or on the driver.  Steps end when the edges form stars.  Loops, repeated edges and null
     ends are ignored.
     """
     edges = stage(
@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Minima are written before the joins: Spark can then split a hub's edges among tasks.
         smallest = stage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "minima")
-        edges = stage(both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "edges")
+        edges = stage(both.hint("merge").join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "edges")
         smallest = stage(edges.groupBy("u").agg(F.min("v").alias("m")), "minima")
-        hung = edges.join(smallest, "u")
+        hung = edges.hint("merge").join(smallest, "u")
         edges = stage(
             hung.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
                 smallest.select("u", F.col("m").alias("v"))

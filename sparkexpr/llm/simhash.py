@@ -123,7 +123,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
         return prints.select(F.col("bits").alias(name), F.explode(keys("bits")).alias("key"))
 
-    met = keyed(0, "a").join(keyed(1, "b"), "key").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    # Spark takes either side for as small as `prints` and would send all its keys through the driver.
+    met = keyed(0, "a").hint("merge").join(keyed(1, "b"), "key").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
     return met.select("a", "b").distinct()
 
 
@@ -132,10 +133,10 @@ def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     prints = stage(fingerprints(docs, words), "fingerprints")
     distinct = stage(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(distinct.select("bits"), max_bits))
-    labelled = distinct.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    labelled = distinct.hint("merge").join(roots, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = labelled.join(smallest, "root").select("bits", "root", "component_id")
-    return prints.join(groups, "bits").select("doc_id", "bits", "root", "component_id")
+    groups = labelled.hint("merge").join(smallest, "root").select("bits", "root", "component_id")
+    return prints.hint("merge").join(groups, "bits").select("doc_id", "bits", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -48,3 +48,9 @@ def test_each_group_keeps_a_row_if_an_id_has_several_texts(spark):
     rows = [(2, a), (5, a), (5, b), (5, b), (5, c), (7, b), (8, c)]
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.text) for r in kept) == sorted([(2, a), (5, b), (5, c)])
+
+
+def test_keys_of_all_fingerprints_never_pass_through_the_driver(spark):
+    # Of a range Spark knows the size, so it would broadcast this one.
+    plan = simhash.fingerprint_links(spark.range(5).toDF("bits"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
