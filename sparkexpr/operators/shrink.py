@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.special import normal_quantile
 from . import nbkernels as K
-from .model import ModelSpec, Trend, _stack
+from .model import ModelSpec, Trend, _stack, gene_batches
 
 LN2 = K.LN2
 WIDE_PRIOR_SD = 15.0  # log2-scale normal prior on the coefficients that are not shrunk
@@ -61,57 +61,58 @@ def prior_scales(res: DataFrame, contrasts, grid: int = 80, cap: float = 1.0) ->
     return {c: _best_scale(rows.get(c), grid, cap) for c in contrasts}
 
 
-def _posterior(y, sf, x, alpha, k, scale, beta):
-    """Negative log posterior, gradient and curvature (natural-log coefficients)."""
-    logsf = np.log(sf)
-    mu = np.exp(np.clip(beta @ x.T + logsf, -30, 30))
-    a = alpha.reshape(-1, 1)
-    ll = K.nb_loglik(y, np.maximum(mu, 1e-300), alpha)
+def _height(y, mu, alpha, k, scale, beta, log_factorials):
+    """Negative log posterior of natural-log coefficients."""
     b2 = beta / LN2
-    prior = np.log1p((b2[:, k] / scale) ** 2)
     others = np.delete(b2, k, axis=1)
-    prior = prior + (others**2).sum(axis=1) / (2 * WIDE_PRIOR_SD**2)
-    f = -ll + prior
-    resid = (y - mu) / (1.0 + a * mu)
-    grad = -resid @ x
-    gp = np.zeros_like(beta)
-    gp[:, k] = 2 * b2[:, k] / (scale**2 + b2[:, k] ** 2) / LN2
-    mask = np.ones(beta.shape[1], bool)
-    mask[k] = False
-    gp[:, mask] = b2[:, mask] / WIDE_PRIOR_SD**2 / LN2
-    w = mu / (1.0 + a * mu)
-    h = K.xtwx(w, x)
-    curv = np.zeros(beta.shape[1])
-    curv[mask] = 1.0 / (WIDE_PRIOR_SD**2 * LN2**2)
-    hk = 2.0 / (scale**2 + b2[:, k] ** 2) / LN2**2
-    h = h + np.eye(beta.shape[1])[None] * curv[None, :, None]
-    h[:, k, k] += hk
-    return f, grad + gp, h
+    prior = np.log1p((b2[:, k] / scale) ** 2) + (others**2).sum(axis=1) / (2 * WIDE_PRIOR_SD**2)
+    return prior - K.nb_loglik(y, np.maximum(mu, 1e-300), alpha, log_factorials)
+
+
+def _bend(alpha, k, scale, beta, mu):
+    """Weights of the samples and curvature of the prior: together the second derivative of the posterior."""
+    prior = np.full(beta.shape, 1.0 / (WIDE_PRIOR_SD**2 * LN2**2))
+    prior[:, k] = 2.0 / (scale**2 + (beta[:, k] / LN2) ** 2) / LN2**2
+    return mu / (1.0 + alpha.reshape(-1, 1) * mu), prior
 
 
 def _mode(y, sf, x, alpha, k, scale, start, steps=40, tol=1e-7):
+    """Posterior mode by Newton steps, its height and the variance of coefficient ``k`` there.
+
+    Genes leave the iteration as soon as their steps are small.
+    """
+    equations, logsf, log_factorials = K.NormalEquations(x), np.log(sf), K.lgamma(y + 1.0)
+
+    def means(beta):
+        return np.exp(np.clip(beta @ x.T + logsf, -30, 30))
+
     beta = start.copy()
-    f, g, h = _posterior(y, sf, x, alpha, k, scale, beta)
+    f = _height(y, means(beta), alpha, k, scale, beta, log_factorials)
+    open_ = np.arange(len(y))
     for _ in range(steps):
-        step = np.linalg.solve(h, g[..., None])[..., 0]
-        t = np.ones(len(beta))
-        for _ in range(20):
-            cand = beta - t[:, None] * step
-            fc, _, _ = _posterior(y, sf, x, alpha, k, scale, cand)
-            worse = ~(fc <= f + 1e-12)
-            if not worse.any():
-                break
-            t = np.where(worse, t / 2, t)
-        cand = beta - t[:, None] * step
-        fc, gc, hc = _posterior(y, sf, x, alpha, k, scale, cand)
-        better = fc <= f
-        beta = np.where(better[:, None], cand, beta)
-        f = np.where(better, fc, f)
-        g = np.where(better[:, None], gc, g)
-        h = np.where(better[:, None, None], hc, h)
-        if np.abs(t[:, None] * step).max() < tol:
+        if not len(open_):
             break
-    return beta, f, h
+        at, counts, disp = beta[open_], y[open_], alpha[open_]
+        mu = means(at)
+        w, prior = _bend(disp, k, scale, at, mu)
+        slope = -((counts - mu) / (1.0 + disp.reshape(-1, 1) * mu)) @ x + at * prior
+        step = equations.solve(w, slope, prior)
+        now, trying = np.full(len(open_), np.inf), np.arange(len(open_))
+        for _ in range(21):
+            tried = at[trying] - step[trying]
+            now[trying] = _height(counts[trying], means(tried), disp[trying], k, scale, tried, log_factorials[open_[trying]])
+            trying = trying[~(now[trying] <= f[open_[trying]] + 1e-12)]
+            if not len(trying):
+                break
+            step[trying] /= 2
+        better = now <= f[open_]
+        beta[open_[better]] = (at - step)[better]
+        f[open_[better]] = now[better]
+        open_ = open_[np.abs(step).max(axis=1) >= tol]
+    unit = np.zeros(beta.shape)
+    unit[:, k] = 1.0
+    w, prior = _bend(alpha, k, scale, beta, means(beta))
+    return beta, f, equations.solve(w, unit, prior)[:, k]
 
 
 SHRINK_SCHEMA = "contrast string, gene_id string, base_mean double, log2_fc double, lfc_se double, pvalue double"
@@ -138,24 +139,19 @@ def shrink_contrasts(model: DataFrame, res: DataFrame, spec: ModelSpec, targets:
     plan = [(name, spec.coefficients.index(coef), scale) for name, coef, scale in targets]
 
     def kernel(batches):
-        for pdf in batches:
-            if not len(pdf):
-                continue
+        for pdf in gene_batches(batches):
             y = _stack(pdf["counts"])
             alpha = pdf["disp"].to_numpy(dtype=float)
             mle = _stack(pdf["beta"]) * LN2
             for name, k, scale in plan:
                 zero = mle.copy()
                 zero[:, k] = 0.0
-                b1, f1, h1 = _mode(y, sf, x, alpha, k, scale, mle)
-                b2, f2, h2 = _mode(y, sf, x, alpha, k, scale, zero)
+                b1, f1, v1 = _mode(y, sf, x, alpha, k, scale, mle)
+                b2, f2, v2 = _mode(y, sf, x, alpha, k, scale, zero)
                 pick = f2 < f1
-                b = np.where(pick[:, None], b2, b1)
-                h = np.where(pick[:, None, None], h2, h1)
-                cov = np.linalg.inv(h)
                 yield pd.DataFrame({
-                    "contrast": name, "gene_id": pdf["gene_id"], "log2_fc": b[:, k] / LN2,
-                    "lfc_se": np.sqrt(np.maximum(cov[:, k, k], 0.0)) / LN2,
+                    "contrast": name, "gene_id": pdf["gene_id"], "log2_fc": np.where(pick, b2[:, k], b1[:, k]) / LN2,
+                    "lfc_se": np.sqrt(np.maximum(np.where(pick, v2, v1), 0.0)) / LN2,
                 })
 
     shrunk = model.select("gene_id", "counts", "disp", "beta").mapInPandas(kernel, "contrast string, gene_id string, log2_fc double, lfc_se double")
@@ -260,9 +256,7 @@ def rlog(arrays: DataFrame, spec: ModelSpec, trend: Trend, prior_var: float | No
     names = spec.sample_names
 
     def kernel(batches):
-        for pdf in batches:
-            if not len(pdf):
-                continue
+        for pdf in gene_batches(batches):
             y = _stack(pdf["counts"])
             bm = (y / sf).mean(axis=1)
             alpha = np.clip(trend.value(np.maximum(bm, 1e-8)), K.MIN_DISP, None)

@@ -105,3 +105,18 @@ def test_independent_filter_nulls_only_low_means(fitted):
     r = fitted["res"].toPandas()
     cut = r["filter_cutoff"].iloc[0]
     assert r.loc[r["base_mean"] <= cut, "padj"].isna().all()
+
+
+def test_a_paired_design_is_solved_without_its_full_equations():
+    rng = np.random.default_rng(5)
+    pairs = 6
+    x = np.hstack([np.ones((2 * pairs, 1)), np.repeat(np.eye(pairs)[:, 1:], 2, axis=0), np.tile([[0.0], [1.0]], (pairs, 1))])
+    w, rhs = rng.uniform(0.1, 9, (20, len(x))), rng.normal(size=(20, x.shape[1]))
+    equations = K.NormalEquations(x)
+    assert len(equations.others) == 2  # whatever the number of pairs
+    full = np.einsum("gi,ij,ik->gjk", w, x, x)
+    assert np.allclose(equations.solve(w, rhs, 0.5), np.linalg.solve(full + 0.5 * np.eye(x.shape[1]), rhs[..., None])[..., 0])
+    assert np.allclose(equations.log_determinant(w), np.linalg.slogdet(full)[1])
+    cov = np.linalg.inv(full + np.eye(x.shape[1]) * (K.RIDGE / K.LN2**2))
+    want = K.wald(rhs, cov @ full @ cov / K.LN2**2, x[1] - x[0])
+    assert all(np.allclose(a, b) for a, b in zip(K.wald_of_weights(rhs, w, x, x[1] - x[0]), want))
