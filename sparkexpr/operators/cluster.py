@@ -18,9 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_CELLS = 50_000_000  # genes x samples held in the broadcast value matrix
+BLOCK_CELLS = 4_000_000  # distances that a task holds at a time
 FINISH_CLUSTERS = 256  # below this many clusters, one job returns their distance rows
 
 
+def _farthest(vectors: np.ndarray, members: np.ndarray, xs: np.ndarray, sq: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Largest distance from any of ``members`` to each cluster of the sorted rows ``xs``, a bounded block of members at a time."""
+    far = np.zeros(len(starts))
+    rows = max(1, BLOCK_CELLS // len(xs))
+    for at in range(0, len(members), rows):
+        mem = vectors[members[at : at + rows]]
+        d2 = (mem * mem).sum(axis=1)[:, None] + sq[None, :] - 2.0 * mem @ xs.T
+        np.maximum(far, np.maximum.reduceat(d2.max(axis=0), starts), out=far)
+    return np.sqrt(far)
+
+
 def _nearest(vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray):
     order = np.argsort(labels, kind="stable")
     sorted_labels = labels[order]
@@ -30,10 +42,7 @@ def _nearest(vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray):
     sq = (xs * xs).sum(axis=1)
     out_b, out_d = [], []
     for a in ids:
-        mem = vectors[labels == a]
-        d2 = (mem * mem).sum(axis=1)[:, None] + sq[None, :] - 2.0 * mem @ xs.T
-        d = np.sqrt(np.clip(d2, 0.0, None))
-        per = np.maximum.reduceat(d, starts, axis=1).max(axis=0)
+        per = _farthest(vectors, np.flatnonzero(labels == a), xs, sq, starts)
         per[cluster_ids == a] = np.inf
         j = int(np.argmin(per))
         out_b.append(int(cluster_ids[j]))
@@ -49,10 +58,7 @@ def _cluster_rows(vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> l
     sq = (xs * xs).sum(axis=1)
     rows = []
     for a in ids:
-        mem = vectors[labels == a]
-        d2 = (mem * mem).sum(axis=1)[:, None] + sq[None, :] - 2.0 * mem @ xs.T
-        d = np.sqrt(np.clip(d2, 0.0, None))
-        rows.append(np.maximum.reduceat(d, starts, axis=1).max(axis=0))
+        rows.append(_farthest(vectors, np.flatnonzero(labels == a), xs, sq, starts))
     return rows
 
 
