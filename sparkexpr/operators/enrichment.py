@@ -294,6 +294,8 @@ def refine_pvalues(spark: SparkSession, tested: DataFrame, stats_abs: np.ndarray
 
     schema = "gs_name string, size int, es double, nes double, pval double, n_more_extreme bigint, log2err double"
     cols = tested.select("gs_name", "size", "es", "nes", "pval", F.col("n_more_extreme").cast("long"), F.signum("es").alias("sign"))
+    # By their bytes these few rows would all go to one task, which would climb every ladder by itself.
+    cols = cols.repartition(4 * spark.sparkContext.defaultParallelism, "size", "sign")
     return adjust_bh(cols.groupBy("size", "sign").applyInPandas(refine, schema), p="pval", by=(), tie="gs_name")
 
 

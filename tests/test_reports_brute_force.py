@@ -122,6 +122,16 @@ def test_reports_come_from_the_saved_model_on_a_rerun(spark, data_root, tmp_path
     assert sorted(map(str, PM.saved_model_reports(spark, path, out).collect())) == sorted(map(str, first.collect()))
 
 
+def test_pvalues_of_different_set_sizes_are_refined_in_several_tasks(spark):
+    rows = [(f"s{k}", k, 0.5, 1.5, 0.5, 3) for k in range(15, 55)]
+    tested = spark.createDataFrame(rows, "gs_name string, size int, es double, nes double, pval double, n_more_extreme long")
+    stats = np.linspace(9, 1, 100)
+    refined = G.refine_pvalues(spark, tested, stats, 1000)
+    assert {r.pval for r in refined.collect()} == {0.5}
+    # Spark merges small partitions unless their number was asked for.
+    assert "REPARTITION_BY_NUM" in refined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_large_cluster_is_compared_in_bounded_memory():
     x = np.random.default_rng(4).normal(size=(4000, 3))
     labels = np.where(np.arange(4000) < 3990, 0, np.arange(4000))
