@@ -263,7 +263,7 @@ def repeat_spans(docs: DataFrame) -> DataFrame:
     suffixes = stage(texts.mapInArrow(_suffix_rows, "doc_id long, text_key long, at long, seed long"), "suffixes")
     # Written first: a join of two plain exchanges can split a seed that very many documents share.
     shared = stage(suffixes.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "shared-seeds")
-    wanted = suffixes.join(shared, "seed").groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("wanted"))
+    wanted = suffixes.hint("merge").join(shared, "seed").groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("wanted"))
     wanted = wanted.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "wanted")
     chosen = texts.join(wanted, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("d")))
     contexts = stage(chosen.select("doc_id", "text_key", "text", "wanted").mapInArrow(_context_rows, CONTEXT), "suffix-contexts")
@@ -286,11 +286,11 @@ def _window_spans(windows: DataFrame) -> DataFrame:
     place = F.xxhash64("doc_id", "text_key", "start")
     ends = windows.groupBy("window").agg(F.min(place).alias("one"), F.max(place).alias("other"))
     repeated = stage(ends.where("one <> other").select("window"), "repeated-windows")
-    found = stage(windows.select("doc_id", "text_key", "start", "window").join(repeated, "window").distinct(), "window-places")
+    found = stage(windows.select("doc_id", "text_key", "start", "window").hint("merge").join(repeated, "window").distinct(), "window-places")
     place = F.struct("doc_id", "text_key", "start")
     # Written first, so that a join can split a window that very many documents hold.
     firsts = stage(found.groupBy("window").agg(F.min(place).alias("first")), "first-places")
-    return found.join(firsts, "window").select(
+    return found.hint("merge").join(firsts, "window").select(
         "doc_id", "text_key", "start", (F.col("start") + MIN_WORDS).alias("end"), F.col("first.doc_id").alias("first_doc_id"),
         place.eqNullSafe(F.col("first")).alias("kept"),
     )

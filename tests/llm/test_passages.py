@@ -147,3 +147,10 @@ def test_questions_with_long_runs_of_numbers_are_found(spark, docs_of):
     df = docs_of([filler * k + q for k in range(12) for q in questions])
     got = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(df, items).collect()}
     assert got >= {(i, i % 4) for i in range(48)}
+
+
+def test_places_of_windows_are_not_gathered_on_the_driver(spark):
+    windows = spark.createDataFrame([(1, 5, 0, 9), (2, 6, 3, 9), (3, 7, 0, 8)], "doc_id long, text_key long, start long, window long")
+    spans = repeats._window_spans(windows)
+    assert {(r.doc_id, r.kept) for r in spans.collect()} == {(1, True), (2, False)}
+    assert "Broadcast" not in spans._jdf.queryExecution().executedPlan().toString()
