@@ -3,10 +3,10 @@
 Exact agglomeration by rounds of reciprocal nearest neighbours: complete
 linkage is reducible, so merging every pair of clusters that are each
 other's nearest in the same round yields the same hierarchy as merging one
-pair at a time.  Each round is one Spark job: clusters are spread over tasks,
-and a task computes its clusters' complete-linkage distance to every other
-cluster from the broadcast value matrix in NumPy, emitting only the nearest
-cluster per cluster.  No pairwise distance table is ever materialized; the
+pair at a time.  Each round is one Spark job: the clusters that merged, or whose
+nearest cluster did, are spread over tasks, and a task computes their
+complete-linkage distance to every other cluster from the broadcast value matrix
+in NumPy, emitting only the nearest cluster per cluster.  No pairwise distance table is ever materialized; the
 driver keeps only the cluster label of each gene between rounds.
 """
 
@@ -22,44 +22,54 @@ BLOCK_CELLS = 4_000_000  # distances that a task holds at a time
 FINISH_CLUSTERS = 256  # below this many clusters, one job returns their distance rows
 
 
-def _farthest(vectors: np.ndarray, members: np.ndarray, xs: np.ndarray, sq: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Largest distance from any of ``members`` to each cluster of the sorted rows ``xs``, a bounded block of members at a time."""
-    far = np.zeros(len(starts))
+def _sorted_by_cluster(vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray):
+    """Rows in cluster order, where each cluster starts, the cluster labels and the positions of ``ids`` among them."""
+    order = np.argsort(labels, kind="stable")
+    cluster_ids, starts = np.unique(labels[order], return_index=True)
+    return vectors[order], starts, cluster_ids, np.searchsorted(cluster_ids, ids)
+
+
+def _farthest(xs: np.ndarray, starts: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """Largest distance from any member of each ``picked`` cluster to each cluster, a bounded block of members at a time."""
+    sizes = np.diff(np.r_[starts, len(xs)])
+    members = np.concatenate([np.arange(starts[c], starts[c] + sizes[c]) for c in picked])
+    owners = np.repeat(np.arange(len(picked)), sizes[picked])
+    sq = (xs * xs).sum(axis=1)
+    far = np.zeros((len(picked), len(starts)))
     rows = max(1, BLOCK_CELLS // len(xs))
     for at in range(0, len(members), rows):
-        mem = vectors[members[at : at + rows]]
-        d2 = (mem * mem).sum(axis=1)[:, None] + sq[None, :] - 2.0 * mem @ xs.T
-        np.maximum(far, np.maximum.reduceat(d2.max(axis=0), starts), out=far)
+        mem, own = members[at : at + rows], owners[at : at + rows]
+        d2 = xs[mem] @ xs.T
+        d2 *= -2.0
+        d2 += sq[mem, None]
+        d2 += sq
+        held, first = np.unique(own, return_index=True)
+        if len(held) < len(own):
+            d2 = np.maximum.reduceat(d2, first, axis=0)
+        if len(starts) < len(xs):
+            d2 = np.maximum.reduceat(d2, starts, axis=1)
+        far[held] = np.maximum(far[held], d2)
     return np.sqrt(far)
 
 
 def _nearest(vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray):
-    order = np.argsort(labels, kind="stable")
-    sorted_labels = labels[order]
-    starts = np.flatnonzero(np.r_[True, sorted_labels[1:] != sorted_labels[:-1]])
-    cluster_ids = sorted_labels[starts]
-    xs = vectors[order]
-    sq = (xs * xs).sum(axis=1)
+    """The nearest other cluster of each of ``ids`` and its distance."""
+    xs, starts, cluster_ids, picked = _sorted_by_cluster(vectors, labels, ids)
     out_b, out_d = [], []
-    for a in ids:
-        per = _farthest(vectors, np.flatnonzero(labels == a), xs, sq, starts)
-        per[cluster_ids == a] = np.inf
-        j = int(np.argmin(per))
-        out_b.append(int(cluster_ids[j]))
-        out_d.append(float(per[j]))
+    rows = max(1, BLOCK_CELLS // len(starts))
+    for at in range(0, len(picked), rows):
+        own = picked[at : at + rows]
+        far = _farthest(xs, starts, own)
+        far[np.arange(len(own)), own] = np.inf
+        near = far.argmin(axis=1)
+        out_b += cluster_ids[near].tolist()
+        out_d += far[np.arange(len(own)), near].tolist()
     return out_b, out_d
 
 
-def _cluster_rows(vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(labels, kind="stable")
-    sorted_labels = labels[order]
-    starts = np.flatnonzero(np.r_[True, sorted_labels[1:] != sorted_labels[:-1]])
-    xs = vectors[order]
-    sq = (xs * xs).sum(axis=1)
-    rows = []
-    for a in ids:
-        rows.append(_farthest(vectors, np.flatnonzero(labels == a), xs, sq, starts))
-    return rows
+def _cluster_rows(vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    xs, starts, _, picked = _sorted_by_cluster(vectors, labels, ids)
+    return _farthest(xs, starts, picked)
 
 
 def _finish(dist: np.ndarray, ids: list[int], sizes: dict, merges: list, leaves: dict | None = None) -> None:
@@ -113,11 +123,15 @@ def cluster_with_order(spark: SparkSession, vectors: DataFrame, key: str = "gene
     labels = np.arange(n)
     sizes = {i: 1 for i in range(n)}
     merges = []
-    rounds = 0
-    slices = max(1, spark.sparkContext.defaultParallelism)
+
+    def spread(ids):
+        """One row per cluster, over as many tasks as their members keep busy."""
+        slices = min(spark.sparkContext.defaultParallelism, sum(sizes[a] for a in ids) // 256, len(ids))
+        return spark.sparkContext.parallelize([(int(a),) for a in ids], max(1, slices)).toDF("a long")
+
+    nearest, unknown = {}, sorted(sizes)
     while len(sizes) > FINISH_CLUSTERS:
         blabels = spark.sparkContext.broadcast(labels)
-        active = sorted(sizes)
 
         def task(batches, bx=bx, blabels=blabels):
             for pdf in batches:
@@ -125,20 +139,21 @@ def cluster_with_order(spark: SparkSession, vectors: DataFrame, key: str = "gene
                 b, d = _nearest(bx.value, blabels.value, ids)
                 yield pd.DataFrame({"a": ids, "b": np.array(b, dtype=np.int64), "d": d})
 
-        n_slices = max(1, min(slices, len(active) // 256))
-        ids_df = spark.sparkContext.parallelize([(int(a),) for a in active], n_slices).toDF("a long")
-        nn = {r["a"]: (r["b"], r["d"]) for r in ids_df.mapInPandas(task, "a long, b long, d double").collect()}
-        pairs = [(a, b, d) for a, (b, d) in nn.items() if a < b and nn[b][0] == a]
+        nearest |= {r["a"]: (r["b"], r["d"]) for r in spread(unknown).mapInPandas(task, "a long, b long, d double").collect()}
+        pairs = [(a, b, d) for a, (b, d) in nearest.items() if a < b and nearest[b][0] == a]
         if not pairs:
-            a, (b, d) = min(nn.items(), key=lambda kv: (kv[1][1], kv[0]))
+            a, (b, d) = min(nearest.items(), key=lambda kv: (kv[1][1], kv[0]))
             pairs = [(min(a, b), max(a, b), d)]
         for a, b, d in pairs:
-            labels[labels == b] = a
+            labels[leaves[b]] = a
             sizes[a] += sizes.pop(b)
             merges.append((d, sizes[a]))
             leaves[a] = leaves[a] + leaves.pop(b)
+        # A merge only takes clusters farther away, so a nearest cluster that did not merge stays the nearest.
+        merged = {c for a, b, _ in pairs for c in (a, b)}
+        nearest = {a: (b, d) for a, (b, d) in nearest.items() if a not in merged and b not in merged}
+        unknown = sorted(sizes.keys() - nearest.keys())
         blabels.unpersist()
-        rounds += 1
     if len(sizes) > 1:
         blabels = spark.sparkContext.broadcast(labels)
         active = sorted(sizes)
@@ -146,10 +161,9 @@ def cluster_with_order(spark: SparkSession, vectors: DataFrame, key: str = "gene
         def rows_task(batches, bx=bx, blabels=blabels):
             for pdf in batches:
                 ids = pdf["a"].to_numpy()
-                yield pd.DataFrame({"a": ids, "d": [r.tolist() for r in _cluster_rows(bx.value, blabels.value, ids)]})
+                yield pd.DataFrame({"a": ids, "d": _cluster_rows(bx.value, blabels.value, ids).tolist()})
 
-        ids_df = spark.sparkContext.parallelize([(int(a),) for a in active], 1).toDF("a long")
-        got = {r["a"]: r["d"] for r in ids_df.mapInPandas(rows_task, "a long, d array<double>").collect()}
+        got = {r["a"]: r["d"] for r in spread(active).mapInPandas(rows_task, "a long, d array<double>").collect()}
         dist = np.array([got[a] for a in active], dtype=float)
         _finish(dist, active, sizes, merges, leaves)
         blabels.unpersist()

@@ -303,7 +303,7 @@ def _heatmap(spark: SparkSession, f: Fit, results: DataFrame, name: str, alpha:
     z = X.zscore_genes(expr)
     res = results.filter(F.col("contrast") == name)
     listed = R.significant_genes(res, "up", alpha).unionByName(R.significant_genes(res, "down", alpha)).dropDuplicates(["gene_id"])
-    table = X.heatmap_table(z, listed, f.samples)
+    table = M.checkpointed(X.heatmap_table(z, listed, f.samples))
     pos = {s: i for i, s in enumerate(sub_names)}
     ix = F.create_map(*[v for s, i in pos.items() for v in (F.lit(s), F.lit(i))])[F.col("sample")]
     vec = table.withColumn("_i", ix).groupBy("gene_id").agg(

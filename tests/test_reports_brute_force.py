@@ -66,6 +66,20 @@ def test_clustering_of_many_genes_matches_brute_force(spark):
     assert np.allclose([r["height"] for r in got], [h for h, _ in merges]) and [r["size"] for r in got] == [s for _, s in merges]
 
 
+def test_only_clusters_that_lost_their_nearest_are_compared_again(spark, monkeypatch):
+    n, compared, deal = 600, [], type(spark.sparkContext).parallelize
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", lambda sc, rows, *a: compared.append(len(rows)) or deal(sc, rows, *a))
+    x = np.random.default_rng(6).normal(size=(n, 4))
+    vectors = spark.createDataFrame([(f"g{i:04d}", row.tolist()) for i, row in enumerate(x)], "gene_id string, vec array<double>")
+    compared.clear()
+    assert CL.cluster_genes(spark, vectors).count() == n - 1
+    d = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(d, np.inf)
+    near = d.argmin(axis=1)
+    left = n - (near[near] == np.arange(n)).sum() // 2
+    assert compared[0] == n and compared[1] < left
+
+
 def test_sample_components_match_a_singular_value_decomposition(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(60, 6)) * np.linspace(0.1, 3, 60)[:, None]
