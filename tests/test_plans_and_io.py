@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import re
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkexpr.operators import cluster as CL
 from sparkexpr.operators import intervals as IV
+from sparkexpr.operators import normalize as N
 from sparkexpr.plans import alignment as PA
 from sparkexpr.plans import matrix as PM
 from sparkexpr.sources.bed import read_bed12, write_bed12
@@ -35,6 +37,13 @@ def test_count_matrix_shuffles_once(spark, data_root):
     assert plan.count("Exchange hashpartitioning(gene_id") == 1
 
 
+def test_work_per_gene_grows_with_the_samples_not_their_square(spark, data_root):
+    cm = PM.matrix(spark, os.path.join(data_root, "sf0.001"))
+    assert "[lambda" not in cm.arrays._jdf.queryExecution().optimizedPlan().toString(), "a map is searched once for every sample"
+    arrays = spark.createDataFrame([("g1", [1, 2, 4])], "gene_id string, counts array<long>")
+    assert not re.search(r"lambda [^,]*- \(aggregate", _plan(N.size_factor_ratios(arrays))), "a mean is computed once for every sample"
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3000), st.integers(1, 400)), min_size=1, max_size=25),
        st.lists(st.tuples(st.integers(0, 3000), st.integers(1, 2500)), min_size=1, max_size=25))
