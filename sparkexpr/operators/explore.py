@@ -146,8 +146,9 @@ def sample_pca(spark: SparkSession, expr: DataFrame, samples: DataFrame, sample_
     vals = expr.join(F.broadcast(top), "gene_id").withColumn("_i", idx)
     vec = vals.groupBy("gene_id").agg(F.array_sort(F.collect_list(F.struct("_i", "value"))).alias("_s"))
     vec = vec.select(F.transform("_s", lambda s: s["value"]).alias("v"))
-    mean = F.aggregate("v", F.lit(0.0), lambda a, x: a + x) / F.size("v")
-    centred = vec.select(F.transform("v", lambda x: x - mean).alias("vec"))
+    # Repeated into an array, the mean is computed once per gene, not once per sample.
+    means = F.array_repeat(F.aggregate("v", F.lit(0.0), lambda a, x: a + x) / F.size("v"), F.size("v"))
+    centred = vec.select(F.zip_with("v", means, lambda x, mean: x - mean).alias("vec"))
     g = gram_matrix(centred, m)
     evals, evecs = np.linalg.eigh(g)
     order = np.argsort(evals)[::-1]
