@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.arrays import array_literal
 from ..functions.special import normal_quantile
 from . import nbkernels as K
 from .model import ModelSpec, Trend, _stack, gene_batches
@@ -29,19 +30,10 @@ def _scale_grid(grid: int) -> np.ndarray:
     return np.exp(np.linspace(math.log(1e-6), math.log(100.0), grid))
 
 
-def _grid_sums(grid: int) -> list:
-    values = _scale_grid(grid)
-    exprs = []
-    for i, a in enumerate(values):
-        v = F.lit(float(a)) + F.col("lfc_se") * F.col("lfc_se")
-        exprs.append(F.sum(-0.5 * F.log(v) - F.col("log2_fc") * F.col("log2_fc") / (2.0 * v)).alias(f"l{i}"))
-    return exprs
-
-
-def _best_scale(row, grid: int, cap: float) -> float:
-    if row is None or row["l0"] is None:
+def _best_scale(likelihoods: dict[int, float], grid: int, cap: float) -> float:
+    if not likelihoods:
         return cap
-    ll = np.array([row[f"l{i}"] for i in range(grid)], dtype=float)
+    ll = np.array([likelihoods[i] for i in range(grid)], dtype=float)
     return float(min(math.sqrt(_scale_grid(grid)[int(np.argmax(ll))]), cap))
 
 
@@ -52,13 +44,22 @@ def _testable(res: DataFrame) -> DataFrame:
 def prior_scale(res: DataFrame, grid: int = 80, cap: float = 1.0) -> float:
     """Empirical-Bayes scale of the fold-change prior: the normal prior variance ``A`` maximizing
     ``sum log N(lfc; 0, A + se^2)`` over a log grid (one aggregate), then ``min(sqrt(A), cap)``."""
-    return _best_scale(_testable(res).agg(*_grid_sums(grid)).first(), grid, cap)
+    return prior_scales(res.withColumn("contrast", F.lit("")), [""], grid, cap)[""]
 
 
 def prior_scales(res: DataFrame, contrasts, grid: int = 80, cap: float = 1.0) -> dict[str, float]:
-    """:func:`prior_scale` of every contrast from one grouped aggregate."""
-    rows = {r["contrast"]: r for r in _testable(res).groupBy("contrast").agg(*_grid_sums(grid)).collect()}
-    return {c: _best_scale(rows.get(c), grid, cap) for c in contrasts}
+    """:func:`prior_scale` of every contrast from one grouped aggregate.
+
+    Each gene meets every variance of the grid as a row: one sum for each
+    variance in a single row would be more code than the JVM compiles.
+    """
+    variances = F.posexplode(array_literal(_scale_grid(grid).tolist(), "double")).alias("i", "a")
+    v = F.col("a") + F.col("lfc_se") * F.col("lfc_se")
+    likelihood = F.sum(-0.5 * F.log(v) - F.col("log2_fc") * F.col("log2_fc") / (2.0 * v))
+    found = {c: {} for c in contrasts}
+    for r in _testable(res).select("contrast", "log2_fc", "lfc_se", variances).groupBy("contrast", "i").agg(likelihood.alias("l")).collect():
+        found.setdefault(r["contrast"], {})[r["i"]] = r["l"]
+    return {c: _best_scale(found[c], grid, cap) for c in contrasts}
 
 
 def _height(y, mu, alpha, k, scale, beta, log_factorials):

@@ -12,11 +12,13 @@ from __future__ import annotations
 import json
 import math
 import warnings
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,12 +333,20 @@ def enrichment_tables(spark: SparkSession, data_dir: str, n_perm: int = 1000, se
     members = read_table(spark, data_dir, "gene_set_members")
     catalog = G.load_set_catalog(members, species, ("C2", "C7", "H", "custom"))
     sets = G.set_members(catalog.withColumn("species", F.lit(species)), species)
-    for name in f.contrasts:
+
+    def tables(name):
         ranking = _ranking(spark, data_dir, results, name)
-        n = ranking.count()
-        hits = M.checkpointed(G.tested_sets(sets, ranking))
         vec = G.ranked_vector(ranking)
-        yield name, hits, n, vec, M.checkpointed(G.enrichment_test(spark, G.enrichment_scores(hits, n), vec, n_perm, seed))
+        hits = M.checkpointed(G.tested_sets(sets, ranking))
+        return name, hits, len(vec), vec, M.checkpointed(G.enrichment_test(spark, G.enrichment_scores(hits, len(vec)), vec, n_perm, seed))
+
+    return _side_by_side(spark, tables, f.contrasts)
+
+
+def _side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """``job`` of every item.  The Spark jobs of one contrast are short; those of several fill the cluster together."""
+    with ThreadPoolExecutor(4) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(job), items))
 
 
 def _per_contrast(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
@@ -355,11 +365,13 @@ def refine_enrichment_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gsea(spark, data_dir, **model) -> dict[str, DataFrame]:
     """Refined pathway table with leading edges by contrast."""
-    found = {}
-    for name, hits, n, vec, tp in enrichment_tables(spark, data_dir, **model):
+
+    def refined(tables):
+        name, hits, n, vec, tp = tables
         edges = G.leading_edge(hits, n).select("gs_name", "leading_edge")
-        found[name] = M.checkpointed(G.refine_pvalues(spark, tp, vec, 1000).join(edges, "gs_name", "left"))
-    return found
+        return name, M.checkpointed(G.refine_pvalues(spark, tp, vec, 1000).join(edges, "gs_name", "left"))
+
+    return dict(_side_by_side(spark, refined, enrichment_tables(spark, data_dir, **model)))
 
 
 def gene_set_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Numerical checks of the model on seeded negative-binomial draws with planted effects."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkexpr.operators import model as M
 from sparkexpr.operators import nbkernels as K
 from sparkexpr.operators import shrink as SH
+from sparkexpr.plans import model as P
 
 
 def _draws(n_genes=300, per_group=4, seed=3):
@@ -93,6 +96,15 @@ def test_shrinkage_pulls_toward_zero(spark, fitted):
     assert (shr["lfc_se"] > 0).all()
 
 
+def test_prior_scale_on_a_fine_grid_matches_the_likelihood(fitted):
+    grid = 2000  # as single columns, so many sums are more than one aggregate can take
+    res = fitted["res"].toPandas().dropna(subset=["log2_fc", "lfc_se"])
+    v = SH._scale_grid(grid)[:, None] + res["lfc_se"].to_numpy() ** 2
+    likelihood = (-0.5 * np.log(v) - res["log2_fc"].to_numpy() ** 2 / (2 * v)).sum(axis=1)
+    want = np.sqrt(SH._scale_grid(grid)[likelihood.argmax()])
+    assert np.isclose(SH.prior_scales(fitted["res"], ["T_vs_C"], grid, cap=100.0)["T_vs_C"], want)
+
+
 def test_rlog_tracks_log_counts(fitted):
     expr = SH.rlog(fitted["arrays"], fitted["spec"], fitted["trend"]).toPandas()
     wide = expr.pivot(index="gene_id", columns="sample", values="value")
@@ -120,3 +132,8 @@ def test_a_paired_design_is_solved_without_its_full_equations():
     cov = np.linalg.inv(full + np.eye(x.shape[1]) * (K.RIDGE / K.LN2**2))
     want = K.wald(rhs, cov @ full @ cov / K.LN2**2, x[1] - x[0])
     assert all(np.allclose(a, b) for a, b in zip(K.wald_of_weights(rhs, w, x, x[1] - x[0]), want))
+
+
+def test_contrasts_are_worked_on_at_the_same_time(spark):
+    meet = threading.Barrier(2, timeout=20)  # breaks if one has to wait for the other to end
+    assert P._side_by_side(spark, lambda name: (name, meet.wait() >= 0), ["a", "b"]) == [("a", True), ("b", True)]
