@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cigar as CG
 from ..session import shared_dir
 from .alignments import placements, record_blocks
-from .intervals import MAX_BROADCAST_ROWS, first_covered, overlap_join
+from .intervals import MAX_BROADCAST_ROWS, overlap_join
 
 STAT_METRICS = (
     "total", "qc_failed", "duplicate", "secondary", "unmapped", "non_unique", "unique",
@@ -292,29 +294,48 @@ def read_distribution(aln: DataFrame, classes: DataFrame) -> DataFrame:
     """
     blocks = record_blocks(placements(usable_records(aln, None)))
     mid = F.floor((F.col("start") + F.col("end")) / 2).cast("long")
-    points = blocks.groupBy("sample", "unit", "chrom", mid.alias("start")).agg(F.sum("n").alias("n")).withColumn("end", F.col("start") + 1)
-    hits = overlap_join(points, classes, how="left")
-    best = hits.groupBy("sample", "unit", "chrom", "start", "n").agg(F.min_by("class", "priority").alias("class"))
-    tags = best.groupBy("sample", "unit", F.coalesce("class", F.lit("other")).alias("class")).agg(F.sum("n").alias("tags"))
-    j = tags.join(F.broadcast(exclusive_length(classes)), "class", "left")
+    points = blocks.select("sample", "unit", "chrom", mid.alias("start"), (mid + 1).alias("end"), "n")
+    shared_dir(classes.sparkSession)
+    pieces = exclusive_regions(classes).checkpoint()
+    # A point lies in one piece at most, so what no class claims is the rest of the unit's points.
+    claimed = overlap_join(points, pieces).groupBy("sample", "unit", "class").agg(F.sum("n").alias("tags"))
+    rest = points.select("sample", "unit", F.col("n").alias("tags")).union(claimed.select("sample", "unit", -F.col("tags")))
+    other = rest.groupBy("sample", "unit").agg(F.sum("tags").alias("tags")).filter(F.col("tags") > 0).withColumn("class", F.lit("other"))
+    j = claimed.unionByName(other).join(F.broadcast(_lengths(pieces)), "class", "left")
     return j.select("sample", "unit", "class", "tags", "class_bases", F.when(F.col("class_bases") > 0, F.col("tags") * 1000.0 / F.col("class_bases")).alias("tags_per_kb"))
 
 
-def exclusive_length(classes: DataFrame, span: int = 1_000_000) -> DataFrame:
-    """Genome length per class without the bases of classes of higher priority: ``class, class_bases``.
+def exclusive_regions(classes: DataFrame, span: int = 1_000_000) -> DataFrame:
+    """Disjoint pieces of the genome, each with the class of highest priority there: ``r_chrom, r_start, r_end, class``.
 
-    The bases of the first k classes together, less those of the first k - 1.
-    Intervals are cut into spans of the genome, so one task holds one span.
+    Intervals are cut into spans of the genome.  One task paints a span base by
+    base, the highest priority last, and reads off the runs.
     """
-    last = classes.agg(F.max("priority")).first()[0]
-    if last is None:
-        return classes.select("class", F.lit(0).cast("long").alias("class_bases"))
-    spans = F.sequence(F.floor(F.col("r_start") / span), F.floor((F.col("r_end") - 1) / span))
-    cut = classes.select("r_chrom", "r_start", "r_end", "priority", F.explode(spans).alias("_span")).select(
-        "r_chrom", "_span", F.explode(F.sequence("priority", F.lit(last))).alias("priority"),
-        F.greatest("r_start", F.col("_span") * span).alias("start"), F.least("r_end", (F.col("_span") + 1) * span).alias("end"),
+    spans = F.explode(F.sequence(F.floor(F.col("r_start") / span), F.floor((F.col("r_end") - 1) / span)))
+    cut = classes.select("r_chrom", "r_start", "r_end", "class", "priority", spans.alias("_span")).select(
+        "r_chrom", "_span", "class", "priority",
+        F.greatest(F.col("r_start") - F.col("_span") * span, F.lit(0)).alias("low"), F.least(F.col("r_end") - F.col("_span") * span, F.lit(span)).alias("high"),
     )
-    covered = first_covered(cut.distinct(), ["priority", "r_chrom", "_span"])
-    total = covered.groupBy("priority").agg(F.sum(F.col("end") - F.col("start")).alias("_all"))
-    own = F.col("_all") - F.lag("_all", 1, 0).over(Window.orderBy("priority"))
-    return total.select("priority", own.alias("class_bases")).join(classes.select("class", "priority").distinct(), "priority").drop("priority")
+
+    def paint(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["priority", "class"], ascending=False)
+        codes, names = pd.factorize(pdf["class"])
+        bases = np.full(span, -1, dtype=np.int16)
+        for low, high, code in zip(pdf["low"], pdf["high"], codes):
+            bases[low:high] = code
+        starts = np.flatnonzero(np.diff(bases, prepend=-2))
+        ends, found = np.append(starts[1:], span), bases[starts]
+        held, offset = found >= 0, int(pdf["_span"].iloc[0]) * span
+        return pd.DataFrame({"r_chrom": pdf["r_chrom"].iloc[0], "r_start": starts[held] + offset, "r_end": ends[held] + offset, "class": names[found[held]]})
+
+    return cut.distinct().groupBy("r_chrom", "_span").applyInPandas(paint, "r_chrom string, r_start long, r_end long, class string")
+
+
+def _lengths(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("class").agg(F.sum(F.col("r_end") - F.col("r_start")).alias("class_bases"))
+
+
+def exclusive_length(classes: DataFrame, span: int = 1_000_000) -> DataFrame:
+    """Genome length per class without the bases of classes of higher priority: ``class, class_bases``."""
+    lengths = classes.select("class").distinct().join(_lengths(exclusive_regions(classes, span)), "class", "left")
+    return lengths.fillna(0, ["class_bases"])

@@ -101,3 +101,10 @@ def test_coverage_job_covers_every_aligned_base(spark, data_root, tmp_path):
     for r in aln.select("sample", "unit", "cigar").collect():
         want[r["sample"], r["unit"]] += sum(int(n) for n, op in re.findall(r"(\d+)([MIDNSHP=X])", r["cigar"]) if op in "M=XD")
     assert {(s, u): b for s, u, b in bases.collect()} == want
+
+
+def test_regions_of_many_transcripts_become_one_piece(spark):
+    rows = [("1", 10 * i, 5000, "intron", 4) for i in range(200)] + [("1", 2000, 2100, "CDS", 0)]
+    classes = spark.createDataFrame(rows, "r_chrom string, r_start long, r_end long, class string, priority int")
+    pieces = [tuple(r) for r in Q.exclusive_regions(classes).orderBy("r_start").collect()]
+    assert pieces == [("1", 0, 2000, "intron"), ("1", 2000, 2100, "CDS"), ("1", 2100, 5000, "intron")]
