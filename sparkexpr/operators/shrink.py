@@ -62,12 +62,12 @@ def prior_scales(res: DataFrame, contrasts, grid: int = 80, cap: float = 1.0) ->
     return {c: _best_scale(found[c], grid, cap) for c in contrasts}
 
 
-def _height(y, mu, alpha, k, scale, beta, log_factorials):
+def _height(y, mu, alpha, k, scale, beta, constants):
     """Negative log posterior of natural-log coefficients."""
     b2 = beta / LN2
     others = np.delete(b2, k, axis=1)
     prior = np.log1p((b2[:, k] / scale) ** 2) + (others**2).sum(axis=1) / (2 * WIDE_PRIOR_SD**2)
-    return prior - K.nb_loglik(y, np.maximum(mu, 1e-300), alpha, log_factorials)
+    return prior - K.nb_loglik(y, np.maximum(mu, 1e-300), alpha, constants)
 
 
 def _bend(alpha, k, scale, beta, mu):
@@ -77,18 +77,19 @@ def _bend(alpha, k, scale, beta, mu):
     return mu / (1.0 + alpha.reshape(-1, 1) * mu), prior
 
 
-def _mode(y, sf, x, alpha, k, scale, start, steps=40, tol=1e-7):
+def _mode(y, sf, x, alpha, k, scale, start, constants, steps=40, tol=1e-7):
     """Posterior mode by Newton steps, its height and the variance of coefficient ``k`` there.
 
-    Genes leave the iteration as soon as their steps are small.
+    Genes leave the iteration as soon as their steps are small.  ``constants``
+    are those of the likelihood, the same for every contrast.
     """
-    equations, logsf, log_factorials = K.NormalEquations(x), np.log(sf), K.lgamma(y + 1.0)
+    equations, logsf = K.NormalEquations(x), np.log(sf)
 
     def means(beta):
         return np.exp(np.clip(beta @ x.T + logsf, -30, 30))
 
     beta = start.copy()
-    f = _height(y, means(beta), alpha, k, scale, beta, log_factorials)
+    f = _height(y, means(beta), alpha, k, scale, beta, constants)
     open_ = np.arange(len(y))
     for _ in range(steps):
         if not len(open_):
@@ -101,7 +102,7 @@ def _mode(y, sf, x, alpha, k, scale, start, steps=40, tol=1e-7):
         now, trying = np.full(len(open_), np.inf), np.arange(len(open_))
         for _ in range(21):
             tried = at[trying] - step[trying]
-            now[trying] = _height(counts[trying], means(tried), disp[trying], k, scale, tried, log_factorials[open_[trying]])
+            now[trying] = _height(counts[trying], means(tried), disp[trying], k, scale, tried, constants[open_[trying]])
             trying = trying[~(now[trying] <= f[open_[trying]] + 1e-12)]
             if not len(trying):
                 break
@@ -143,12 +144,12 @@ def shrink_contrasts(model: DataFrame, res: DataFrame, spec: ModelSpec, targets:
         for pdf in gene_batches(batches):
             y = _stack(pdf["counts"])
             alpha = pdf["disp"].to_numpy(dtype=float)
-            mle = _stack(pdf["beta"]) * LN2
+            mle, constants = _stack(pdf["beta"]) * LN2, K.nb_constants(y, alpha)
             for name, k, scale in plan:
                 zero = mle.copy()
                 zero[:, k] = 0.0
-                b1, f1, v1 = _mode(y, sf, x, alpha, k, scale, mle)
-                b2, f2, v2 = _mode(y, sf, x, alpha, k, scale, zero)
+                b1, f1, v1 = _mode(y, sf, x, alpha, k, scale, mle, constants)
+                b2, f2, v2 = _mode(y, sf, x, alpha, k, scale, zero, constants)
                 pick = f2 < f1
                 yield pd.DataFrame({
                     "contrast": name, "gene_id": pdf["gene_id"], "log2_fc": np.where(pick, b2[:, k], b1[:, k]) / LN2,
@@ -171,37 +172,33 @@ def weighted_upper_quantile(df: DataFrame, value: str, weight: str, q: float, bi
     are sorted and walked; a crowded bin is split again instead of collected.
     """
     v = F.col(value)
-    total = df.agg(F.sum(weight).alias("tw")).first()["tw"]
-    if total is None:
+    extent = [F.sum(weight).alias("w"), F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n")]
+    s = df.agg(*extent).first()
+    if s["w"] is None or s["hi"] is None:
         return float("nan")
-    target = q * total
+    target = q * s["w"]
     acc = 0.0
-    cond = v.isNotNull()
-    while True:
-        part = df.filter(cond)
-        s = part.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        lo, hi, n = s["lo"], s["hi"], s["n"]
-        if hi is None:
-            return float("nan")
-        if lo == hi:
-            return float(lo)
-        if n <= max_rows:
+    part = df.filter(v.isNotNull())
+    while s["lo"] != s["hi"]:
+        lo, hi = s["lo"], s["hi"]
+        if s["n"] <= max_rows:
             rows = part.select(value, weight).orderBy(value).collect()
             for r in rows:
                 acc += r[weight] or 0.0
                 if acc >= target:
                     return float(r[value])
             return float(rows[-1][value])
-        width = (hi - lo) / bins
-        b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-        hist = {r["b"]: r["w"] or 0.0 for r in part.groupBy(b.alias("b")).agg(F.sum(weight).alias("w")).collect()}
+        b = F.least(F.floor((v - F.lit(lo)) / F.lit((hi - lo) / bins)), F.lit(bins - 1)).cast("int")
+        hist = {r["b"]: r for r in part.groupBy(b.alias("b")).agg(*extent).collect()}
         for k in sorted(hist):
-            if acc + hist[k] >= target:
-                cond = cond & (v >= F.lit(lo)) & (b == k)
+            s = hist[k]
+            if acc + (s["w"] or 0.0) >= target:
+                part = part.filter(b == k)
                 break
-            acc += hist[k]
+            acc += s["w"] or 0.0
         else:
             return float(hi)
+    return float(s["lo"])
 
 
 def rlog_prior_variance(arrays: DataFrame, spec: ModelSpec, trend: Trend, upper: float = 0.05) -> float:
@@ -217,37 +214,32 @@ def rlog_prior_variance(arrays: DataFrame, spec: ModelSpec, trend: Trend, upper:
     return max(sd * sd, 1e-8)
 
 
-def rlog_values(y: np.ndarray, sf: np.ndarray, alpha: np.ndarray, prior_var: float, steps: int = 100, tol: float = 1e-8) -> np.ndarray:
+def rlog_values(y: np.ndarray, sf: np.ndarray, alpha: np.ndarray, prior_var: float, steps: int = 100, tol: float = 1e-10) -> np.ndarray:
     """Per gene, ``log2`` of intercept + sample term from a ridge NB fit with design ``[1 | I]``.
 
     The Hessian is diagonal plus one row and column, so each IRLS step is
-    solved by a Schur complement in O(samples) per gene.
+    solved by a Schur complement in O(samples) per gene.  A gene leaves the
+    iteration as soon as a step moves none of its values by more than ``tol``.
     """
-    g, m = y.shape
     lam0 = 1e-6 / LN2**2
     lam = 1.0 / (prior_var * LN2**2)
-    a = alpha.reshape(-1, 1)
     logsf = np.log(sf)
-    b0 = np.log(np.maximum((y / sf).mean(axis=1), 1e-8) + 0.0)
-    bj = np.zeros((g, m))
-    dev = np.full(g, np.inf)
+    level = np.repeat(np.log(np.maximum((y / sf).mean(axis=1), 1e-8))[:, None], y.shape[1], axis=1)
+    open_ = np.arange(len(y))
     for _ in range(steps):
-        mu = np.maximum(np.exp(np.clip(b0[:, None] + bj + logsf, -30, 30)), K.MIN_MU)
+        if not len(open_):
+            break
+        counts, a, last = y[open_], alpha[open_, None], level[open_]
+        mu = np.maximum(np.exp(np.clip(last + logsf, -30, 30)), K.MIN_MU)
         w = mu / (1.0 + a * mu)
-        z = np.log(mu) - logsf + (y - mu) / mu
-        wz = w * z
+        wz = w * (np.log(mu) - logsf + (counts - mu) / mu)
         d = w + lam
         top = w.sum(axis=1) + lam0 - (w * w / d).sum(axis=1)
-        nb0 = (wz.sum(axis=1) - (w * wz / d).sum(axis=1)) / top
-        nbj = (wz - w * nb0[:, None]) / d
-        b0, bj = nb0, nbj
-        mu = np.maximum(np.exp(np.clip(b0[:, None] + bj + logsf, -30, 30)), K.MIN_MU)
-        nd = -2.0 * K.nb_loglik(y, mu, alpha)
-        conv = np.abs(nd - dev) / (np.abs(nd) + 0.1) < tol
-        dev = nd
-        if conv.all():
-            break
-    return (b0[:, None] + bj) / LN2
+        b0 = ((wz.sum(axis=1) - (w * wz / d).sum(axis=1)) / top)[:, None]
+        now = b0 + (wz - w * b0) / d
+        level[open_] = now
+        open_ = open_[~(np.abs(now - last).max(axis=1) <= tol)]
+    return level / LN2
 
 
 def rlog(arrays: DataFrame, spec: ModelSpec, trend: Trend, prior_var: float | None = None) -> DataFrame:

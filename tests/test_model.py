@@ -137,3 +137,24 @@ def test_a_paired_design_is_solved_without_its_full_equations():
 def test_contrasts_are_worked_on_at_the_same_time(spark):
     meet = threading.Barrier(2, timeout=20)  # breaks if one has to wait for the other to end
     assert P._side_by_side(spark, lambda name: (name, meet.wait() >= 0), ["a", "b"]) == [("a", True), ("b", True)]
+
+
+def test_errors_and_leverages_of_a_paired_design_need_no_matrix_per_gene(monkeypatch):
+    rng = np.random.default_rng(5)
+    pairs = 9
+    x = np.hstack([np.ones((2 * pairs, 1)), np.repeat(np.eye(pairs), 2, axis=0)[:, 1:], np.tile([[0.0], [1.0]], (pairs, 1))])
+    y = rng.poisson(40, (12, 2 * pairs)).astype(float)
+    sf, alpha = np.ones(2 * pairs), np.full(12, 0.1)
+    _, cov, _, _, w = K.irls(y, sf, x, alpha)
+    inverse = np.linalg.inv(K.xtwx(w, x) + np.eye(x.shape[1]) * K.RIDGE / K.LN2**2)
+    monkeypatch.setattr(K, "xtwx", None)
+    assert np.allclose(K.ridge_fit(y, sf, x, alpha)[1], np.diagonal(cov, axis1=1, axis2=2), rtol=1e-9)
+    assert np.allclose(K.hat_diagonal(w, x), w * np.einsum("ij,gjk,ik->gi", x, inverse, x), rtol=1e-9)
+
+
+def test_rlog_of_a_gene_does_not_depend_on_the_others_in_its_batch():
+    rng = np.random.default_rng(6)
+    y, sf = rng.negative_binomial(2, 0.01, (40, 8)).astype(float), np.ones(8)
+    y[0, 1:] = 0
+    together = SH.rlog_values(y, sf, np.full(40, 0.5), 1.0)
+    assert all((SH.rlog_values(y[[g]], sf, np.full(1, 0.5), 1.0) == together[g]).all() for g in range(40))
