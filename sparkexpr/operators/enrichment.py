@@ -190,8 +190,8 @@ def null_distribution(spark: SparkSession, stats_abs: np.ndarray, sizes: Sequenc
             for first, count in pdf.itertuples(index=False) if wanted else ():
                 perms = range(int(first), int(first + count))
                 sets = _nested_sets(len(bstats.value), wanted[-1], seed, perms)
-                for size in wanted:
-                    yield pd.DataFrame({"size": np.int32(size), "perm": np.array(perms, np.int32), "es": _set_scores(bstats.value, sets[:, :size])})
+                es = np.concatenate([_set_scores(bstats.value, sets[:, :size]) for size in wanted])
+                yield pd.DataFrame({"size": np.repeat(np.array(wanted, np.int32), len(perms)), "perm": np.tile(np.array(perms, np.int32), len(wanted)), "es": es})
 
     slices = max(1, min(len(blocks), spark.sparkContext.defaultParallelism * 4))
     tasks = spark.sparkContext.parallelize(blocks, slices).toDF("first int, count int")
