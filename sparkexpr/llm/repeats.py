repeated_passages: hash each distinct word of a block of text once

Symptom: finding suffixes and their surroundings took most of the Python time of repeated_passages.
Evidence: on 0.1 GB, Python used 467 CPU seconds a GB. The table of known word hashes kept overflowing, and each text went through its own chain of small array steps.
Fix: texts are split and their words encoded as a dictionary by Arrow, about 1 MB at a time; array steps run over all texts of such a block.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1006 -> 685 s, shuffle 3.36 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.39 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7632 -> 4250 s, shuffle 34.29 -> 25.45 GB, spill 4.60 -> 2.48 GB, read 29.27 -> 25.24 GB, longest task 138 -> 58 s, peak JVM execution memory of a task 1254 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 638 -> 453 s, shuffle 1.30 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.85 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from sparkexpr.llm.staging import stage
 
 MIN_WORDS = 50
 SEED = 16
+#: Bytes of text whose words are hashed at a time; a longer text is taken alone.
+PART = 1 << 20
 #: Words compared on either side of a seed: enough to reach every 50-word window around it.
 REACH = MIN_WORDS - SEED
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -52,9 +55,26 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash for each white-space separated word."""
-    return HASHES.of(text.split())
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """One 64-bit hash for each word; each distinct one is hashed once."""
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+
+
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the white-space separated words of all ``texts``, and where each text begins and the last one ends."""
+    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+    return word_hashes(words.flatten()), words.offsets.to_numpy().astype(np.int64)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, of about ``PART`` bytes of text each."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(ends // PART, prepend=-1)).tolist()
+        for first, end in zip(starts, [*starts[1:], len(ends)]):
+            yield batch.slice(first, end - first)
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -78,65 +98,60 @@ def _running(values: np.ndarray, length: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def kept_suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the suffixes to keep and the hashes of their seeds."""
+def kept_suffixes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text numbers and positions of the suffixes to keep and the hashes of their seeds.
+
+    ``words`` are those of several texts, which begin at ``starts``; its last value is their end.
+    """
     if len(words) < MIN_WORDS:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     seeds, run = window_hashes(words, SEED), REACH + 1
     lowest = _running(seeds, run, np.minimum)
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    lowest[text[: len(lowest)] != text[MIN_WORDS - 1 :]] = 0  # from one text into the next
     padded = np.concatenate([np.zeros(run - 1, np.uint64), lowest, np.zeros(run - 1, np.uint64)])
     at = np.flatnonzero(_running(padded, run, np.maximum) == seeds)
-    return at, seeds[at]
+    return text[at], at - starts[text[at]], seeds[at]
 
 
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [kept_suffixes(word_hashes(t.as_py())) for t in batch.column("text")]
-        rows = pa.array(np.repeat(np.arange(len(found)), [len(at) for at, _ in found]))
-        at, seed = (np.concatenate([x[i] for x in found]) if found else np.zeros(0) for i in (0, 1))
-        columns = [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(at, pa.int64()), pa.array(seed.astype(np.uint64).view(np.int64))]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "at", "seed"])
+    for part in _parts(batches):
+        row, at, seed = kept_suffixes(*text_words(part.column("text")))
+        columns = [part.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(at), pa.array(seed.view(np.int64))], names=["doc_id", "text_key", "at", "seed"])
 
 
-def _own_windows(seeds: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _own_windows(seeds: np.ndarray, lowest: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Bit ``i`` says that the window starting ``i`` words before a suffix has no smaller seed than the suffix's.
 
-    Every window of a text belongs to one suffix so, and to the same one in all copies.
+    Every window of a text, which goes from ``first`` to ``end``, belongs to one suffix so, and to the same one in all copies.
     """
-    lowest = _running(seeds, REACH + 1, np.minimum)
     starts = at[:, None] - np.arange(REACH + 1)
-    inside = (starts >= 0) & (starts < len(lowest))
+    inside = (starts >= first[:, None]) & (starts + MIN_WORDS <= end[:, None])
     own = inside & (lowest[np.where(inside, starts, 0)] == seeds[at][:, None])
     return (own.astype(np.int64) << np.arange(REACH + 1)).sum(axis=1)
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each wanted suffix, 32-bit hashes of the words after its seed and, backwards, of those before it; 0 past an end."""
-    for batch in batches:
-        pieces, size = [], 0
-        for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"))):
-            everything = np.unique(np.array(wanted.as_py(), dtype=np.int64))
-            words = word_hashes(text.as_py())
-            seeds = window_hashes(words, SEED)
-            short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-            padded = np.concatenate([np.zeros(REACH, np.uint32), short, np.zeros(REACH, np.uint32)]).astype(">u4")
-            for first in range(0, len(everything), 4096):
-                at = everything[first : first + 4096]
-                part = at[:, None] + REACH
-                around = padded[part + SEED + np.arange(REACH)], padded[part - 1 - np.arange(REACH)]
-                pieces.append((np.full(len(at), row), at, seeds[at].view(np.int64), _own_windows(seeds, at), *around))
-                size += len(at)
-                if size >= 4096:
-                    yield _suffix_batch(batch, pieces)
-                    pieces, size = [], 0
-        if pieces:
-            yield _suffix_batch(batch, pieces)
-
-
-def _suffix_batch(batch: pa.RecordBatch, pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    row, at, seed, own, right, left = map(np.concatenate, zip(*pieces))
-    ids = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")]
-    return pa.RecordBatch.from_arrays([*ids, pa.array(at), pa.array(seed), pa.array(own), _binary(right), _binary(left)], names=SUFFIX)
+    for part in _parts(batches):
+        words, starts = text_words(part.column("text"))
+        seeds = window_hashes(words, SEED)
+        lowest = _running(seeds, REACH + 1, np.minimum)
+        text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        padded = np.zeros(len(words) + REACH * len(starts), dtype=np.uint32)
+        padded[np.arange(len(words)) + REACH * (text + 1)] = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        wanted = part.column("wanted")
+        everything = np.unique(np.repeat(starts[:-1], wanted.value_lengths()) + wanted.flatten().to_numpy())
+        for begin in range(0, len(everything), 4096):
+            at = everything[begin : begin + 4096]
+            row = text[at]
+            place = (at + REACH * (row + 1))[:, None]
+            right, left = padded[place + SEED + np.arange(REACH)], padded[place - 1 - np.arange(REACH)]
+            own = _own_windows(seeds, lowest, at, starts[row], starts[row + 1])
+            columns = [part.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")]
+            columns += [pa.array(at - starts[row]), pa.array(seeds[at].view(np.int64)), pa.array(own), _binary(right), _binary(left)]
+            yield pa.RecordBatch.from_arrays(columns, names=SUFFIX)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:

@@ -1,5 +1,8 @@
 import random
 
+import pyarrow as pa
+import xxhash
+
 from sparkexpr.llm import decontaminate, repeats
 
 
@@ -28,6 +31,29 @@ def test_repeated_passages_equal_brute_force(docs_of):
     assert got == want
 
 
+def test_each_distinct_word_is_hashed_once(monkeypatch):
+    hashed, plain = [], xxhash.xxh64_intdigest
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", lambda word: hashed.append(word) or plain(word))
+    texts = ["b\u00e4r  a\u3000a\n", "", " a b\u00e4r c"]
+    found, starts = repeats.text_words(pa.array(texts))
+    assert [found[a:b].tolist() for a, b in zip(starts, starts[1:])][::2] == [[plain(w.encode()) for w in t.split()] for t in texts[::2]]
+    assert len(hashed) == len(set(hashed))
+
+
+def test_suffixes_do_not_depend_on_the_texts_around(monkeypatch):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, n)) for n in (200, 49, 50, 0, 130, 51)] + ["a " * 90]
+
+    def suffixes(texts):
+        batch = pa.record_batch({"doc_id": pa.array([None] * len(texts), pa.int64()), "text_key": [hash(t) for t in texts], "text": texts})
+        return [tuple(r.values()) for b in repeats._suffix_rows([batch]) for r in b.to_pylist()]
+
+    alone = [row for t in texts for row in suffixes([t])]
+    assert suffixes(texts) == alone
+    monkeypatch.setattr(repeats, "PART", 1000)
+    assert suffixes(texts) == alone
+
+
 def places_in_more_than_one(texts):
     seen, want = {}, {i: set() for i in range(len(texts))}
     for i, t in enumerate(texts):
