repeated_passages: pass on only windows that another text may hold

Symptom: the comparison of sorted suffixes wrote several rows for each suffix, nearly all of which later joins threw away.
Evidence: on 0.1 GB it read 960,223 suffixes and wrote 6,356,362 rows, most of them 50-word windows that occur once.
Fix: copies of a window stand in the same run of equal seeds, so a window seen once in a run that lies wholly inside a batch is left out there. Neighbours are compared by array steps for a whole batch.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1006 -> 685 s, shuffle 3.36 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.39 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7632 -> 4250 s, shuffle 34.29 -> 25.45 GB, spill 4.60 -> 2.48 GB, read 29.27 -> 25.24 GB, longest task 138 -> 58 s, peak JVM execution memory of a task 1254 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 638 -> 453 s, shuffle 1.30 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.85 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -173,10 +173,20 @@ def _surrounding_windows(seed: np.ndarray, right: np.ndarray, left: np.ndarray)
     return total ^ (total >> np.uint64(29))
 
 
-def _equal_words(contexts: np.ndarray) -> np.ndarray:
-    """How many leading words each row (n x REACH) shares with the row before it."""
-    same = (contexts[1:] == contexts[:-1]) & (contexts[1:] != 0)
-    return np.where(same.all(axis=1), REACH, np.argmin(same, axis=1))
+def _equal_words(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many leading words the contexts (REACH words each) of ``one`` and ``other`` share."""
+    same = (one == other) & (other != 0)
+    return np.where(same.all(axis=-1), REACH, same.argmin(axis=-1))
+
+
+def _place_order(table: pa.Table) -> np.ndarray:
+    """Rank of each suffix by document (null first), text and position; equal places have equal ranks."""
+    doc = table.column("doc_id")
+    columns = [table.column("at").to_numpy(), table.column("text_key").to_numpy(), pc.fill_null(doc, 0).to_numpy(), pc.is_valid(doc).to_numpy()]
+    order = np.lexsort(columns)
+    rank = np.zeros(len(order), np.int64)
+    rank[order[1:]] = np.cumsum(np.any([c[order[1:]] != c[order[:-1]] for c in columns], axis=0))
+    return rank
 
 
 def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +198,8 @@ def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     repeats the other, earlier one.  Rows with null ``start`` are the suffixes
     that have to meet those of other partitions: the first, the last, and the
     earliest places of the first and the last run.  Rows with a ``window`` are the
-    suffix's own windows that no such match shows to repeat an earlier place.
+    suffix's own windows that no such match shows to repeat an earlier place and
+    that another suffix may hold too.
     """
     held, opening = None, True
     for batch in batches:
@@ -197,52 +208,49 @@ def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         # Before the new rows stand the earliest place of the open run and the last suffix.
         before = 0 if held is None else 1
         table = pa.Table.from_batches([batch] if held is None else [*held, batch]).combine_chunks()
-        right, left = (
-            np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=">u4").reshape(-1, REACH) for c in ("right", "left")
-        )
-        docs, seed, at = table.column("doc_id").to_pylist(), table.column("seed").to_pylist(), table.column("at").to_numpy()
-        places = [(d is not None, d or 0, k, a) for d, k, a in zip(docs, table.column("text_key").to_pylist(), at.tolist())]
-        ahead, behind = _equal_words(right).tolist(), _equal_words(left).tolist()
-        edges, matches, earliest, shared, shown = [] if before else [0], [], 0, None, set()
-
-        def match(one: int, other: int, words: tuple[int, int], sides: int = 2) -> None:
-            first, later = (one, other) if places[one] < places[other] else (other, one)
-            matches.extend([(later, *words, first, False), (first, *words, first, True)][:sides])
+        around = np.stack([np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32).reshape(-1, REACH) for c in ("right", "left")], axis=1)
+        seed, at, place = table.column("seed").to_numpy(), table.column("at").to_numpy(), _place_order(table)
+        near, alike = _equal_words(around[:-1], around[1:]), seed[1:] == seed[:-1]
+        beside = np.flatnonzero(alike & (near.sum(axis=1) + SEED >= MIN_WORDS) & (place[1:] != place[:-1]))
+        beside = beside[beside >= before]
 
-        for i in range(before + 1, table.num_rows):
-            near = (ahead[i - 1], behind[i - 1])
-            alike = seed[i] == seed[i - 1]
-            if alike and sum(near) + SEED >= MIN_WORDS and places[i] != places[i - 1]:
-                match(i - 1, i, near)
+        edges, matches, earliest, shared, shown = [] if before else [0], [], 0, None, set()
+        places = place.tolist()
+        for i, (words, same_seed) in enumerate(zip(map(tuple, near[before:].tolist()), alike[before:].tolist()), before + 1):
             if earliest == i - 1:
-                shared = near
-            elif alike and (shared is None or near != (REACH, REACH)):
-                pair = [earliest, i]
-                shared = (int(_equal_words(right[pair])[0]), int(_equal_words(left[pair])[0]))
-            if seed[i] != seed[earliest] or sum(shared) + SEED < MIN_WORDS:
+                shared = words
+            elif same_seed and (shared is None or words != (REACH, REACH)):
+                shared = tuple(_equal_words(around[earliest], around[i]).tolist())
+            if not same_seed or sum(shared) + SEED < MIN_WORDS:
                 edges += [earliest] if opening else []
                 earliest, opening, shown = i, False, set()
             elif places[i] != places[earliest]:
                 if earliest != i - 1:
-                    match(earliest, i, shared, 1 if shared in shown and places[earliest] < places[i] else 2)
+                    matches.append((earliest, i, *shared, shared not in shown or places[i] < places[earliest]))
                     shown.add(shared)
                 if places[i] < places[earliest]:
                     earliest, shown = i, set()
-        rows, further, back, firsts, kept = (list(x) for x in zip(*matches)) if matches else ([], [], [], [], [])
-        starts, ends = at[rows] - np.array(back, np.int64) if rows else [], at[rows] + SEED + np.array(further, np.int64) if rows else []
-        yield from _match_rows(table, rows, starts, ends, [docs[f] for f in firsts], kept, [None] * len(rows))
         yield from _match_rows(table, edges)
 
-        own = table.column("own").to_numpy()[:, None] >> np.arange(REACH + 1) & 1 == 1
-        own[: 2 * before] = False
-        for row, r, b, k in zip(rows, further, back, kept):
-            if not k:
-                own[row, REACH - r : b + 1] = False
-        row, words_before = np.nonzero(own)
-        some = np.unique(row)
-        hashes = _surrounding_windows(np.array(seed, np.int64)[some].view(np.uint64), right[some], left[some])
-        window = hashes[np.searchsorted(some, row), words_before].view(np.int64)
-        yield from _match_rows(table, row, at[row] - words_before, *[[None] * len(row)] * 3, window)
+        pairs = np.column_stack([beside, beside + 1, near[beside], np.ones(len(beside), np.int64)])
+        one, other, further, back, both = np.concatenate([pairs, np.array(matches, np.int64).reshape(-1, 5)]).T
+        first, later = np.where(place[one] < place[other], (one, other), (other, one))
+        both = np.flatnonzero(both)
+        row, partner = np.concatenate([later, first[both]]), np.concatenate([first, first[both]])
+        start, end = at[row] - np.append(back, back[both]), at[row] + SEED + np.append(further, further[both])
+        yield from _match_rows(table, row, start, end, table.column("doc_id").take(pa.array(partner)), np.arange(len(row)) >= len(later), None)
+
+        own = table.column("own").to_numpy().copy()
+        own[: 2 * before] = 0
+        np.bitwise_and.at(own, later, ~((2 << back) - (1 << (REACH - further))))
+        some = np.flatnonzero(own)
+        row, words_before = np.nonzero(own[some, None] >> np.arange(REACH + 1) & 1)
+        window = _surrounding_windows(seed[some].view(np.uint64), around[some, 0], around[some, 1])[row, words_before].view(np.int64)
+        # All copies of a window have the same seed, so one seen once has no other unless its seed goes on outside the table.
+        _, which, count = np.unique(window, return_inverse=True, return_counts=True)
+        wanted = (count[which] > 1) | np.isin(seed[some[row]], seed[[0, -1]])
+        row, words_before = some[row[wanted]], words_before[wanted]
+        yield from _match_rows(table, row, at[row] - words_before, None, None, None, window[wanted])
         held = [_row(table, earliest), _row(table, table.num_rows - 1)]
     if held is not None:
         yield from _match_rows(pa.Table.from_batches(held), [0, 1])
@@ -252,13 +260,15 @@ def _row(table: pa.Table, row: int) -> pa.RecordBatch:
     return table.take(pa.array([row])).combine_chunks().to_batches()[0]
 
 
-def _match_rows(table: pa.Table, rows: list, *found: list) -> list[pa.RecordBatch]:
-    """Documents of the ``rows`` of ``table`` with the columns ``found``, or whole suffixes with nulls there."""
+def _match_rows(table: pa.Table, rows: list | np.ndarray, *found: np.ndarray | pa.ChunkedArray | None) -> list[pa.RecordBatch]:
+    """Documents of the ``rows`` of ``table`` with the columns ``found`` (None: nulls), or whole suffixes with nulls there."""
     out = table.select(SUFFIX[:2] if found else SUFFIX).take(pa.array(rows, pa.int64())).combine_chunks()
     for name in SUFFIX[2:] if found else ():
         out = out.append_column(name, pa.nulls(len(rows), table.schema.field(name).type))
-    for i, (name, kind) in enumerate(FOUND):
-        out = out.append_column(name, pa.array(found[i], kind) if found else pa.nulls(len(rows), kind))
+    for (name, kind), column in zip(FOUND, found or [None] * len(FOUND)):
+        if column is None:
+            column = pa.nulls(len(rows), kind)
+        out = out.append_column(name, column if isinstance(column, pa.ChunkedArray) else pa.array(column, kind))
     return out.combine_chunks().to_batches()
 
 

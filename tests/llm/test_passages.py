@@ -54,6 +54,24 @@ def test_suffixes_do_not_depend_on_the_texts_around(monkeypatch):
     assert suffixes(texts) == alone
 
 
+def test_windows_that_no_other_text_can_hold_are_left_out():
+    rng = random.Random(9)
+    shared = words(rng, 70)
+    texts = [" ".join(words(rng, 30) + shared + words(rng, 30)) for _ in range(5)]
+    docs = pa.record_batch({"doc_id": pa.array([None, 1, 1, 2, 3]), "text_key": range(5), "text": texts})
+    wanted = [[] for _ in texts]
+    for row in pa.Table.from_batches(repeats._suffix_rows([docs])).to_pylist():
+        wanted[row["text_key"]].append(row["at"])
+    contexts = pa.Table.from_batches(repeats._context_rows([docs.append_column("wanted", pa.array(wanted))]))
+    contexts = contexts.sort_by([(c, "ascending") for c in ("seed", "right", "left", "text_key")])
+    rows = pa.Table.from_batches(repeats._neighbour_matches(contexts.to_batches())).to_pylist()
+    ends = {contexts["text_key"][i].as_py() for i in (0, -1)}
+    assert {r["text_key"] for r in rows if r["window"] is not None} <= ends
+    found = {k: [r for r in rows if r["text_key"] == k and r["end"] is not None] for k in range(5)}
+    assert all(min(r["start"] for r in f) == 30 and max(r["end"] for r in f) == 100 for f in found.values())
+    assert all(r["kept"] and r["first_doc_id"] is None for r in found[0]) and not all(r["kept"] for r in found[1])
+
+
 def places_in_more_than_one(texts):
     seen, want = {}, {i: set() for i in range(len(texts))}
     for i, t in enumerate(texts):
