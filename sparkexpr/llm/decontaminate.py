@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkexpr.llm.repeats import HASHES, window_hashes
+from sparkexpr.llm.repeats import text_parts, window_hashes, word_hashes
 from sparkexpr.llm.staging import stage
 
 #: Units that may follow a number.
@@ -46,12 +48,13 @@ SLOT = re.compile(
 )
 WORD = re.compile(r"[^\W_]+|[\x01\x02\x03]")
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
+PLACEHOLDER_HASHES = word_hashes(pa.array(PLACEHOLDERS))
 #: Entries of the window filter that tasks receive; a fixed size, whatever the benchmark's.
 FILTER_BITS = 1 << 22
 
 
-def template(text: str | None) -> tuple[list[str], list[int], list[str]]:
-    """Template words of a text, positions of the placeholders among them, and the values they replace.
+def template(text: str) -> tuple[str, list[str]]:
+    """The text in lower case with placeholders, blanks around each, and the values that they replace.
 
     A name is any capitalised word that does not commonly open sentences,
     wherever it stands, so that a text gives the same template in any
@@ -71,50 +74,54 @@ def template(text: str | None) -> tuple[list[str], list[int], list[str]]:
         values.append(match["unit"].lower())
         return f" {NUMBER} {UNIT} "
 
-    text = text or ""
     for placeholder in PLACEHOLDERS:
         text = text.replace(placeholder, " ")
-    words = WORD.findall(SLOT.sub(replaced, text).lower())
-    return words, [i for i, w in enumerate(words) if w in PLACEHOLDERS] if values else [], values
+    return SLOT.sub(replaced, text).lower(), values
 
 
-def template_windows(text: str | None, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
-    """Hashes and positions of the windows that hold at least two ordinary words, then positions and
-    hashed values of all slots and the number of template words."""
-    tokens, slots, values = template(text)
-    at, filled = np.array(slots, dtype=np.int64), HASHES.of(values).view(np.int64)
-    if len(tokens) < words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), at, filled, len(tokens)
-    hashes = window_hashes(HASHES.of(tokens), words)
-    before = np.searchsorted(at, np.arange(len(tokens) + 1))
-    places = np.flatnonzero(before[words:] - before[:-words] <= words - 2)
-    return hashes[places].view(np.int64), places, at, filled, len(tokens)
+def template_words(templates: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all ``templates``, and where each template begins and the last one ends.
+
+    Each distinct piece between blanks is taken apart once.
+    """
+    pieces = pc.utf8_split_whitespace(pa.array(templates, pa.string()))
+    coded = pieces.flatten().dictionary_encode()
+    found = [[piece] if piece.isalnum() else WORD.findall(piece) for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
+    hashes, sizes = word_hashes(pa.array(chain.from_iterable(found), pa.string())), np.array([len(words) for words in found], np.int64)
+    piece = coded.indices.to_numpy()
+    size, first = sizes[piece], (np.cumsum(sizes) - sizes)[piece]
+    starts = np.append(0, np.cumsum(size))
+    return hashes[np.repeat(first - starts[:-1], size) + np.arange(starts[-1])], starts[pieces.offsets.to_numpy()]
 
 
 def _window_rows(id_column: str, words: int, chosen: np.ndarray | None):
-    """Rows ``id, text_key, window, place, slots, windows, length``; with ``chosen``, only of windows that its bits let through."""
+    """Rows ``id, text_key, window, place, slots, windows, length`` for windows with at least two ordinary words.
+
+    ``slots`` are the hashed values in the window; ``windows`` and ``length`` count the text's windows and words.
+    With ``chosen``, only windows that its bits let through.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, window, place, total, length, slots = [], [], [], [], [], []
-            for number, text in enumerate(batch.column("text")):
-                hashes, places, at, filled, tokens = template_windows(text.as_py(), words)
-                count = len(hashes)
-                if chosen is not None:
-                    low = hashes & (FILTER_BITS - 1)
-                    passed = chosen[low >> 3] >> (low & 7) & 1 == 1
-                    hashes, places = hashes[passed], places[passed]
-                row.append(np.full(len(hashes), number))
-                total.append(np.full(len(hashes), count))
-                length.append(np.full(len(hashes), tokens))
-                window.append(hashes)
-                place.append(places)
-                first, last = np.searchsorted(at, places), np.searchsorted(at, places + words)
-                slots += [filled[a:b] for a, b in zip(first, last)]
-            row, window, place, total, length = (
-                pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (row, window, place, total, length)
-            )
-            columns = [batch.column(id_column).take(row), batch.column("text_key").take(row), window, place, pa.array(slots, pa.list_(pa.int64())), total, length]
+        for part in text_parts(batches):
+            templates, values = zip(*map(template, part.column("text").to_pylist()))
+            tokens, starts = template_words(templates)
+            if len(tokens) < words:
+                continue
+            filled = word_hashes(pa.array(chain.from_iterable(values), pa.string())).view(np.int64)
+            before = np.append(0, np.cumsum(np.isin(tokens, PLACEHOLDER_HASHES)))
+            length = np.diff(starts)
+            text = np.repeat(np.arange(len(length)), length)
+            at = np.flatnonzero((text[: len(text) - words + 1] == text[words - 1 :]) & (before[words:] - before[:-words] <= words - 2))
+            total = np.bincount(text[at], minlength=len(length))
+            window = window_hashes(tokens, words).view(np.int64)[at]
+            if chosen is not None:
+                low = window & (FILTER_BITS - 1)
+                passed = chosen[low >> 3] >> (low & 7) & 1 == 1
+                at, window = at[passed], window[passed]
+            row = text[at]
+            slots = pa.array([filled[a:b] for a, b in zip(before[at], before[at + words])], pa.list_(pa.int64()))
+            columns = [part.column(c).take(pa.array(row)) for c in (id_column, "text_key")]
+            columns += [pa.array(window), pa.array(at - starts[row]), slots, pa.array(total[row]), pa.array(length[row])]
             yield pa.RecordBatch.from_arrays(columns, names=[id_column, "text_key", "window", "place", "slots", "windows", "length"])
 
     return rows

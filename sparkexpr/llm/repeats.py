@@ -37,24 +37,6 @@ FOUND = [("start", pa.int64()), ("end", pa.int64()), ("first_doc_id", pa.int64()
 SUFFIX = ["doc_id", "text_key", "at", "seed", "own", "right", "left"]
 
 
-class WordHashes(dict):
-    """64-bit hashes by word.  Common words are hashed once; a full table starts anew."""
-
-    LIMIT = 100_000
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
-        return value
-
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
-
-
-HASHES = WordHashes()
-
-
 def word_hashes(words: pa.Array) -> np.ndarray:
     """One 64-bit hash for each word; each distinct one is hashed once."""
     coded = words.dictionary_encode()
@@ -68,7 +50,7 @@ def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(words.flatten()), words.offsets.to_numpy().astype(np.int64)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in smaller batches, of about ``PART`` bytes of text each."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
@@ -115,7 +97,7 @@ def kept_suffixes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _parts(batches):
+    for part in text_parts(batches):
         row, at, seed = kept_suffixes(*text_words(part.column("text")))
         columns = [part.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(at), pa.array(seed.view(np.int64))], names=["doc_id", "text_key", "at", "seed"])
@@ -134,7 +116,7 @@ def _own_windows(seeds: np.ndarray, lowest: np.ndarray, at: np.ndarray, first: n
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each wanted suffix, 32-bit hashes of the words after its seed and, backwards, of those before it; 0 past an end."""
-    for part in _parts(batches):
+    for part in text_parts(batches):
         words, starts = text_words(part.column("text"))
         seeds = window_hashes(words, SEED)
         lowest = _running(seeds, REACH + 1, np.minimum)

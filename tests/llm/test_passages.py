@@ -145,6 +145,25 @@ def test_one_copy_of_a_passage_stays_in_any_order_of_documents(docs_of):
     assert left == {i: t if i == 0 else t[:20] + t[80:] for i, t in enumerate(texts)}
 
 
+def test_template_words_are_taken_apart_once_for_all_texts(monkeypatch):
+    # Texts are made up for this test.
+    texts = ["Lena's 12 km_run, re-run 7%", "", "\x01 no slot \x02 12km", "one Two"] * 3
+    templates = [decontaminate.template(t)[0] for t in texts]
+    taken, plain = [], decontaminate.WORD
+
+    class Pattern:
+        @staticmethod
+        def findall(piece):
+            taken.append(piece)
+            return plain.findall(piece)
+
+    monkeypatch.setattr(decontaminate, "WORD", Pattern)
+    found, starts = decontaminate.template_words(templates)
+    want = [[xxhash.xxh64_intdigest(w.encode()) for w in plain.findall(t)] for t in templates]
+    assert [found[a:b].tolist() for a, b in zip(starts, starts[1:])] == want
+    assert len(taken) == len(set(taken))
+
+
 def test_reworded_questions_are_found(spark, docs_of):
     # Questions and documents are made up for this test.
     question = "Yesterday Anna bought 12 apples for 3 dollars each and then Anna sold 12 apples again. How much did she pay in all?"
