@@ -86,7 +86,7 @@ PRIOR = {
 }
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     """A block element: its place in the tree, its features and its own text between child blocks."""
 
@@ -106,6 +106,8 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     places: dict[str, list[int]] = {}  # depths of the open elements of each name
 
     def flush() -> None:
+        if not held:
+            return
         text = " ".join("".join(held).split())
         held.clear()
         if text:
@@ -128,18 +130,18 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
             close(len(stack) - 1)
 
     def add(text: str) -> None:
-        if text:
-            if not text.isspace():
-                leave_head()
-            text = unescape(text) if "&" in text else text
-            held.append(text)
-            block, letters = blocks[stack[-1]], len(text)
-            block.letters += letters
-            block.linked += letters if link_depth else 0
-            block.stops += text.count(".") + text.count(",")
+        if not text.isspace():
+            leave_head()
+        text = unescape(text) if "&" in text else text
+        held.append(text)
+        block, letters = blocks[stack[-1]], len(text)
+        block.letters += letters
+        block.linked += letters if link_depth else 0
+        block.stops += text.count(".") + text.count(",")
 
     while match := TOKEN.search(html, at):
-        add(html[at : match.start()])
+        if match.start() > at:
+            add(html[at : match.start()])
         at = match.end()
         tag = (match["tag"] or "").lower()
         if not tag:
@@ -147,8 +149,8 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
         if match["end"]:
             if tag == "a":
                 link_depth = 0
-            elif tag not in INLINE and (depth := open_depth({tag}, set())):
-                close(depth)
+            elif tag not in INLINE and places.get(tag):
+                close(places[tag][-1])
             continue
         if tag not in IN_HEAD:
             leave_head()
@@ -166,7 +168,7 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
             continue
         if tag == "html":
             continue
-        if depth := open_depth({"p"}, {"table", "td", "th", "li", "button", "object"}):
+        if places.get("p") and (depth := open_depth({"p"}, {"table", "td", "th", "li", "button", "object"})):
             close(depth)
         if tag in CLOSES:
             names, barriers = CLOSES[tag]
@@ -180,7 +182,8 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
         blocks.append(Block(tag, stack[-1], found, bool(HIDDEN.search(" " + rest)) if len(rest) > 6 else False))
         places.setdefault(tag, []).append(len(stack))
         stack.append(len(blocks) - 1)
-    add(html[at:])
+    if at < len(html):
+        add(html[at:])
     flush()
     return blocks, runs
 
@@ -249,12 +252,15 @@ def _soft(a: float, b: float) -> float:
     return high + math.log1p(math.exp(low - high))
 
 
-def marginals(parents: list[int], own: list[float], leaves: float, enters: float) -> tuple[list[float], list[tuple[float, float]]]:
+def marginals(
+    parents: list[int], own: list[float], leaves: float, enters: float, edges: bool = True
+) -> tuple[list[float], list[tuple[float, float]]]:
     """Sum-product on a tree whose parents precede their children.
 
     ``own`` holds log-odds; ``leaves`` weighs a child outside a parent inside,
     ``enters`` the reverse.  Returns each node's log-odds, and for each edge
-    the probabilities of the two mixed states.
+    the probabilities of the two mixed states, which only fitting needs: without
+    ``edges`` they are left at 0.
     """
     count = len(parents)
     up, sent = list(own), [0.0] * count
@@ -266,8 +272,9 @@ def marginals(parents: list[int], own: list[float], leaves: float, enters: float
     for i in range(1, count):
         rest = belief[parents[i]] - sent[i]
         belief[i] = up[i] + _soft(enters, rest) - _soft(0.0, leaves + rest)
-        total = _soft(_soft(0.0, rest + up[i]), _soft(rest + leaves, enters + up[i]))
-        mixed[i] = (math.exp(rest + leaves - total), math.exp(enters + up[i] - total))
+        if edges:
+            total = _soft(_soft(0.0, rest + up[i]), _soft(rest + leaves, enters + up[i]))
+            mixed[i] = (math.exp(rest + leaves - total), math.exp(enters + up[i] - total))
     return belief, mixed
 
 
@@ -328,7 +335,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     blocks, runs = parse(html or "")
     if not runs:
         return ""
-    belief, _ = marginals([b.parent for b in blocks], _odds(weights, features(blocks)), weights["leaves"], weights["enters"])
+    belief, _ = marginals([b.parent for b in blocks], _odds(weights, features(blocks)), weights["leaves"], weights["enters"], edges=False)
     silent = [b.tag in SILENT for b in blocks]
     for i, block in enumerate(blocks[1:], 1):
         silent[i] |= silent[block.parent]

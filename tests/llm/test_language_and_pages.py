@@ -57,6 +57,20 @@ def test_marginals_equal_enumeration():
         assert math.isclose(odds, math.log(inside / (sum(weight.values()) - inside)), rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_texts_need_no_probabilities_of_edges():
+    rng = random.Random(2)
+    parents, own = [-1, 0, 0, 1, 1, 4], [rng.uniform(-3, 3) for _ in range(6)]
+    belief, mixed = maintext.marginals(parents, own, -1.5, -7.0)
+    assert maintext.marginals(parents, own, -1.5, -7.0, edges=False) == (belief, [(0.0, 0.0)] * 6)
+    assert all(mixed[i] != (0.0, 0.0) for i in range(1, 6))
+
+
+def test_pages_with_stray_tags_and_blanks_keep_their_text():
+    assert [maintext.main_text(page, maintext.PRIOR) for page in (None, "", " \n ", "</p></div>", "<p><li>")] == [""] * 5
+    page = f"</li><article><p>{PROSE}<p> <b>{PROSE}</b></div></p></p><ul><li>{PROSE}<li></ul>{PROSE}"
+    assert maintext.main_text(page, maintext.PRIOR) == "\n".join([PROSE] * 4)
+
+
 PAGE = """<html><head><title>no</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav>
 <div class="cookie-notice">We use cookies.</div><%s><h1>Title &amp; more</h1><p><b>First
  line,<br>with a long second part of prose, and so on and on and on until it ends.<p>Next.</%s>
